@@ -29,36 +29,51 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def running_total(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value: Column | str,
-                  out_col: str, *, inclusive: bool = True, partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = sum of ``value`` over earlier rows of the group in ``order``.
+def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                   values: dict[str, Column | str], *, inclusive: bool = True,
+                   partitions: int | None = None) -> DataFrame:
+    """Add one running-sum column per entry of ``values`` (output name -> value expression).
 
-    ``order`` must be a total order within each group (end it with a unique key).
+    Each output is the sum of its value over earlier rows of the group in
+    ``order`` (a total order within the group; end it with a unique key).
     With ``inclusive`` the current row is counted too.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    value_col = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_rt_value", value_col)
+    names = list(values)
+    staged = df
+    for i, name in enumerate(names):
+        v = values[name]
+        staged = staged.withColumn(f"_rt_v{i}", F.col(v) if isinstance(v, str) else v)
     ranged = (staged.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group_cols], *order)
               .withColumn("_rt_part", F.spark_partition_id()))
     ranged = cut_lineage(ranged)
 
-    slices = ranged.groupBy(*group_cols, "_rt_part").agg(F.sum("_rt_value").alias("_rt_slice"))
+    slices = ranged.groupBy(*group_cols, "_rt_part").agg(
+        *[F.sum(f"_rt_v{i}").alias(f"_rt_s{i}") for i in range(len(names))])
     before = Window.partitionBy(*group_cols).orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(*[F.col(g) for g in group_cols], "_rt_part",
-                            F.sum("_rt_slice").over(before).alias("_rt_offset"))
+                            *[F.sum(f"_rt_s{i}").over(before).alias(f"_rt_o{i}") for i in range(len(names))])
 
-    joined = ranged.alias("r").join(offsets.alias("o"), _null_safe_on(ranged.alias("r"), offsets.alias("o"),
-                                                                       [*group_cols, "_rt_part"]))
-    joined = joined.select("r.*", F.col("o._rt_offset").alias("_rt_offset"))
+    r, o = ranged.alias("r"), offsets.alias("o")
+    joined = r.join(o, _null_safe_on(r, o, [*group_cols, "_rt_part"])).select(
+        "r.*", *[F.col(f"o._rt_o{i}").alias(f"_rt_o{i}") for i in range(len(names))])
     upper = 0 if inclusive else -1
     inner = (Window.partitionBy(*group_cols, "_rt_part").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, upper))
-    running = F.sum("_rt_value").over(inner)
-    zero = F.lit(0).cast(joined.schema["_rt_value"].dataType)
-    total = F.coalesce(F.col("_rt_offset"), zero) + F.coalesce(running, zero)
-    return joined.withColumn(out_col, total).drop("_rt_value", "_rt_part", "_rt_offset")
+    out = joined
+    for i, name in enumerate(names):
+        zero = F.lit(0).cast(joined.schema[f"_rt_v{i}"].dataType)
+        total = F.coalesce(F.col(f"_rt_o{i}"), zero) + F.coalesce(F.sum(f"_rt_v{i}").over(inner), zero)
+        out = out.withColumn(name, total)
+    drop = [f"_rt_v{i}" for i in range(len(names))] + [f"_rt_o{i}" for i in range(len(names))] + ["_rt_part"]
+    return out.drop(*drop)
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value: Column | str,
+                  out_col: str, *, inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Single-column form of ``running_totals``."""
+    return running_totals(df, group_cols, order, {out_col: value}, inclusive=inclusive, partitions=partitions)
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int,
