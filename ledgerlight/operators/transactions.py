@@ -46,7 +46,8 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(current.unionByName(batch.select(*cols)), cols)
 
 
-def prepared_transactions(transactions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def prepared_transactions(transactions: DataFrame, as_of: dt.date | str | None = None,
+                          extra: tuple[str, ...] = ()) -> DataFrame:
     """Normalised lines for cash-flow work.
 
     First arrival per txn_id, null dates/amounts dropped, absolute amounts,
@@ -54,7 +55,7 @@ def prepared_transactions(transactions: DataFrame, as_of: dt.date | str | None =
     ``txn_date <= as_of`` cut.  Status is kept as given.
     """
     needed = ("txn_id", "borrower_id", "txn_date", "txn_hour", "amount", "direction", "txn_type",
-              "counterparty_id", "status", "ingested_at")
+              "counterparty_id", "status", "ingested_at", *extra)
     first = first_arrivals(transactions.select(*needed), needed)
     out = first.where(F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
     if as_of is not None:
@@ -64,7 +65,7 @@ def prepared_transactions(transactions: DataFrame, as_of: dt.date | str | None =
         F.abs(F.col("amount").cast("double")).alias("amount"),
         normalized_direction("direction").alias("direction"),
         F.lower(F.col("txn_type")).alias("category"),
-        "counterparty_id", "status", "txn_hour",
+        "counterparty_id", "status", "txn_hour", *extra,
     )
 
 
