@@ -4,6 +4,7 @@ segments, fairness audits and rule-based stress."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlight.operators import scoring, stress
 from ledgerlight.operators.ledger import borrower_bands
@@ -76,3 +77,38 @@ def run_scenario_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
 def run_apply_shocks(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return stress.apply_shocks(feature_rows(t), t.stress_scenarios)
+
+
+def mitigated_decisions(t: TableSet, attribute: str = "owner_gender") -> DataFrame:
+    from ledgerlight.operators import mitigation
+
+    scored = scoring.labelled_scores(t.score_log, t.borrowers, attributes=[attribute])
+    rules = mitigation.equalized_odds_thresholds(scored, attribute)
+    return mitigation.apply_mitigated_decision(scored, rules, attribute)
+
+
+def run_equalized_odds_mitigation(spark: SparkSession, root: str, attribute: str = "owner_gender") -> DataFrame:
+    """Per model and borrower: baseline and equalized-odds post-processed decisions."""
+    t = TableSet(spark, root)
+    return mitigated_decisions(t, attribute).select(
+        "model_name", "borrower_id", F.lit(attribute).alias("attribute"),
+        F.col(attribute).cast("string").alias("group_value"), "pd", "y", "pred", "mitigated_pred")
+
+
+def run_baseline_vs_mitigated(spark: SparkSession, root: str, attribute: str = "owner_gender") -> DataFrame:
+    from ledgerlight.operators import mitigation
+
+    t = TableSet(spark, root)
+    return mitigation.compare_baseline_mitigated(mitigated_decisions(t, attribute), t.borrowers, attribute)
+
+
+def run_fairness_comparison_table(spark: SparkSession, root: str, attribute: str = "owner_gender") -> DataFrame:
+    from ledgerlight.operators import mitigation
+
+    t = TableSet(spark, root)
+    return mitigation.fairness_comparison_table(mitigated_decisions(t, attribute), t.borrowers, attribute)
+
+
+def run_mitigation_by_enterprise_size(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold mitigation with enterprise_size as the protected attribute, against the baseline."""
+    return run_baseline_vs_mitigated(spark, root, "enterprise_size")
