@@ -103,3 +103,17 @@ def net_gst_payable(gst_records: DataFrame) -> DataFrame:
                       F.col("input_tax").cast(MONEY).alias("input_tax"),
                       F.greatest(F.col("output_tax") - F.col("input_tax"), zero_money()).cast(MONEY)
                       .alias("net_payable"))
+
+
+# Reference SQL (DuckDB) for the net tax payable per filing month.
+NET_GST_PAYABLE_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY gst_record_id ORDER BY gst_record_id) AS rn
+                          FROM gst_records) t WHERE rn = 1),
+a AS (SELECT borrower_id, trim(filing_period) AS filing_period,
+             sum(CASE WHEN upper(trim(direction)) = 'OUTWARD' THEN CAST(tax_amount AS DECIMAL(18,2)) ELSE 0 END) AS o,
+             sum(CASE WHEN upper(trim(direction)) = 'INWARD' THEN CAST(tax_amount AS DECIMAL(18,2)) ELSE 0 END) AS i
+      FROM f GROUP BY 1, 2)
+SELECT borrower_id, filing_period, CAST(o AS DECIMAL(18,2)) AS output_tax, CAST(i AS DECIMAL(18,2)) AS input_tax,
+       CAST(greatest(o - i, 0) AS DECIMAL(18,2)) AS net_payable
+FROM a
+"""

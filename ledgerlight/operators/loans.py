@@ -86,3 +86,38 @@ def default_label(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame,
     run = F.coalesce(F.col("_longest"), F.lit(0)).cast("int")
     return out.select("borrower_id", run.alias("longest_missed_run"),
                       F.when(run >= min_run, 1).otherwise(0).cast("int").alias("default_label"))
+
+
+# Reference SQL (DuckDB) for the loan position and the instalment schedule.
+LOAN_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repayment_id ORDER BY repayment_id) AS rn
+                          FROM repayments) t WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY loan_id) AS rn FROM loans) t
+      WHERE rn = 1),
+pl AS (SELECT loan_id, sum(CAST(paid_amount AS DECIMAL(18,2))) AS paid,
+              count(*) FILTER (WHERE upper(trim(status)) = 'MISSED') AS missed,
+              max(coalesce(days_past_due, 0)) AS max_dpd
+       FROM r GROUP BY loan_id),
+x AS (SELECT l.borrower_id, l.emi,
+             greatest(CAST(l.principal AS DECIMAL(18,2)) - coalesce(pl.paid, 0), 0) AS outstanding,
+             coalesce(pl.missed, 0) AS missed, coalesce(pl.max_dpd, 0) AS max_dpd
+      FROM l LEFT JOIN pl ON pl.loan_id = l.loan_id),
+b AS (SELECT borrower_id, sum(CASE WHEN outstanding > 0 THEN emi ELSE 0 END) AS monthly_emi,
+             sum(outstanding) AS outstanding_balance, sum(missed) AS missed_payments, max(max_dpd) AS max_dpd
+      FROM x GROUP BY borrower_id)
+SELECT d.borrower_id, CAST(coalesce(b.monthly_emi, 0) AS DOUBLE) AS monthly_emi,
+       CAST(coalesce(b.outstanding_balance, 0) AS DOUBLE) AS outstanding_balance,
+       CAST(coalesce(b.missed_payments, 0) AS BIGINT) AS missed_payments,
+       CAST(coalesce(b.max_dpd, 0) AS DOUBLE) AS max_dpd
+FROM (SELECT DISTINCT borrower_id FROM borrowers) d LEFT JOIN b ON b.borrower_id = d.borrower_id
+"""
+
+EMI_SCHEDULE_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY loan_id) AS rn FROM loans) t
+           WHERE rn = 1 AND tenure_months > 0),
+e AS (SELECT loan_id, borrower_id, emi, disbursal_date, CAST(unnest(generate_series(1, tenure_months)) AS INTEGER) AS k
+      FROM l),
+d AS (SELECT loan_id, borrower_id, k, CAST(disbursal_date + to_months(k) AS DATE) AS due_date, emi FROM e)
+SELECT loan_id, borrower_id, k AS instalment_no, due_date, CAST(emi AS DOUBLE) AS emi
+FROM d WHERE due_date <= DATE '2024-12-31'
+"""
