@@ -109,6 +109,7 @@ def fit_preprocessor(train_rows: DataFrame, numeric: Sequence[str] = C.FEATURE_C
         raise ValueError(f"declared inputs absent from the data: {missing}")
     long = _stack_numeric(train_rows, numeric)
     stats = _order_statistics(long, (0.01, 0.99, 0.5))
+
     def pick(qv: float, col: str) -> Column:
         return F.max(F.when(F.col("q") == qv, F.col(col)))
 

@@ -36,7 +36,6 @@ def load_raw_tables(spark: SparkSession, root: str, out_root: str,
 
 def dataset_summary(t: TableSet) -> DataFrame:
     """Rows per stored table, plus the borrowers' observed default rate and labelled count."""
-    spark = t.spark
     parts = [t.get(name).agg(F.count(F.lit(1)).cast("double").alias("value"))
              .select(F.lit(name).alias("table_name"), F.lit("rows").alias("metric"), "value") for name in RAW_TABLES]
     labels = t.borrowers.agg(F.avg(F.col("default_flag").cast("double")).alias("rate"),
@@ -48,7 +47,6 @@ def dataset_summary(t: TableSet) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out
 
 
