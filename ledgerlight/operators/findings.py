@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight import config as C
 from ledgerlight.functions.columns import (
-    MONEY, money, name_tokens, pct_gap, token_jaccard, upper_trim, zero_money,
+    MONEY, invoice_kind, money, name_tokens, pct_gap, token_jaccard, upper_trim, zero_money,
 )
 from ledgerlight.operators.matching import gst_filings, stock_movements
 
@@ -31,9 +31,15 @@ def related_parties(vendors: DataFrame) -> DataFrame:
 
 def duplicate_invoices(invoices: DataFrame, days: int = C.NEAR_DUPLICATE_DAYS,
                        amount_tol: float = C.NEAR_DUPLICATE_AMOUNT) -> DataFrame:
-    """Exact (same trimmed number) and near (same party, amount within 1%, within 7 days) invoice pairs."""
-    inv = invoices.select("invoice_id", "borrower_id", "invoice_type", F.trim("invoice_number").alias("number"),
-                          "counterparty_id", "invoice_date", "amount")
+    """Exact (same trimmed number) and near (same party, amount within 1%, within 7 days) invoice pairs.
+
+    ``invoices`` are the raw invoices: one row per invoice_id is kept and the
+    type is normalised; unknown borrowers and missing dates are not filtered.
+    """
+    inv = invoices.dropDuplicates(["invoice_id"]).select(
+        "invoice_id", "borrower_id", invoice_kind("invoice_type").alias("invoice_type"),
+        F.trim("invoice_number").alias("number"), "counterparty_id", "invoice_date",
+        F.col("amount").cast("double").alias("amount"))
     a, b = inv.alias("a"), inv.alias("b")
     exact = (a.join(b, (F.col("a.borrower_id") == F.col("b.borrower_id"))
                     & (F.col("a.invoice_type") == F.col("b.invoice_type"))
@@ -71,14 +77,13 @@ def unsettled_invoices(invoices: DataFrame, bank: DataFrame, as_of: str = "2024-
                     F.datediff(end, F.col("invoice_date")).cast("int").alias("days_outstanding")))
 
 
-def gst_revenue_mismatch(invoices: DataFrame, gst_records: DataFrame, borrowers: DataFrame,
+def gst_revenue_mismatch(invoices: DataFrame, gst_records: DataFrame,
                          tolerance: float = C.GST_REVENUE_TOLERANCE) -> DataFrame:
-    """Per borrower and month: invoiced sales vs sales reported in outward filings."""
+    """Per borrower and month: invoiced sales (prepared invoices) vs sales reported in outward filings."""
     invoiced = (invoices.where(F.col("invoice_type") == "sales")
                 .groupBy("borrower_id", F.date_format("invoice_date", "yyyy-MM").alias("month"))
                 .agg(F.sum(money("amount")).alias("invoiced")))
     reported = (gst_filings(gst_records).where(F.col("gst_direction") == "OUTWARD")
-                .join(borrowers.select("borrower_id"), "borrower_id", "left_semi")
                 .groupBy("borrower_id", F.col("filing_period").alias("month"))
                 .agg(F.sum(money("taxable_value")).alias("reported")))
     both = invoiced.join(reported, ["borrower_id", "month"], "full")

@@ -22,7 +22,7 @@ def running_balance(transactions: DataFrame, opening: float = 0.0) -> DataFrame:
     lines = lines.where(F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
     d = normalized_direction("direction")
     amt = F.abs(money("amount"))
-    delta = (F.when(upper_trim("status") != "SUCCESS", zero_money())
+    delta = (F.when(F.coalesce(upper_trim("status"), F.lit("")) != "SUCCESS", zero_money())
              .when(d == "inflow", amt).when(d == "outflow", -amt).otherwise(zero_money()))
     staged = lines.select("txn_id", "borrower_id", "txn_date", "txn_hour",
                           F.coalesce(delta, zero_money()).cast(MONEY).alias("delta"))
@@ -117,3 +117,83 @@ SELECT borrower_id, filing_period, CAST(o AS DECIMAL(18,2)) AS output_tax, CAST(
        CAST(greatest(o - i, 0) AS DECIMAL(18,2)) AS net_payable
 FROM a
 """
+
+# Reference SQL (DuckDB) for the ordered ledger jobs and per-line tags.
+_LATEST_LINES = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) AS rn
+                 FROM transactions) t WHERE rn = 1)"""
+
+_DIRECTION = """CASE WHEN lower(trim(direction)) IN ('credit', 'cr', 'in', 'inflow') THEN 'inflow'
+         WHEN lower(trim(direction)) IN ('debit', 'dr', 'out', 'outflow') THEN 'outflow'
+         ELSE lower(trim(direction)) END"""
+
+RUNNING_BALANCE_SQL = "WITH " + _LATEST_LINES + f""",
+d AS (
+  SELECT txn_id, borrower_id, txn_date, txn_hour,
+    CAST(CASE WHEN coalesce(upper(trim(status)), '') <> 'SUCCESS' THEN 0
+              WHEN {_DIRECTION} = 'inflow' THEN abs(CAST(amount AS DECIMAL(18,2)))
+              WHEN {_DIRECTION} = 'outflow' THEN -abs(CAST(amount AS DECIMAL(18,2)))
+              ELSE 0 END AS DECIMAL(18,2)) AS delta
+  FROM latest WHERE txn_date IS NOT NULL AND amount IS NOT NULL)
+SELECT txn_id, borrower_id, CAST(txn_date AS DATE) AS txn_date, delta,
+  CAST(sum(delta) OVER (PARTITION BY borrower_id ORDER BY txn_date, txn_hour NULLS FIRST, txn_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS balance_after
+FROM d
+"""
+
+RUNNING_STOCK_SQL = """
+WITH m AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY inventory_id) AS rn FROM inventory) t
+  WHERE rn = 1 AND quantity IS NOT NULL),
+d AS (
+  SELECT inventory_id, borrower_id, lower(trim(item)) AS item_key, movement_date,
+    CASE WHEN upper(trim(movement_type)) = 'PURCHASE_IN' THEN quantity
+         WHEN upper(trim(movement_type)) IN ('SALE_OUT', 'ADJUSTMENT_OUT') THEN -quantity ELSE 0.0 END AS delta
+  FROM m)
+SELECT inventory_id, borrower_id, item_key, movement_date, CAST(delta AS DOUBLE) AS delta,
+  CAST(sum(delta) OVER (PARTITION BY borrower_id, item_key ORDER BY movement_date, inventory_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS stock_after
+FROM d
+"""
+
+STATEMENT_LINE_NUMBERS_SQL = "WITH " + _LATEST_LINES + """,
+s AS (
+  SELECT txn_id, borrower_id, upper(trim(channel)) AS channel_key,
+    CAST(row_number() OVER (PARTITION BY borrower_id, upper(trim(channel))
+                            ORDER BY txn_date, txn_hour NULLS FIRST, txn_id) - 1 AS BIGINT) AS seq
+  FROM latest WHERE txn_date IS NOT NULL)
+SELECT txn_id, borrower_id, channel_key, seq,
+  (CASE WHEN channel_key = 'BANK' THEN 'BNK' WHEN channel_key = 'UPI' THEN 'UPI' ELSE channel_key END)
+  || '-' || borrower_id || '-'
+  || CASE WHEN length(CAST(seq AS VARCHAR)) >= 6 THEN CAST(seq AS VARCHAR) ELSE lpad(CAST(seq AS VARCHAR), 6, '0') END
+  AS statement_id
+FROM s
+"""
+
+BORROWER_BANDS_SQL = "WITH " + _LATEST_LINES + """,
+s AS (SELECT borrower_id, count(*) FILTER (WHERE upper(trim(channel)) = 'UPI') / count(*) AS upi FROM latest
+      GROUP BY borrower_id)
+SELECT b.borrower_id,
+  CASE WHEN b.credit_history_months < 12 THEN 'Thin' WHEN b.credit_history_months < 36 THEN 'Moderate'
+       ELSE 'Deep' END AS credit_history_band,
+  CAST(coalesce(s.upi, 0) AS DOUBLE) AS upi_share,
+  CASE WHEN coalesce(s.upi, 0) < 0.25 THEN 'Low' WHEN coalesce(s.upi, 0) < 0.5 THEN 'Medium' ELSE 'High' END
+    AS digital_adoption_level
+FROM borrowers b LEFT JOIN s ON s.borrower_id = b.borrower_id
+"""
+
+
+def _observation_split_sql() -> str:
+    from ledgerlight.operators.transactions import PREPARED_CTE_SQL
+
+    return "WITH " + PREPARED_CTE_SQL + """
+SELECT p.txn_id, p.borrower_id, p.txn_date,
+  CASE WHEN p.txn_date >= b.application_date - INTERVAL 18 MONTH AND p.txn_date < b.application_date THEN 'observation'
+       WHEN p.txn_date >= b.application_date AND p.txn_date < b.application_date + INTERVAL 6 MONTH THEN 'outcome'
+       ELSE 'outside' END AS "window"
+FROM prepared p JOIN borrowers b ON b.borrower_id = p.borrower_id
+"""
+
+
+OBSERVATION_SPLIT_SQL = _observation_split_sql()

@@ -121,3 +121,22 @@ d AS (SELECT loan_id, borrower_id, k, CAST(disbursal_date + to_months(k) AS DATE
 SELECT loan_id, borrower_id, k AS instalment_no, due_date, CAST(emi AS DOUBLE) AS emi
 FROM d WHERE due_date <= DATE '2024-12-31'
 """
+
+DEFAULT_LABEL_SQL = """
+WITH apps AS (SELECT DISTINCT loan_id, borrower_id FROM loans WHERE is_application_loan = 1),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repayment_id ORDER BY repayment_id) AS rn
+                     FROM repayments) t WHERE rn = 1),
+w AS (
+  SELECT r.repayment_id, r.loan_id, a.borrower_id, r.due_date, upper(trim(r.status)) = 'MISSED' AS missed
+  FROM r JOIN apps a ON a.loan_id = r.loan_id JOIN borrowers b ON b.borrower_id = a.borrower_id
+  WHERE r.due_date > b.application_date AND r.due_date <= b.application_date + INTERVAL 6 MONTH),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY due_date, repayment_id)
+            - row_number() OVER (PARTITION BY loan_id, missed ORDER BY due_date, repayment_id) AS island
+  FROM w),
+runs AS (SELECT borrower_id, loan_id, island, count(*) AS len FROM g WHERE missed GROUP BY 1, 2, 3),
+lg AS (SELECT borrower_id, max(len) AS m FROM runs GROUP BY 1)
+SELECT b.borrower_id, CAST(coalesce(lg.m, 0) AS INTEGER) AS longest_missed_run,
+  CAST(CASE WHEN coalesce(lg.m, 0) >= 2 THEN 1 ELSE 0 END AS INTEGER) AS default_label
+FROM (SELECT DISTINCT borrower_id FROM borrowers) b LEFT JOIN lg ON lg.borrower_id = b.borrower_id
+"""

@@ -40,7 +40,7 @@ class Evidence:
 
     @cached_property
     def duplicates(self) -> DataFrame:
-        return findings.duplicate_invoices(self.invoices)
+        return findings.duplicate_invoices(self.t.invoices)
 
     @cached_property
     def unsettled(self) -> DataFrame:
@@ -48,7 +48,7 @@ class Evidence:
 
     @cached_property
     def gst_gaps(self) -> DataFrame:
-        return findings.gst_revenue_mismatch(self.invoices, self.t.gst_records, self.t.borrowers)
+        return findings.gst_revenue_mismatch(self.invoices, self.t.gst_records)
 
     @cached_property
     def vendor_flags(self) -> DataFrame:

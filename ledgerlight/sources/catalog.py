@@ -113,3 +113,19 @@ def list_borrowers(borrowers: DataFrame, n: int = 50) -> DataFrame:
 
 
 DECLARED_TABLES = tuple(DECLARED)
+
+# Reference SQL (DuckDB) for the borrower list and the catalogue summary.
+LIST_BORROWERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY borrower_id) AS INTEGER) AS position, borrower_id, business_name,
+         enterprise_size, sector, region, application_date
+  FROM borrowers) t
+WHERE position <= 50
+"""
+
+DATASET_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, 'rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM {name}"
+    for name in RAW_TABLES) + """
+UNION ALL SELECT 'borrowers', 'default_rate', avg(CAST(default_flag AS DOUBLE)) FROM borrowers
+UNION ALL SELECT 'borrowers', 'labelled_borrowers', CAST(count(default_flag) AS DOUBLE) FROM borrowers
+"""

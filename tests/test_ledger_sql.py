@@ -17,3 +17,34 @@ from tests.conftest import duck_for
 ])
 def test_matches_reference_sql(spark, folder, job, sql, key):
     assert assert_matches_sql(job(spark, folder), duck_for(folder), sql, key) > 0
+
+
+def test_feature_table_matches_reference_sql(spark, folder):
+    from ledgerlight.operators.features import FEATURE_TABLE_SQL
+
+    n = assert_matches_sql(core.run_feature_table(spark, folder), duck_for(folder), FEATURE_TABLE_SQL,
+                           ["borrower_id"], rel=1e-7, abs_tol=1e-9)
+    assert n > 0
+
+
+@pytest.mark.parametrize("name, key", [
+    ("running_balance", ["txn_id"]),
+    ("running_stock", ["inventory_id"]),
+    ("statement_line_numbers", ["txn_id"]),
+    ("borrower_bands", ["borrower_id"]),
+    ("observation_split", ["txn_id"]),
+    ("default_label", ["borrower_id"]),
+])
+def test_ledger_jobs_match_reference_sql(spark, folder, name, key):
+    sql = getattr(ledger, f"{name.upper()}_SQL", None) or getattr(loans, f"{name.upper()}_SQL")
+    job = getattr(core, f"run_{name}")
+    assert assert_matches_sql(job(spark, folder), duck_for(folder), sql, key) > 0
+
+
+@pytest.mark.parametrize("name, key", [("list_borrowers", ["position"]), ("dataset_summary", ["table_name", "metric"])])
+def test_catalogue_jobs_match_reference_sql(spark, folder, name, key):
+    from ledgerlight.plans import catalog as plans_catalog
+    from ledgerlight.sources import catalog
+
+    sql = getattr(catalog, f"{name.upper()}_SQL")
+    assert assert_matches_sql(getattr(plans_catalog, f"run_{name}")(spark, folder), duck_for(folder), sql, key) > 0
