@@ -251,3 +251,121 @@ def evidence_alerts(borrowers: DataFrame, duplicates: DataFrame, unsettled: Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.join(borrowers.select("borrower_id"), "borrower_id", "left_semi")
+
+
+# Reference SQL (DuckDB) for the evidence findings.
+def _pct_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN greatest(abs({a}), abs({b})) = 0 THEN 0.0 "
+            f"ELSE abs({a} - {b}) / greatest(abs({a}), abs({b})) END")
+
+
+def _findings_sql() -> dict[str, str]:
+    from ledgerlight.operators.matching import GST_FILINGS_CTE_SQL, PREPARED_INVOICES_CTE_SQL
+    from ledgerlight.operators.transactions import PREPARED_CTE_SQL
+
+    out = {}
+    out["related_parties"] = "SELECT DISTINCT borrower_id, vendor_id FROM borrower_vendors WHERE related_party = 1"
+    out["duplicate_invoices"] = f"""
+WITH i AS (
+  SELECT invoice_id, borrower_id,
+    CASE WHEN lower(trim(invoice_type)) = 'sale' THEN 'sales' ELSE lower(trim(invoice_type)) END AS invoice_type,
+    trim(invoice_number) AS number, counterparty_id, invoice_date, CAST(amount AS DOUBLE) AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY invoice_id) AS rn FROM invoices) t WHERE rn = 1)
+SELECT a.borrower_id, a.invoice_id AS invoice_id_a, b.invoice_id AS invoice_id_b, a.invoice_type,
+  CASE WHEN a.number = b.number THEN 'exact' ELSE 'near' END AS kind
+FROM i a JOIN i b ON a.borrower_id = b.borrower_id AND a.invoice_type = b.invoice_type
+  AND a.invoice_id < b.invoice_id
+WHERE coalesce(a.number = b.number, false)
+   OR (a.counterparty_id IS NOT NULL AND a.counterparty_id = b.counterparty_id
+       AND a.invoice_date IS NOT NULL AND b.invoice_date IS NOT NULL
+       AND abs(a.invoice_date - b.invoice_date) <= 7 AND {_pct_sql('a.amount', 'b.amount')} <= 0.01)
+"""
+    out["round_trip_transfers"] = "WITH " + PREPARED_CTE_SQL + f""",
+l AS (SELECT * FROM prepared WHERE coalesce(upper(trim(status)), '') <> 'BOUNCED' AND counterparty_id IS NOT NULL)
+SELECT o.borrower_id, o.counterparty_id, o.txn_id AS out_txn_id, i.txn_id AS in_txn_id, o.amount AS out_amount,
+  i.amount AS in_amount, CAST(i.txn_date - o.txn_date AS INTEGER) AS days_apart
+FROM l o JOIN l i ON o.borrower_id = i.borrower_id AND o.counterparty_id = i.counterparty_id
+WHERE o.direction = 'outflow' AND i.direction = 'inflow' AND i.txn_date - o.txn_date BETWEEN 0 AND 14
+  AND {_pct_sql('i.amount', 'o.amount')} <= 0.05
+"""
+    out["pre_application_signals"] = "WITH " + PREPARED_CTE_SQL + """,
+fs AS (SELECT borrower_id, counterparty_id, min(txn_date) AS f FROM prepared WHERE counterparty_id IS NOT NULL
+       GROUP BY 1, 2),
+l AS (
+  SELECT p.*, CAST(b.application_date - INTERVAL 60 DAY AS DATE) AS start
+  FROM prepared p JOIN borrowers b ON b.borrower_id = p.borrower_id
+  WHERE p.direction = 'inflow' AND p.txn_date >= b.application_date - INTERVAL 60 DAY
+    AND p.txn_date < b.application_date),
+f AS (
+  SELECT l.txn_id, l.borrower_id, l.txn_date, l.amount,
+    coalesce(l.counterparty_id IS NOT NULL AND fs.f >= l.start, false) AS new_counterparty,
+    (l.amount % 1000 = 0) AS round_amount,
+    coalesce(l.txn_hour >= 22 OR l.txn_hour <= 4, false) AS odd_hour
+  FROM l LEFT JOIN fs ON fs.borrower_id = l.borrower_id AND fs.counterparty_id = l.counterparty_id)
+SELECT * FROM f WHERE new_counterparty OR round_amount OR odd_hour
+"""
+    out["gst_revenue_mismatch"] = "WITH " + PREPARED_INVOICES_CTE_SQL + ", " + GST_FILINGS_CTE_SQL + """,
+i AS (SELECT borrower_id, strftime(invoice_date, '%Y-%m') AS month, sum(CAST(amount AS DECIMAL(18,2))) AS s
+      FROM inv WHERE invoice_type = 'sales' GROUP BY 1, 2),
+r AS (SELECT borrower_id, filing_period AS month, sum(CAST(taxable_value AS DECIMAL(18,2))) AS s
+      FROM g WHERE gst_direction = 'OUTWARD' GROUP BY 1, 2),
+j AS (
+  SELECT coalesce(i.borrower_id, r.borrower_id) AS borrower_id, coalesce(i.month, r.month) AS month,
+    CAST(coalesce(i.s, 0) AS DECIMAL(18,2)) AS inv, CAST(coalesce(r.s, 0) AS DECIMAL(18,2)) AS rep
+  FROM i FULL JOIN r ON i.borrower_id = r.borrower_id AND i.month = r.month),
+k AS (
+  SELECT *, CASE WHEN greatest(inv, rep) > 0
+                 THEN abs(CAST(rep - inv AS DOUBLE)) / CAST(greatest(inv, rep) AS DOUBLE) ELSE 0.0 END AS gap_pct
+  FROM j)
+SELECT borrower_id, month, inv AS invoiced_sales, rep AS reported_sales, CAST(rep - inv AS DECIMAL(18,2)) AS gap,
+  gap_pct,
+  CASE WHEN rep = 0 AND inv > 0 THEN 'missing_filing' WHEN inv = 0 AND rep > 0 THEN 'unreported_invoices'
+       WHEN gap_pct > 0.05 THEN 'mismatch' ELSE 'ok' END AS status
+FROM k
+"""
+    out["inventory_shortfall"] = "WITH " + PREPARED_INVOICES_CTE_SQL + """,
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY inventory_id) AS rn
+                     FROM inventory) t WHERE rn = 1),
+rec AS (SELECT borrower_id, trim(reference) AS ref, sum(quantity) AS q FROM m
+        WHERE upper(trim(movement_type)) = 'PURCHASE_IN' AND quantity IS NOT NULL GROUP BY 1, 2),
+p AS (
+  SELECT inv.invoice_id, inv.borrower_id, inv.invoice_number, inv.quantity AS ordered_quantity,
+    CAST(coalesce(rec.q, 0) AS DOUBLE) AS received_quantity
+  FROM inv LEFT JOIN rec ON rec.borrower_id = inv.borrower_id AND rec.ref = inv.invoice_number
+  WHERE inv.invoice_type = 'purchase' AND inv.quantity > 0 AND inv.borrower_id IN (SELECT borrower_id FROM m))
+SELECT *, (ordered_quantity - received_quantity) / ordered_quantity AS shortfall_pct FROM p
+WHERE (ordered_quantity - received_quantity) / ordered_quantity > 0.10
+"""
+    norm = ("trim(regexp_replace(regexp_replace(lower(coalesce({x}, '')), '[^\\p{{L}}\\p{{N}}]', ' ', 'g'), "
+            "' +', ' ', 'g'))")
+    tokens = ("CASE WHEN {n} = '' THEN CAST([] AS VARCHAR[]) ELSE list_distinct(string_split({n}, ' ')) END")
+    it = tokens.format(n=norm.format(x="p.counterparty_name"))
+    vt = tokens.format(n=norm.format(x="v.vendor_name"))
+    out["vendor_identity_mismatch"] = "WITH " + PREPARED_INVOICES_CTE_SQL + f""",
+p AS (SELECT * FROM inv WHERE invoice_type = 'purchase' AND counterparty_id IS NOT NULL),
+t AS (
+  SELECT p.invoice_id, p.borrower_id, p.counterparty_id, p.counterparty_name, {it} AS a,
+    CASE WHEN v.vendor_id IS NOT NULL THEN {vt} END AS b
+  FROM p LEFT JOIN borrower_vendors v ON v.borrower_id = p.borrower_id AND v.vendor_id = p.counterparty_id),
+s AS (
+  SELECT invoice_id, borrower_id, counterparty_id, counterparty_name, count(b) AS listed,
+    max(CASE WHEN b IS NULL THEN NULL
+             WHEN len(a) = 0 AND len(b) = 0 THEN 1.0 WHEN len(a) = 0 OR len(b) = 0 THEN 0.0
+             ELSE len(list_intersect(a, b)) / len(list_distinct(list_concat(a, b))) END) AS best
+  FROM t GROUP BY 1, 2, 3, 4)
+SELECT invoice_id, borrower_id, counterparty_id, counterparty_name,
+  CASE WHEN listed = 0 THEN 'not_in_vendor_list' ELSE 'name_mismatch' END AS reason,
+  CAST(CASE WHEN listed = 0 THEN NULL ELSE best END AS DOUBLE) AS name_similarity
+FROM s WHERE listed = 0 OR best < 0.5
+"""
+    return out
+
+
+FINDINGS_SQL = _findings_sql()
+RELATED_PARTIES_SQL = FINDINGS_SQL["related_parties"]
+DUPLICATE_INVOICES_SQL = FINDINGS_SQL["duplicate_invoices"]
+ROUND_TRIP_TRANSFERS_SQL = FINDINGS_SQL["round_trip_transfers"]
+PRE_APPLICATION_SIGNALS_SQL = FINDINGS_SQL["pre_application_signals"]
+GST_REVENUE_MISMATCH_SQL = FINDINGS_SQL["gst_revenue_mismatch"]
+INVENTORY_SHORTFALL_SQL = FINDINGS_SQL["inventory_shortfall"]
+VENDOR_IDENTITY_MISMATCH_SQL = FINDINGS_SQL["vendor_identity_mismatch"]

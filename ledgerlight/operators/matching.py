@@ -249,3 +249,47 @@ def inventory_match(invoices: DataFrame, inventory: DataFrame) -> DataFrame:
     unlinked = has_stock.join(links.select("invoice_id"), "invoice_id", "left_anti")
     return (matched.unionByName(_unmatched(unlinked))
             .unionByName(_unmatched(no_stock, "insufficient_evidence")))
+
+
+# Reference SQL (DuckDB) pieces for the invoice evidence jobs.
+PREPARED_INVOICES_CTE_SQL = """
+inv AS (
+  SELECT invoice_id, borrower_id,
+    CASE WHEN lower(trim(invoice_type)) = 'sale' THEN 'sales' ELSE lower(trim(invoice_type)) END AS invoice_type,
+    invoice_number, counterparty_id, counterparty_name, invoice_date, CAST(amount AS DOUBLE) AS amount,
+    CAST(total_amount AS DOUBLE) AS total_amount, item, CAST(quantity AS DOUBLE) AS quantity
+  FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY invoice_id) AS rn FROM invoices) t
+  WHERE rn = 1 AND invoice_date IS NOT NULL AND borrower_id IN (SELECT borrower_id FROM borrowers))"""
+
+GST_FILINGS_CTE_SQL = r"""
+g AS (
+  SELECT gst_record_id, borrower_id, trim(invoice_number) AS number, CAST(taxable_value AS DOUBLE) AS taxable_value,
+    upper(trim(direction)) AS gst_direction, trim(filing_period) AS filing_period,
+    CASE WHEN regexp_full_match(filing_date, '\d{4}-\d{2}-\d{2}')
+         THEN CAST(try_strptime(filing_date, '%Y-%m-%d') AS DATE) END AS filing_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY gst_record_id ORDER BY gst_record_id) AS rn FROM gst_records) t
+  WHERE rn = 1)"""
+
+GST_MATCH_SQL = "WITH " + PREPARED_INVOICES_CTE_SQL + ", " + GST_FILINGS_CTE_SQL + """,
+c AS (
+  SELECT inv.invoice_id, g.gst_record_id, g.taxable_value, g.filing_date,
+    row_number() OVER (PARTITION BY inv.invoice_id ORDER BY abs(g.taxable_value - inv.amount), g.gst_record_id) AS r
+  FROM inv JOIN g ON g.borrower_id = inv.borrower_id AND g.number = trim(inv.invoice_number)
+    AND g.gst_direction = CASE WHEN inv.invoice_type = 'sales' THEN 'OUTWARD' ELSE 'INWARD' END),
+m AS (
+  SELECT inv.*, c.gst_record_id, c.taxable_value, c.filing_date,
+    CASE WHEN greatest(abs(c.taxable_value), abs(inv.amount)) = 0 THEN 0.0
+         ELSE abs(c.taxable_value - inv.amount) / greatest(abs(c.taxable_value), abs(inv.amount)) END AS pct,
+    CAST(c.filing_date - inv.invoice_date AS INTEGER) AS d
+  FROM inv LEFT JOIN (SELECT * FROM c WHERE r = 1) c ON c.invoice_id = inv.invoice_id)
+SELECT invoice_id, borrower_id, invoice_type, gst_record_id AS evidence_id,
+  CASE WHEN gst_record_id IS NOT NULL THEN 'direct_reference' END AS match_method,
+  CASE WHEN gst_record_id IS NULL THEN 'unmatched'
+       WHEN pct <= 0.05 AND d BETWEEN -5 AND 75 THEN 'reconciled'
+       WHEN pct > 0.05 THEN 'amount_mismatch' ELSE 'date_mismatch' END AS match_status,
+  CASE WHEN gst_record_id IS NOT NULL THEN taxable_value - amount END AS amount_difference,
+  CASE WHEN gst_record_id IS NOT NULL THEN pct END AS amount_difference_pct,
+  CASE WHEN gst_record_id IS NOT NULL THEN d END AS date_difference_days,
+  CAST(NULL AS DOUBLE) AS quantity_difference, CAST(NULL AS DOUBLE) AS quantity_difference_pct
+FROM m
+"""
