@@ -55,7 +55,7 @@ def stratified_split(borrowers: DataFrame, test_size: float = 0.2, seed: int = 4
     ranked = running_total(labelled.withColumn("_one", F.lit(1).cast("bigint")), [LABEL],
                            [F.col("_key").asc(), F.col("borrower_id").asc()], "_one", "_rank")
     sizes = labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
-    test_n = F.ceil(F.lit(test_size) * F.col("_n"))
+    test_n = F.ceil(F.lit(str(test_size)).cast("decimal(20,10)") * F.col("_n"))
     return (ranked.join(sizes, LABEL)
             .select("borrower_id", F.col(LABEL).cast("int").alias(LABEL),
                     F.when(F.col("_rank") <= test_n, F.lit("test")).otherwise(F.lit("train")).alias("split"),

@@ -268,3 +268,168 @@ def persisted_predictions(score_log: DataFrame, borrowers: DataFrame, evidence:
     return (cur.join(evidence.select("borrower_id", F.col("score").alias("evidence_score")), "borrower_id", "left")
             .select("borrower_id", "model_name", F.lit("baseline").alias("scenario"), "pd",
                     risk_band("pd").alias("risk_segment"), "evidence_score", details.alias("details_json")))
+
+
+# Reference SQL (DuckDB) for the score, fairness and rule-based stress jobs.
+_CURRENT_CTE = """
+cur AS (
+  SELECT borrower_id, model_name, CAST(pd AS DOUBLE) AS pd, score_id, model_version, scored_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id, model_name ORDER BY scored_at DESC, score_id DESC) AS r
+        FROM score_log WHERE pd IS NOT NULL) t WHERE r = 1),
+lab AS (
+  SELECT c.model_name, c.borrower_id, c.pd, CAST(b.default_flag AS INTEGER) AS y,
+    CASE WHEN c.pd >= 0.5 THEN 1 ELSE 0 END AS pred, b.enterprise_size, b.sector, b.region, b.owner_gender
+  FROM cur c JOIN borrowers b ON b.borrower_id = c.borrower_id WHERE b.default_flag IS NOT NULL)"""
+
+
+def _rate_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) > 0 THEN CAST({num} AS DOUBLE) / ({den}) ELSE 0.0 END"
+
+
+def _segment_sql(x: str, low: float, medium: float) -> str:
+    return f"CASE WHEN {x} < {low} THEN 'Low Risk' WHEN {x} < {medium} THEN 'Medium Risk' ELSE 'High Risk' END"
+
+
+EVALUATE_MODELS_SQL = "WITH " + _CURRENT_CTE + f""",
+h AS (SELECT model_name, pd, CAST(sum(y) AS DOUBLE) AS pos, CAST(sum(1 - y) AS DOUBLE) AS neg FROM lab GROUP BY 1, 2),
+c AS (
+  SELECT h.*, coalesce(sum(pos) OVER w, 0) AS pb, coalesce(sum(neg) OVER w, 0) AS nb,
+    sum(pos) OVER t AS tot_pos, sum(neg) OVER t AS tot_neg
+  FROM h WINDOW w AS (PARTITION BY model_name ORDER BY pd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                t AS (PARTITION BY model_name)),
+rk AS (
+  SELECT model_name, max(tot_pos) AS tot_pos, max(tot_neg) AS tot_neg, sum(pos * (nb + neg / 2)) AS auc_num,
+    sum(pos * (tot_pos - pb) / ((tot_pos - pb) + (tot_neg - nb))) AS ap_num,
+    max(CASE WHEN tot_pos > 0 AND tot_neg > 0 THEN abs((pb + pos) / tot_pos - (nb + neg) / tot_neg) END) AS ks_max
+  FROM c GROUP BY 1),
+cnt AS (
+  SELECT model_name, count(*) AS n, sum(y) AS positives,
+    count(*) FILTER (WHERE y = 0 AND pred = 0) AS tn, count(*) FILTER (WHERE y = 0 AND pred = 1) AS fp,
+    count(*) FILTER (WHERE y = 1 AND pred = 0) AS fn, count(*) FILTER (WHERE y = 1 AND pred = 1) AS tp,
+    avg((pd - y) * (pd - y)) AS brier
+  FROM lab GROUP BY 1),
+m AS (
+  SELECT cnt.*, {_rate_sql('tp', 'tp + fp')} AS prec, {_rate_sql('tp', 'tp + fn')} AS rec,
+    rk.tot_pos, rk.tot_neg, rk.auc_num, rk.ap_num, rk.ks_max
+  FROM cnt LEFT JOIN rk ON rk.model_name = cnt.model_name)
+SELECT model_name, CAST(n AS BIGINT) AS n, CAST(positives AS BIGINT) AS positives, CAST(tn AS BIGINT) AS tn,
+  CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tp AS BIGINT) AS tp, prec AS "precision",
+  rec AS recall, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END AS f1,
+  CASE WHEN tot_pos > 0 AND tot_neg > 0 THEN auc_num / (tot_pos * tot_neg) END AS roc_auc,
+  CASE WHEN tot_pos > 0 THEN ap_num / tot_pos END AS pr_auc, brier,
+  CASE WHEN tot_pos > 0 AND tot_neg > 0 THEN ks_max ELSE 0.0 END AS ks
+FROM m
+"""
+
+CALIBRATION_TABLE_SQL = "WITH " + _CURRENT_CTE + """
+SELECT model_name, CAST(least(floor(pd * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(pd) AS mean_pd,
+  avg(CAST(y AS DOUBLE)) AS observed_rate, avg(pd) - avg(CAST(y AS DOUBLE)) AS gap
+FROM lab GROUP BY 1, 2
+"""
+
+SELECT_SERVING_MODEL_SQL = ("SELECT model_name, roc_auc FROM (" + EVALUATE_MODELS_SQL +
+                            ") e WHERE roc_auc IS NOT NULL ORDER BY roc_auc DESC, model_name LIMIT 1")
+
+RISK_SEGMENTS_SQL = "WITH " + _CURRENT_CTE + ", s AS (" + SELECT_SERVING_MODEL_SQL + f""")
+SELECT c.borrower_id, c.model_name, c.pd, {_segment_sql('c.pd', 0.15, 0.35)} AS risk_segment,
+  CASE WHEN c.pd < 0.15 THEN 'Continue Monitoring'
+       WHEN c.pd < 0.35 AND c.pd > 0.25 THEN 'Additional Evidence Required'
+       WHEN c.pd < 0.35 THEN 'Continue Monitoring' ELSE 'Manual Review Recommended' END AS guidance
+FROM cur c JOIN s ON s.model_name = c.model_name
+WHERE c.borrower_id IN (SELECT borrower_id FROM borrowers)
+"""
+
+
+def _group_rates_sql(stacked: str, keys: str) -> str:
+    return f"""
+g AS (
+  SELECT {keys}, count(*) AS n, sum(y) AS positives,
+    count(*) FILTER (WHERE y = 1 AND pred = 1) AS tp, count(*) FILTER (WHERE y = 0 AND pred = 1) AS fp,
+    count(*) FILTER (WHERE y = 1 AND pred = 0) AS fn, count(*) FILTER (WHERE y = 0 AND pred = 0) AS tn
+  FROM {stacked} GROUP BY {keys}),
+r AS (
+  SELECT {keys}, CAST(n AS BIGINT) AS n, CAST(positives AS BIGINT) AS positives,
+    {_rate_sql('tp', 'tp + fn')} AS tpr, {_rate_sql('fp', 'fp + tn')} AS fpr, {_rate_sql('fn', 'tp + fn')} AS fnr,
+    {_rate_sql('tp', 'tp + fp')} AS prec, {_rate_sql('tp + fp', 'n')} AS selection_rate
+  FROM g)"""
+
+
+_STACKED_ATTRIBUTES = """
+st AS (
+  SELECT * FROM (
+    SELECT model_name, y, pred, 'enterprise_size' AS attribute, CAST(enterprise_size AS VARCHAR) AS group_value FROM lab
+    UNION ALL SELECT model_name, y, pred, 'sector', CAST(sector AS VARCHAR) FROM lab
+    UNION ALL SELECT model_name, y, pred, 'region', CAST(region AS VARCHAR) FROM lab
+    UNION ALL SELECT model_name, y, pred, 'owner_gender', CAST(owner_gender AS VARCHAR) FROM lab) u
+  WHERE group_value IS NOT NULL)"""
+
+FAIRNESS_AUDIT_SQL = "WITH " + _CURRENT_CTE + ", " + _STACKED_ATTRIBUTES + ", " + \
+    _group_rates_sql("st", "model_name, attribute, group_value") + """
+SELECT model_name, attribute, group_value, n, tpr, fpr, fnr, prec AS "precision", selection_rate,
+  max(tpr) OVER w - min(tpr) OVER w AS equal_opportunity_gap,
+  max(fpr) OVER w - min(fpr) OVER w AS predictive_equality_gap,
+  max(selection_rate) OVER w - min(selection_rate) OVER w AS demographic_parity_gap,
+  greatest(max(tpr) OVER w - min(tpr) OVER w, max(fpr) OVER w - min(fpr) OVER w) AS equalized_odds_gap
+FROM r WINDOW w AS (PARTITION BY model_name, attribute)
+"""
+
+FAIRNESS_FLAGS_SQL = "WITH " + _CURRENT_CTE + ", " + _STACKED_ATTRIBUTES + ", " + \
+    _group_rates_sql("st", "model_name, attribute, group_value") + """,
+l AS (
+  SELECT model_name, attribute, n >= 30 AND positives >= 5 AS ok, 'tpr' AS metric, tpr AS v FROM r
+  UNION ALL SELECT model_name, attribute, n >= 30 AND positives >= 5, 'fpr', fpr FROM r
+  UNION ALL SELECT model_name, attribute, n >= 30 AND positives >= 5, 'selection_rate', selection_rate FROM r),
+a AS (
+  SELECT model_name, attribute, metric, count(*) FILTER (WHERE ok) AS reliable_groups,
+    max(v) FILTER (WHERE ok) - min(v) FILTER (WHERE ok) AS spread
+  FROM l GROUP BY 1, 2, 3)
+SELECT model_name, attribute, metric, CAST(reliable_groups AS BIGINT) AS reliable_groups,
+  CASE WHEN reliable_groups >= 2 THEN spread END AS gap,
+  coalesce(CASE WHEN reliable_groups >= 2 THEN spread END > 0.10, false) AS flagged
+FROM a
+"""
+
+GROUP_ROC_CURVE_SQL = "WITH " + _CURRENT_CTE + """,
+st AS (
+  SELECT * FROM (
+    SELECT model_name, pd, y, 'enterprise_size' AS attribute, CAST(enterprise_size AS VARCHAR) AS group_value FROM lab
+    UNION ALL SELECT model_name, pd, y, 'sector', CAST(sector AS VARCHAR) FROM lab
+    UNION ALL SELECT model_name, pd, y, 'region', CAST(region AS VARCHAR) FROM lab
+    UNION ALL SELECT model_name, pd, y, 'owner_gender', CAST(owner_gender AS VARCHAR) FROM lab) u
+  WHERE group_value IS NOT NULL),
+h AS (SELECT model_name, attribute, group_value, pd, CAST(sum(y) AS DOUBLE) AS pos, CAST(sum(1 - y) AS DOUBLE) AS neg
+      FROM st GROUP BY 1, 2, 3, 4),
+c AS (
+  SELECT h.*, coalesce(sum(pos) OVER w, 0) AS pb, coalesce(sum(neg) OVER w, 0) AS nb,
+    sum(pos) OVER t AS tot_pos, sum(neg) OVER t AS tot_neg
+  FROM h WINDOW w AS (PARTITION BY model_name, attribute, group_value ORDER BY pd
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                t AS (PARTITION BY model_name, attribute, group_value))
+SELECT model_name, attribute, group_value, pd AS threshold,
+  CASE WHEN tot_pos > 0 THEN (tot_pos - pb) / tot_pos ELSE 0.0 END AS tpr,
+  CASE WHEN tot_neg > 0 THEN (tot_neg - nb) / tot_neg ELSE 0.0 END AS fpr
+FROM c
+"""
+
+
+def _closed_form_sql() -> str:
+    from ledgerlight.operators.features import FEATURE_TABLE_SQL
+
+    return "WITH " + _CURRENT_CTE + ", f AS (" + FEATURE_TABLE_SQL + """),
+base AS (SELECT c.borrower_id, c.pd, f.avg_monthly_inflow AS revenue FROM cur c
+         JOIN f ON f.borrower_id = c.borrower_id WHERE c.model_name = 'lightgbm'),
+sc AS (SELECT scenario_id, sales_decline_pct / 100 AS s, input_cost_increase_pct / 100 AS c,
+              interest_increase_pct_points / 100 AS i, coalesce(opex_increase_pct, 0.0) / 100 AS o
+       FROM stress_scenarios),
+x AS (SELECT base.*, sc.*, least(pd + 0.6 * abs(s) + 0.3 * c + 0.8 * i + 0.2 * o, 0.99) AS sp
+      FROM base CROSS JOIN sc)
+SELECT borrower_id, scenario_id, pd AS base_pd, sp AS stressed_pd, sp - pd AS pd_change,
+  """ + _segment_sql("pd", 0.2, 0.4) + " AS base_segment, " + _segment_sql("sp", 0.2, 0.4) + """ AS stressed_segment,
+  -abs(s * revenue + c * 0.4 * revenue) AS net_cash_flow_impact
+FROM x
+"""
+
+
+CLOSED_FORM_STRESS_SQL = _closed_form_sql()
+SCENARIO_MIGRATION_MATRIX_SQL = ("SELECT scenario_id, base_segment, stressed_segment, count(*) AS borrowers FROM ("
+                                 + CLOSED_FORM_STRESS_SQL + ") x GROUP BY 1, 2, 3")
