@@ -122,3 +122,46 @@ def damped_forecast(monthly: DataFrame, loans: DataFrame, window_months: int = 1
                        inflow.alias("expected_inflow"), outflow.alias("expected_outflow"),
                        (inflow - outflow).alias("expected_net_cash_flow"), coverage.alias("coverage_ratio"),
                        pressure.alias("liquidity_pressure"))
+
+
+def _forecast_sql() -> str:
+    from ledgerlight.operators.loans import LOAN_SUMMARY_SQL
+    from ledgerlight.operators.transactions import PREPARED_CTE_SQL
+
+    alpha, keep = C.EMA_ALPHA, 1.0 - C.EMA_ALPHA
+    horizons = ", ".join(f"({h})" for h in C.FORECAST_HORIZONS)
+    return "WITH " + PREPARED_CTE_SQL + ", ls AS (" + LOAN_SUMMARY_SQL + f"""),
+d AS (
+  SELECT borrower_id, txn_date AS day,
+    CAST(sum(CASE WHEN direction = 'inflow' THEN CAST(amount AS DECIMAL(18,2)) ELSE 0 END) AS DOUBLE) AS i,
+    CAST(sum(CASE WHEN direction = 'outflow' THEN CAST(amount AS DECIMAL(18,2)) ELSE 0 END) AS DOUBLE) AS o,
+    sum(CASE WHEN upper(trim(status)) = 'SUCCESS' THEN
+          (CASE WHEN direction = 'inflow' THEN CAST(amount AS DECIMAL(18,2)) ELSE 0 END)
+          - (CASE WHEN direction = 'outflow' THEN CAST(amount AS DECIMAL(18,2)) ELSE 0 END) ELSE 0 END) AS bal
+  FROM prepared GROUP BY 1, 2),
+sp AS (SELECT borrower_id, min(day) AS f, max(day) AS l FROM d GROUP BY 1),
+w AS (
+  SELECT d.*, CASE WHEN d.day = sp.f THEN pow(CAST({keep!r} AS DOUBLE), CAST(sp.l - d.day AS DOUBLE))
+                   ELSE CAST({alpha!r} AS DOUBLE) * pow(CAST({keep!r} AS DOUBLE), CAST(sp.l - d.day AS DOUBLE)) END AS wt
+  FROM d JOIN sp ON sp.borrower_id = d.borrower_id),
+e AS (SELECT borrower_id, sum(wt * i) AS ei, sum(wt * o) AS eo, CAST(sum(bal) AS DOUBLE) AS balance FROM w GROUP BY 1),
+x AS (
+  SELECT e.borrower_id, h.hz, e.ei * h.hz AS inflow, e.eo * h.hz AS outflow,
+    e.balance + (e.ei * h.hz - e.eo * h.hz) AS bal, coalesce(ls.monthly_emi, 0.0) / 30.0 * h.hz AS debt
+  FROM e CROSS JOIN (VALUES {horizons}) h(hz) LEFT JOIN ls ON ls.borrower_id = e.borrower_id)
+SELECT borrower_id, CAST(hz AS INTEGER) AS horizon_days, inflow AS expected_inflow, outflow AS expected_outflow,
+  inflow - outflow AS expected_net_cash_flow, bal AS projected_cash_balance,
+  CASE WHEN debt > 0 THEN inflow / (outflow + debt) WHEN inflow > 0 THEN CAST('inf' AS DOUBLE) ELSE 0.0 END
+    AS debt_service_capacity_dscr,
+  CASE WHEN bal < debt THEN 'High' WHEN bal < 1.5 * debt THEN 'Medium' ELSE 'Low' END AS liquidity_pressure
+FROM x
+"""
+
+
+# Reference SQL (DuckDB) for the liquidity forecast and its wide form.
+BORROWER_FORECASTS_SQL = _forecast_sql()
+FORECAST_PIVOT_SQL = "SELECT borrower_id, " + ", ".join(
+    f"max(CASE WHEN horizon_days = {h} THEN {src} END) AS {name}_{h}"
+    for name, src in (("inflow", "expected_inflow"), ("outflow", "expected_outflow"),
+                      ("balance", "projected_cash_balance"))
+    for h in C.FORECAST_HORIZONS) + " FROM (" + BORROWER_FORECASTS_SQL + ") f GROUP BY borrower_id"

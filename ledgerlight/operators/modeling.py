@@ -247,3 +247,18 @@ def logistic_coefficients(model, prep: Preprocessor, spark) -> DataFrame:
 
 def ceil_share(share: float, n: int) -> int:
     return int(math.ceil(share * n))
+
+
+# Reference SQL (DuckDB) for the seeded split and the balanced class weights (seed 42, test share 0.2).
+STRATIFIED_SPLIT_SQL = """
+WITH l AS (SELECT borrower_id, CAST(default_flag AS INTEGER) AS default_flag, md5('42|' || borrower_id) AS k
+           FROM borrowers WHERE default_flag IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY default_flag ORDER BY k, borrower_id) AS rk,
+             count(*) OVER (PARTITION BY default_flag) AS cnt FROM l)
+SELECT borrower_id, default_flag, CASE WHEN rk <= ceil(0.2 * cnt) THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+CLASS_WEIGHTS_SQL = "WITH s AS (" + STRATIFIED_SPLIT_SQL + """), t AS (SELECT * FROM s WHERE split = 'train')
+SELECT default_flag, count(*) AS n_class, CAST((SELECT count(*) FROM t) AS DOUBLE) / (2 * count(*)) AS weight
+FROM t GROUP BY default_flag
+"""

@@ -433,3 +433,48 @@ FROM x
 CLOSED_FORM_STRESS_SQL = _closed_form_sql()
 SCENARIO_MIGRATION_MATRIX_SQL = ("SELECT scenario_id, base_segment, stressed_segment, count(*) AS borrowers FROM ("
                                  + CLOSED_FORM_STRESS_SQL + ") x GROUP BY 1, 2, 3")
+
+
+def _intersections_sql() -> str:
+    from ledgerlight.operators.ledger import BORROWER_BANDS_SQL
+
+    return "WITH " + _CURRENT_CTE + ", bands AS (" + BORROWER_BANDS_SQL + """),
+x AS (SELECT lab.*, bands.digital_adoption_level FROM lab LEFT JOIN bands ON bands.borrower_id = lab.borrower_id),
+st AS (
+  SELECT model_name, y, pred, 'enterprise_size|region' AS intersection, enterprise_size || '|' || region AS group_value
+  FROM x WHERE enterprise_size IS NOT NULL AND region IS NOT NULL
+  UNION ALL
+  SELECT model_name, y, pred, 'sector|digital_adoption_level', sector || '|' || digital_adoption_level
+  FROM x WHERE sector IS NOT NULL AND digital_adoption_level IS NOT NULL), """ + \
+        _group_rates_sql("st", "model_name, intersection, group_value") + """
+SELECT model_name, intersection, group_value, n, tpr, fpr, selection_rate FROM r
+"""
+
+
+FAIRNESS_INTERSECTIONS_SQL = _intersections_sql()
+
+
+def _proxy_sql() -> str:
+    from ledgerlight.operators.features import FEATURE_TABLE_SQL
+
+    feats = " UNION ALL ".join(
+        f"SELECT borrower_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM f" for c in C.FEATURE_COLUMNS)
+    attrs = " UNION ALL ".join(
+        f"SELECT borrower_id, '{a}' AS attribute, CAST({a} AS VARCHAR) AS v FROM borrowers WHERE {a} IS NOT NULL"
+        for a in C.CATEGORICAL_INPUTS)
+    return "WITH f AS (" + FEATURE_TABLE_SQL + f"""),
+fl AS ({feats}),
+al AS ({attrs}),
+lv AS (SELECT DISTINCT attribute, v AS level FROM al),
+g AS (
+  SELECT fl.feature, al.attribute, lv.level, fl.x, CASE WHEN al.v = lv.level THEN 1.0 ELSE 0.0 END AS ind
+  FROM fl JOIN al ON al.borrower_id = fl.borrower_id JOIN lv ON lv.attribute = al.attribute),
+a AS (SELECT feature, attribute, level, corr(x, ind) AS r, stddev_pop(x) AS sx, stddev_pop(ind) AS si
+      FROM g GROUP BY 1, 2, 3)
+SELECT feature, attribute, level, CASE WHEN sx > 0 AND si > 0 THEN r END AS correlation,
+  coalesce(abs(CASE WHEN sx > 0 AND si > 0 THEN r END) > 0.30, false) AS is_proxy
+FROM a
+"""
+
+
+PROXY_CORRELATION_SQL = _proxy_sql()

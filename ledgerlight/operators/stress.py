@@ -54,3 +54,33 @@ def apply_shocks(features: DataFrame, scenarios: DataFrame,
                       for c in columns])
     return (features.crossJoin(shocks).select("borrower_id", "scenario_id", F.explode(pairs).alias("_f"))
             .select("borrower_id", "scenario_id", "_f.feature", "_f.base_value", "_f.shocked_value"))
+
+
+def _factor_sql(feature: str) -> str:
+    name = feature.lower()
+    factor = "1.0"
+    if any(w in name for w in SALES_WORDS):
+        factor = f"({factor} * (1 + sc.s))"
+    if any(w in name for w in COST_WORDS):
+        factor = f"({factor} * (1 + sc.c + sc.o))"
+    if any(w in name for w in INTEREST_WORDS):
+        factor = f"({factor} * (1 + sc.i))"
+    return factor
+
+
+def _apply_shocks_sql() -> str:
+    from ledgerlight.operators.features import FEATURE_TABLE_SQL
+
+    rows = ", ".join(f"('{c}', CAST(f.{c} AS DOUBLE), CAST(f.{c} AS DOUBLE) * {_factor_sql(c)})"
+                     for c in C.FEATURE_COLUMNS)
+    return "WITH f AS (" + FEATURE_TABLE_SQL + """),
+sc AS (SELECT scenario_id, sales_decline_pct / 100 AS s, input_cost_increase_pct / 100 AS c,
+              interest_increase_pct_points / 100 AS i, coalesce(opex_increase_pct, 0.0) / 100 AS o
+       FROM stress_scenarios)
+SELECT f.borrower_id, sc.scenario_id, u.feature, u.base_value, u.shocked_value
+FROM f CROSS JOIN sc CROSS JOIN LATERAL (VALUES """ + rows + """) u(feature, base_value, shocked_value)
+"""
+
+
+# Reference SQL (DuckDB) for the feature shocks.
+APPLY_SHOCKS_SQL = _apply_shocks_sql()

@@ -299,7 +299,8 @@ def run_stress_test_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def run_proxy_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each feature with each attribute level; proxies above 0.30."""
     t = TableSet(spark, root)
-    rows = feature_rows(t).join(t.borrowers.select("borrower_id", *C.CATEGORICAL_INPUTS), "borrower_id")
+    features = cut_lineage(feature_rows(t))
+    rows = features.join(t.borrowers.select("borrower_id", *C.CATEGORICAL_INPUTS), "borrower_id")
     attrs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("v"))
                       for a in C.CATEGORICAL_INPUTS])
     feats = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
@@ -311,8 +312,8 @@ def run_proxy_correlation(spark: SparkSession, root: str) -> DataFrame:
     grid = long.join(F.broadcast(levels), "attribute")
     ind = F.when(F.col("v") == F.col("level"), 1.0).otherwise(0.0)
     agg = grid.groupBy("feature", "attribute", "level").agg(
-        F.corr("x", ind).alias("_r"), F.stddev_pop("x").alias("_sx"), F.stddev_pop(ind).alias("_si"))
-    corr = F.when((F.col("_sx") > 0) & (F.col("_si") > 0), F.col("_r"))
+        F.covar_pop("x", ind).alias("_cov"), F.stddev_pop("x").alias("_sx"), F.stddev_pop(ind).alias("_si"))
+    corr = F.when((F.col("_sx") > 0) & (F.col("_si") > 0), F.col("_cov") / (F.col("_sx") * F.col("_si")))
     return agg.select("feature", "attribute", "level", corr.alias("correlation"),
                       F.coalesce(F.abs(corr) > C.PROXY_CORRELATION_FLAG, F.lit(False)).alias("is_proxy"))
 

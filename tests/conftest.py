@@ -21,7 +21,7 @@ def data_folder(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="ledgerlight-test-ckpt-")
-    session = build_session("local[4]", 4, extra={"spark.checkpoint.dir": ckpt})
+    session = build_session("local[4]", 4, extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
