@@ -14,12 +14,14 @@ def loan_summary(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame,
                  as_of: dt.date | str | None = None) -> DataFrame:
     """Per borrower: EMI of loans still outstanding, outstanding principal, missed instalments, worst DPD."""
     reps = repayments.select("repayment_id", "loan_id", "due_date", "paid_amount", "days_past_due", "status")
-    reps = reps.dropDuplicates(["repayment_id"])
-    book = loans.select("loan_id", "borrower_id", "disbursal_date", "principal", "emi").dropDuplicates(["loan_id"])
+    book = loans.select("loan_id", "borrower_id", "disbursal_date", "principal", "emi")
     if as_of is not None:
+        # Repeated rows of one id are identical copies, so the cut can run before the dedupe and reach the scan.
         cut = F.lit(as_of).cast("date")
         reps = reps.where(F.col("due_date") <= cut)
         book = book.where(F.col("disbursal_date") <= cut)
+    reps = reps.dropDuplicates(["repayment_id"])
+    book = book.dropDuplicates(["loan_id"])
     per_loan_reps = reps.groupBy("loan_id").agg(
         F.sum(money("paid_amount")).alias("paid"),
         F.count_if(upper_trim("status") == "MISSED").alias("missed"),

@@ -35,7 +35,15 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "led
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
