@@ -81,10 +81,16 @@ class ModelBundle:
 
     @cached_property
     def models(self) -> dict:
-        fitted = {"logistic": modeling.fit_logistic(self.training),
-                  "random_forest": modeling.fit_random_forest(self.training, seed=self.seed),
-                  "gbt": modeling.fit_gbt(self.training, seed=self.seed)}
-        return fitted
+        """The three models, fitted as concurrent Spark jobs on the same checkpointed training rows."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        training = self.training
+        fits = {"logistic": lambda: modeling.fit_logistic(training),
+                "random_forest": lambda: modeling.fit_random_forest(training, seed=self.seed),
+                "gbt": lambda: modeling.fit_gbt(training, seed=self.seed)}
+        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+            futures = {name: pool.submit(fit) for name, fit in fits.items()}
+            return {name: future.result() for name, future in futures.items()}
 
     @cached_property
     def saved_path(self) -> str:
@@ -166,8 +172,8 @@ def run_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> Data
         "borrower_id", (F.col("class_position") % folds).cast("int").alias("fold"))
     train = cut_lineage(train)
     rows = b.rows.join(train, "borrower_id")
-    results = []
-    for f in range(folds):
+
+    def one_fold(f: int) -> DataFrame:
         fit_rows = rows.where(F.col("fold") != f)
         prep = modeling.Preprocessor.from_params(modeling.fit_preprocessor(fit_rows))
         matrix = modeling.design_matrix(rows, prep, keep=("borrower_id", modeling.LABEL, "fold"))
@@ -181,7 +187,12 @@ def run_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> Data
             F.lit(f).alias("fold"), "pd", F.col(modeling.LABEL).cast("int").alias("y"))
         auc = scoring.ranking_metrics(scored, ["fold"]).select("fold", F.col("roc_auc").alias("auc"))
         stats = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"), F.sum("y").alias("positives"))
-        results.append(cut_lineage(stats.join(auc, "fold")))
+        return cut_lineage(stats.join(auc, "fold"))
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        results = list(pool.map(one_fold, range(folds)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
