@@ -293,3 +293,112 @@ SELECT invoice_id, borrower_id, invoice_type, gst_record_id AS evidence_id,
   CAST(NULL AS DOUBLE) AS quantity_difference, CAST(NULL AS DOUBLE) AS quantity_difference_pct
 FROM m
 """
+
+
+def _greedy_walk_sql(cands: str, left: str, right: str, order: str) -> str:
+    """Sequential greedy over ``cands`` in ``order``: a pair is taken when neither end is used yet."""
+    return f"""
+ord AS (SELECT row_number() OVER (ORDER BY {order}) AS k, {left} AS l, {right} AS r FROM {cands}),
+walk(k, used_l, used_r, took) AS (
+  SELECT 0, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]), false
+  UNION ALL
+  SELECT o.k,
+    CASE WHEN NOT list_contains(w.used_l, o.l) AND NOT list_contains(w.used_r, o.r)
+         THEN list_append(w.used_l, o.l) ELSE w.used_l END,
+    CASE WHEN NOT list_contains(w.used_l, o.l) AND NOT list_contains(w.used_r, o.r)
+         THEN list_append(w.used_r, o.r) ELSE w.used_r END,
+    NOT list_contains(w.used_l, o.l) AND NOT list_contains(w.used_r, o.r)
+  FROM walk w JOIN ord o ON o.k = w.k + 1),
+taken AS (SELECT o.l AS {left}, o.r AS {right} FROM walk w JOIN ord o ON o.k = w.k WHERE w.took)"""
+
+
+def _bank_match_sql() -> str:
+    from ledgerlight.operators.transactions import PREPARED_CTE_SQL
+
+    return "WITH RECURSIVE " + PREPARED_CTE_SQL.replace(
+        "lower(txn_type) AS category, counterparty_id, status, txn_hour",
+        "lower(txn_type) AS category, counterparty_id, status, txn_hour, trim(reference) AS ref") + ", " + \
+        PREPARED_INVOICES_CTE_SQL + """,
+i AS (SELECT *, CASE WHEN invoice_type = 'sales' THEN 'inflow' ELSE 'outflow' END AS expect FROM inv),
+t AS (SELECT * FROM prepared WHERE coalesce(upper(trim(status)), '') <> 'BOUNCED'),
+dc AS (
+  SELECT i.invoice_id, t.txn_id, t.amount AS line_amount, t.txn_date,
+    row_number() OVER (PARTITION BY i.invoice_id
+                       ORDER BY abs(t.amount - i.total_amount), abs(t.txn_date - i.invoice_date), t.txn_id) AS r
+  FROM i JOIN t ON t.borrower_id = i.borrower_id AND t.direction = i.expect AND t.ref = i.invoice_number),
+direct AS (SELECT invoice_id, txn_id, line_amount, txn_date, 'direct_reference' AS match_method FROM dc WHERE r = 1),
+rc AS (
+  SELECT i.invoice_id, t.txn_id, t.amount AS line_amount, t.txn_date, abs(t.amount - i.total_amount) AS gap,
+    abs(t.txn_date - i.invoice_date) AS absd
+  FROM i JOIN t ON t.borrower_id = i.borrower_id AND t.direction = i.expect AND t.counterparty_id = i.counterparty_id
+  WHERE i.invoice_id NOT IN (SELECT invoice_id FROM direct) AND t.txn_id NOT IN (SELECT txn_id FROM direct)
+    AND t.txn_date - i.invoice_date BETWEEN -5 AND 90
+    AND (CASE WHEN greatest(abs(t.amount), abs(i.total_amount)) = 0 THEN 0.0
+              ELSE abs(t.amount - i.total_amount) / greatest(abs(t.amount), abs(i.total_amount)) END) <= 0.30),""" + \
+        _greedy_walk_sql("rc", "invoice_id", "txn_id", "gap, absd, invoice_id, txn_id") + """,
+rule AS (SELECT rc.invoice_id, rc.txn_id, rc.line_amount, rc.txn_date, 'rule_based' AS match_method
+         FROM rc JOIN taken USING (invoice_id, txn_id)),
+links AS (SELECT * FROM direct UNION ALL SELECT * FROM rule),
+m AS (
+  SELECT i.invoice_id, i.borrower_id, i.invoice_type, l.txn_id, l.match_method, l.line_amount - i.total_amount AS diff,
+    CASE WHEN greatest(abs(l.line_amount), abs(i.total_amount)) = 0 THEN 0.0
+         ELSE abs(l.line_amount - i.total_amount) / greatest(abs(l.line_amount), abs(i.total_amount)) END AS pct,
+    CAST(l.txn_date - i.invoice_date AS INTEGER) AS d
+  FROM i LEFT JOIN links l ON l.invoice_id = i.invoice_id)
+SELECT invoice_id, borrower_id, invoice_type, txn_id AS evidence_id, match_method,
+  CASE WHEN txn_id IS NULL THEN 'unmatched' WHEN pct <= 0.02 AND d BETWEEN -5 AND 45 THEN 'reconciled'
+       WHEN pct > 0.02 THEN 'amount_mismatch' ELSE 'date_mismatch' END AS match_status,
+  diff AS amount_difference, CASE WHEN txn_id IS NOT NULL THEN pct END AS amount_difference_pct,
+  d AS date_difference_days, CAST(NULL AS DOUBLE) AS quantity_difference, CAST(NULL AS DOUBLE) AS quantity_difference_pct
+FROM m
+"""
+
+
+def _inventory_match_sql() -> str:
+    return "WITH RECURSIVE " + PREPARED_INVOICES_CTE_SQL + """,
+mv AS (
+  SELECT inventory_id, borrower_id, movement_date, upper(trim(movement_type)) AS kind, lower(trim(item)) AS item_key,
+    CAST(quantity AS DOUBLE) AS mq, trim(reference) AS ref
+  FROM (SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY inventory_id) AS rn FROM inventory) t
+  WHERE rn = 1 AND quantity IS NOT NULL),
+i AS (SELECT *, CASE WHEN invoice_type = 'sales' THEN 'SALE_OUT' ELSE 'PURCHASE_IN' END AS kind,
+             lower(trim(item)) AS item_key FROM inv),
+u AS (SELECT * FROM i WHERE quantity IS NOT NULL AND borrower_id IN (SELECT borrower_id FROM mv)),
+dc AS (
+  SELECT u.invoice_id, mv.inventory_id, mv.mq, mv.movement_date,
+    row_number() OVER (PARTITION BY u.invoice_id ORDER BY abs(mv.mq - u.quantity), mv.inventory_id) AS r
+  FROM u JOIN mv ON mv.borrower_id = u.borrower_id AND mv.kind = u.kind AND mv.ref = u.invoice_number),
+direct AS (SELECT invoice_id, inventory_id, mq, movement_date, 'direct_reference' AS match_method FROM dc WHERE r = 1),
+rc AS (
+  SELECT u.invoice_id, mv.inventory_id, mv.mq, mv.movement_date, abs(mv.mq - u.quantity) AS gap,
+    abs(mv.movement_date - u.invoice_date) AS absd
+  FROM u JOIN mv ON mv.borrower_id = u.borrower_id AND mv.kind = u.kind AND mv.item_key = u.item_key
+  WHERE u.invoice_id NOT IN (SELECT invoice_id FROM direct) AND mv.inventory_id NOT IN (SELECT inventory_id FROM direct)
+    AND abs(mv.movement_date - u.invoice_date) <= 15
+    AND (CASE WHEN greatest(abs(mv.mq), abs(u.quantity)) = 0 THEN 0.0
+              ELSE abs(mv.mq - u.quantity) / greatest(abs(mv.mq), abs(u.quantity)) END) <= 0.30),""" + \
+        _greedy_walk_sql("rc", "invoice_id", "inventory_id", "gap, absd, invoice_id, inventory_id") + """,
+rule AS (SELECT rc.invoice_id, rc.inventory_id, rc.mq, rc.movement_date, 'rule_based' AS match_method
+         FROM rc JOIN taken USING (invoice_id, inventory_id)),
+links AS (SELECT * FROM direct UNION ALL SELECT * FROM rule),
+m AS (
+  SELECT i.invoice_id, i.borrower_id, i.invoice_type, l.inventory_id, l.match_method,
+    i.borrower_id IN (SELECT borrower_id FROM mv) AS tracked,
+    l.mq - i.quantity AS qdiff,
+    CASE WHEN greatest(abs(l.mq), abs(i.quantity)) = 0 THEN 0.0
+         ELSE abs(l.mq - i.quantity) / greatest(abs(l.mq), abs(i.quantity)) END AS pct,
+    CAST(l.movement_date - i.invoice_date AS INTEGER) AS d
+  FROM i LEFT JOIN links l ON l.invoice_id = i.invoice_id)
+SELECT invoice_id, borrower_id, invoice_type, inventory_id AS evidence_id, match_method,
+  CASE WHEN NOT tracked THEN 'insufficient_evidence' WHEN inventory_id IS NULL THEN 'unmatched'
+       WHEN pct <= 0.10 THEN 'reconciled' ELSE 'quantity_mismatch' END AS match_status,
+  CAST(NULL AS DOUBLE) AS amount_difference, CAST(NULL AS DOUBLE) AS amount_difference_pct,
+  d AS date_difference_days, qdiff AS quantity_difference, CASE WHEN inventory_id IS NOT NULL THEN pct END
+    AS quantity_difference_pct
+FROM m
+"""
+
+
+# Reference SQL (DuckDB) for the rule matchers: the greedy walk states the one-to-one assignment exactly.
+BANK_MATCH_SQL = _bank_match_sql()
+INVENTORY_MATCH_SQL = _inventory_match_sql()

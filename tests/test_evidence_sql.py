@@ -25,3 +25,27 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, sql, key):
     job = getattr(evidence, f"run_{name}")
     assert_matches_sql(job(spark, folder), duck_for(folder), sql, key)
+
+
+@pytest.mark.parametrize("name", ["bank_match", "inventory_match"])
+def test_rule_matchers_match_sequential_greedy_sql(spark, folder, name):
+    sql = getattr(matching, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(evidence, f"run_{name}")(spark, folder), duck_for(folder), sql, ["invoice_id"])
+
+
+DEPENDENTS = [
+    ("provenance_edges", ["edge_id"]),
+    ("stage_summary", ["borrower_id", "stage", "match_status"]),
+    ("evidence_checks_summary", ["borrower_id"]),
+    ("problem_first_invoices", ["borrower_id", "position"]),
+    ("revenue_claim", ["claim_id"]),
+    ("unsettled_invoices", ["invoice_id"]),
+]
+
+
+@pytest.mark.parametrize("name, key", DEPENDENTS, ids=[d[0] for d in DEPENDENTS])
+def test_provenance_jobs_match_reference_sql(spark, folder, name, key):
+    from ledgerlight.operators import provenance
+
+    sql = getattr(provenance, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(evidence, f"run_{name}")(spark, folder), duck_for(folder), sql, key)
