@@ -218,8 +218,21 @@ def evidence_score(borrowers: DataFrame, invoices: DataFrame, bank: DataFrame, g
                          (score < C.EVIDENCE_REVIEW_BELOW).alias("needs_review"))
 
 
-def _alert(df: DataFrame, alert_type: str, category: str, severity: str, title: str,
-           ids: list[F.Column], metric: F.Column) -> DataFrame:
+# Category, severity and title shown for each alert type.
+ALERT_TYPES = {
+    "duplicate_invoice": ("invoice_integrity", "high", "Duplicate invoice"),
+    "unsettled_invoice": ("bank_reconciliation", "medium", "Sales invoice without settlement"),
+    "gst_revenue_mismatch": ("tax_reconciliation", "medium", "Invoiced sales differ from tax filings"),
+    "vendor_identity_mismatch": ("vendor_integrity", "medium", "Supplier not on vendor list or name mismatch"),
+    "inventory_shortfall": ("stock_reconciliation", "medium", "Stock received short of invoiced quantity"),
+    "inflow_spike": ("cash_flow_anomaly", "high", "Monthly inflow spike"),
+    "pre_application_signal": ("cash_flow_anomaly", "medium", "Unusual inflow shortly before application"),
+    "round_trip": ("cash_flow_anomaly", "high", "Money sent out and returned"),
+}
+
+
+def _alert(df: DataFrame, alert_type: str, ids: list[F.Column], metric: F.Column) -> DataFrame:
+    category, severity, title = ALERT_TYPES[alert_type]
     return df.select("borrower_id", F.lit(alert_type).alias("alert_type"), F.lit(category).alias("category"),
                      F.lit(severity).alias("severity"), F.lit(title).alias("title"),
                      F.array_sort(F.array(*ids)).alias("related_ids"), metric.cast("double").alias("metric_value"))
@@ -230,22 +243,15 @@ def evidence_alerts(borrowers: DataFrame, duplicates: DataFrame, unsettled: Data
                     round_trips: DataFrame) -> DataFrame:
     """Every evidence finding as one alert row with the ids involved and a measuring value."""
     parts = [
-        _alert(duplicates, "duplicate_invoice", "invoice_integrity", "high", "Duplicate invoice",
-               [F.col("invoice_id_a"), F.col("invoice_id_b")], F.when(F.col("kind") == "exact", 1).otherwise(0)),
-        _alert(unsettled, "unsettled_invoice", "bank_reconciliation", "medium", "Sales invoice without settlement",
-               [F.col("invoice_id")], F.col("days_outstanding")),
-        _alert(gst_gaps.where(F.col("status") != "ok"), "gst_revenue_mismatch", "tax_reconciliation", "medium",
-               "Invoiced sales differ from tax filings", [F.col("month")], F.col("gap_pct")),
-        _alert(vendor_flags, "vendor_identity_mismatch", "vendor_integrity", "medium",
-               "Supplier not on vendor list or name mismatch", [F.col("invoice_id")], F.col("name_similarity")),
-        _alert(shortfalls, "inventory_shortfall", "stock_reconciliation", "medium",
-               "Stock received short of invoiced quantity", [F.col("invoice_id")], F.col("shortfall_pct")),
-        _alert(spikes, "inflow_spike", "cash_flow_anomaly", "high", "Monthly inflow spike",
-               [F.date_format("month", "yyyy-MM")], F.col("z_score")),
-        _alert(signals, "pre_application_signal", "cash_flow_anomaly", "medium",
-               "Unusual inflow shortly before application", [F.col("txn_id")], F.col("amount")),
-        _alert(round_trips, "round_trip", "cash_flow_anomaly", "high", "Money sent out and returned",
-               [F.col("out_txn_id"), F.col("in_txn_id")], F.col("days_apart")),
+        _alert(duplicates, "duplicate_invoice", [F.col("invoice_id_a"), F.col("invoice_id_b")],
+               F.when(F.col("kind") == "exact", 1).otherwise(0)),
+        _alert(unsettled, "unsettled_invoice", [F.col("invoice_id")], F.col("days_outstanding")),
+        _alert(gst_gaps.where(F.col("status") != "ok"), "gst_revenue_mismatch", [F.col("month")], F.col("gap_pct")),
+        _alert(vendor_flags, "vendor_identity_mismatch", [F.col("invoice_id")], F.col("name_similarity")),
+        _alert(shortfalls, "inventory_shortfall", [F.col("invoice_id")], F.col("shortfall_pct")),
+        _alert(spikes, "inflow_spike", [F.date_format("month", "yyyy-MM")], F.col("z_score")),
+        _alert(signals, "pre_application_signal", [F.col("txn_id")], F.col("amount")),
+        _alert(round_trips, "round_trip", [F.col("out_txn_id"), F.col("in_txn_id")], F.col("days_apart")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -369,3 +375,81 @@ PRE_APPLICATION_SIGNALS_SQL = FINDINGS_SQL["pre_application_signals"]
 GST_REVENUE_MISMATCH_SQL = FINDINGS_SQL["gst_revenue_mismatch"]
 INVENTORY_SHORTFALL_SQL = FINDINGS_SQL["inventory_shortfall"]
 VENDOR_IDENTITY_MISMATCH_SQL = FINDINGS_SQL["vendor_identity_mismatch"]
+
+
+def _evidence_sql() -> dict[str, str]:
+    from ledgerlight.operators.cashflow import INFLOW_SPIKE_SQL
+    from ledgerlight.operators.matching import (
+        BANK_MATCH_SQL, GST_MATCH_SQL, INVENTORY_MATCH_SQL, PREPARED_INVOICES_CTE_SQL,
+    )
+    from ledgerlight.operators.provenance import UNSETTLED_INVOICES_SQL
+
+    parts = ("bank AS (" + BANK_MATCH_SQL + "), gst AS (" + GST_MATCH_SQL + "), stock AS (" + INVENTORY_MATCH_SQL
+             + "), vf AS (" + VENDOR_IDENTITY_MISMATCH_SQL + "), rel AS (" + RELATED_PARTIES_SQL + "), dup AS ("
+             + DUPLICATE_INVOICES_SQL + "), spikes AS (" + INFLOW_SPIKE_SQL + "), rt AS (" + ROUND_TRIP_TRANSFERS_SQL
+             + "), " + PREPARED_INVOICES_CTE_SQL)
+    num = " + ".join(f"coalesce({n} * {w}, 0.0)" for n, w in C.EVIDENCE_WEIGHTS)
+    den = " + ".join(f"CASE WHEN {n} IS NOT NULL THEN {w} ELSE 0.0 END" for n, w in C.EVIDENCE_WEIGHTS)
+    score = "WITH RECURSIVE " + parts + f""",
+ids AS (SELECT DISTINCT borrower_id FROM borrowers),
+bs AS (SELECT borrower_id, count(*) FILTER (WHERE match_status = 'reconciled') / count(*) AS bank_signal
+       FROM bank WHERE invoice_type = 'sales' GROUP BY 1),
+gs AS (SELECT borrower_id, count(*) FILTER (WHERE match_status = 'reconciled') / count(*) AS gst_signal
+       FROM gst GROUP BY 1),
+ks AS (SELECT borrower_id, count(*) FILTER (WHERE match_status = 'reconciled') / count(*) AS inventory_signal
+       FROM stock WHERE match_status <> 'insufficient_evidence' GROUP BY 1),
+vp AS (
+  SELECT inv.borrower_id, f.invoice_id IS NOT NULL AS flagged, r.vendor_id IS NOT NULL AS related
+  FROM inv LEFT JOIN (SELECT DISTINCT invoice_id FROM vf) f ON f.invoice_id = inv.invoice_id
+    LEFT JOIN rel r ON r.borrower_id = inv.borrower_id AND r.vendor_id = inv.counterparty_id
+  WHERE inv.invoice_type = 'purchase' AND inv.counterparty_id IS NOT NULL
+    AND inv.borrower_id IN (SELECT borrower_id FROM borrower_vendors)),
+vs AS (SELECT borrower_id, count(*) FILTER (WHERE NOT flagged AND NOT related) / count(*) AS vendor_signal
+       FROM vp GROUP BY 1),
+di AS (SELECT invoice_id_a AS invoice_id FROM dup UNION SELECT invoice_id_b FROM dup),
+ds AS (SELECT inv.borrower_id, 1 - count(di.invoice_id) / count(*) AS duplicate_signal
+       FROM inv LEFT JOIN di ON di.invoice_id = inv.invoice_id GROUP BY 1),
+an AS (SELECT borrower_id FROM spikes UNION SELECT borrower_id FROM rt),
+j AS (
+  SELECT ids.borrower_id, CAST(bs.bank_signal AS DOUBLE) AS bank_signal, CAST(gs.gst_signal AS DOUBLE) AS gst_signal,
+    CAST(vs.vendor_signal AS DOUBLE) AS vendor_signal, CAST(ks.inventory_signal AS DOUBLE) AS inventory_signal,
+    CAST(ds.duplicate_signal AS DOUBLE) AS duplicate_signal,
+    CASE WHEN an.borrower_id IS NOT NULL THEN 0.0 ELSE 1.0 END AS anomaly_signal
+  FROM ids LEFT JOIN bs ON bs.borrower_id = ids.borrower_id LEFT JOIN gs ON gs.borrower_id = ids.borrower_id
+    LEFT JOIN vs ON vs.borrower_id = ids.borrower_id LEFT JOIN ks ON ks.borrower_id = ids.borrower_id
+    LEFT JOIN ds ON ds.borrower_id = ids.borrower_id LEFT JOIN (SELECT DISTINCT borrower_id FROM an) an
+    ON an.borrower_id = ids.borrower_id),
+sc AS (SELECT *, CASE WHEN ({den}) > 0 THEN (0.0 + {num}) / ({den}) END AS score FROM j)
+SELECT borrower_id, bank_signal, gst_signal, vendor_signal, inventory_signal, duplicate_signal, anomaly_signal, score,
+  score < {C.EVIDENCE_REVIEW_BELOW} AS needs_review
+FROM sc
+"""
+
+    def alert(src: str, kind: str, ids: str, metric: str, where: str = "") -> str:
+        category, severity, title = ALERT_TYPES[kind]
+        return (f"SELECT borrower_id, '{kind}' AS alert_type, '{category}' AS category, '{severity}' AS severity, "
+                f"'{title}' AS title, list_sort([{ids}]) AS related_ids, CAST({metric} AS DOUBLE) AS metric_value "
+                f"FROM {src} {where}")
+
+    alerts_parts = " UNION ALL ".join([
+        alert("dup", "duplicate_invoice", "invoice_id_a, invoice_id_b",
+              "CASE WHEN kind = 'exact' THEN 1 ELSE 0 END"),
+        alert("uns", "unsettled_invoice", "invoice_id", "days_outstanding"),
+        alert("gg", "gst_revenue_mismatch", "month", "gap_pct", "WHERE status <> 'ok'"),
+        alert("vf", "vendor_identity_mismatch", "invoice_id", "name_similarity"),
+        alert("sf", "inventory_shortfall", "invoice_id", "shortfall_pct"),
+        alert("spikes", "inflow_spike", "strftime(month, '%Y-%m')", "z_score"),
+        alert("sig", "pre_application_signal", "txn_id", "amount"),
+        alert("rt", "round_trip", "out_txn_id, in_txn_id", "days_apart"),
+    ])
+    alerts = ("WITH RECURSIVE dup AS (" + DUPLICATE_INVOICES_SQL + "), uns AS (" + UNSETTLED_INVOICES_SQL
+              + "), gg AS (" + GST_REVENUE_MISMATCH_SQL + "), vf AS (" + VENDOR_IDENTITY_MISMATCH_SQL + "), sf AS ("
+              + INVENTORY_SHORTFALL_SQL + "), spikes AS (" + INFLOW_SPIKE_SQL + "), sig AS ("
+              + PRE_APPLICATION_SIGNALS_SQL + "), rt AS (" + ROUND_TRIP_TRANSFERS_SQL + "), a AS (" + alerts_parts
+              + ") SELECT * FROM a WHERE borrower_id IN (SELECT borrower_id FROM borrowers)")
+    return {"evidence_score": score, "evidence_alerts": alerts}
+
+
+EVIDENCE_SQL = _evidence_sql()
+EVIDENCE_SCORE_SQL = EVIDENCE_SQL["evidence_score"]
+EVIDENCE_ALERTS_SQL = EVIDENCE_SQL["evidence_alerts"]

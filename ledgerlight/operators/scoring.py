@@ -478,3 +478,21 @@ FROM a
 
 
 PROXY_CORRELATION_SQL = _proxy_sql()
+
+
+def _persisted_predictions_sql() -> str:
+    from ledgerlight.operators.findings import EVIDENCE_SCORE_SQL
+
+    return "WITH RECURSIVE " + _CURRENT_CTE + ", ev AS (" + EVIDENCE_SCORE_SQL + """)
+SELECT c.borrower_id, c.model_name, 'baseline' AS scenario, c.pd,
+  CASE WHEN c.pd <= 0.15 THEN 'Low' WHEN c.pd <= 0.35 THEN 'Medium' ELSE 'High' END AS risk_segment,
+  ev.score AS evidence_score,
+  '{"model_version":' || to_json(c.model_version) || ',"scored_at":'
+    || to_json(strftime(c.scored_at, '%Y-%m-%dT%H:%M:%S')) || '}' AS details_json
+FROM cur c JOIN (SELECT DISTINCT borrower_id FROM borrowers) b ON b.borrower_id = c.borrower_id
+  LEFT JOIN ev ON ev.borrower_id = c.borrower_id
+"""
+
+
+# Reference SQL (DuckDB) for the persisted model_predictions table.
+PERSIST_MODEL_PREDICTIONS_SQL = _persisted_predictions_sql()

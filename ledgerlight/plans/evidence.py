@@ -208,3 +208,24 @@ def run_persist_model_predictions(spark: SparkSession, root: str, out_path: str
         table.write.mode("overwrite").parquet(out_path)
         return spark.read.parquet(out_path)
     return table
+
+
+def _manual_review_sql() -> str:
+    from ledgerlight.operators.findings import EVIDENCE_SCORE_SQL
+    from ledgerlight.operators.scoring import CLOSED_FORM_STRESS_SQL, RISK_SEGMENTS_SQL
+
+    order = "CASE WHEN {s} LIKE 'Low%' THEN 0 WHEN {s} LIKE 'Medium%' THEN 1 WHEN {s} LIKE 'High%' THEN 2 END"
+    return ("WITH RECURSIVE seg AS (" + RISK_SEGMENTS_SQL + "), ev AS (" + EVIDENCE_SCORE_SQL + "), cf AS ("
+            + CLOSED_FORM_STRESS_SQL + f"""),
+w AS (SELECT DISTINCT borrower_id FROM cf
+      WHERE {order.format(s='stressed_segment')} > {order.format(s='base_segment')}),
+x AS (
+  SELECT seg.borrower_id, seg.pd >= 0.35 AS high_pd, coalesce(ev.score < 0.60, false) AS weak_evidence,
+    w.borrower_id IS NOT NULL AS stress_migration
+  FROM seg LEFT JOIN ev ON ev.borrower_id = seg.borrower_id LEFT JOIN w ON w.borrower_id = seg.borrower_id)
+SELECT *, high_pd OR weak_evidence OR stress_migration AS review FROM x
+""")
+
+
+# Reference SQL (DuckDB) for the manual-review list.
+MANUAL_REVIEW_SQL = _manual_review_sql()

@@ -49,3 +49,19 @@ def test_provenance_jobs_match_reference_sql(spark, folder, name, key):
 
     sql = getattr(provenance, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(evidence, f"run_{name}")(spark, folder), duck_for(folder), sql, key)
+
+
+@pytest.mark.parametrize("name, key", [("evidence_score", ["borrower_id"]),
+                                       ("evidence_alerts", ["borrower_id", "alert_type", "related_ids"])])
+def test_evidence_rollups_match_reference_sql(spark, folder, name, key):
+    sql = getattr(findings, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(evidence, f"run_{name}")(spark, folder), duck_for(folder), sql, key)
+
+
+def test_review_and_predictions_match_reference_sql(spark, folder):
+    from ledgerlight.operators import scoring
+
+    con = duck_for(folder)
+    assert_matches_sql(evidence.run_manual_review(spark, folder), con, evidence.MANUAL_REVIEW_SQL, ["borrower_id"])
+    assert_matches_sql(evidence.run_persist_model_predictions(spark, folder), con,
+                       scoring.PERSIST_MODEL_PREDICTIONS_SQL, ["borrower_id", "model_name"])
