@@ -295,9 +295,11 @@ def run_stress_test_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
     b = ModelBundle.get(spark, root)
     name = serving_trained_model(b)
-    attrs = b.t.borrowers.select("borrower_id", *C.CATEGORICAL_INPUTS)
+    # Base and shocked rows come from the same materialised feature table, so the all-zero scenario
+    # reproduces the base PD exactly.
+    attrs = b.rows.select("borrower_id", *C.CATEGORICAL_INPUTS)
     base = b.scores(name).select("borrower_id", F.col("pd").alias("base_pd"))
-    shocked = stress.shocked_features(feature_rows(b.t), b.t.stress_scenarios).join(attrs, "borrower_id")
+    shocked = stress.shocked_features(b.rows, b.t.stress_scenarios).join(attrs, "borrower_id")
     matrix = modeling.with_vector(modeling.design_matrix(shocked, b.prep, keep=("borrower_id", "scenario_id")), b.prep)
     stressed = b.scores(name, matrix).select("borrower_id", "scenario_id", F.col("pd").alias("stressed_pd"))
     out = stressed.join(base, "borrower_id")
