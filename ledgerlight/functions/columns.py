@@ -139,3 +139,35 @@ def stable_uniform(seed: int, *cols: str | Column) -> Column:
     """Deterministic uniform number in [0, 1) from the seed and key columns."""
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+
+
+def sigmoid(x: str | Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-col(x)))
+
+
+def annuity_present_value(emi: str | Column, annual_rate: str | Column, tenure_months: str | Column) -> Column:
+    """Present value of ``tenure_months`` instalments at the monthly rate annual_rate / 12."""
+    i = col(annual_rate) / 12.0
+    return F.when(i > 0, col(emi) * (1 - F.pow(1 + i, -col(tenure_months))) / i).otherwise(
+        col(emi) * col(tenure_months))
+
+
+def band(value: str | Column, low_max: float, medium_max: float) -> Column:
+    """Low when value <= low_max, Medium when <= medium_max, else High."""
+    v = col(value)
+    return F.when(v <= low_max, F.lit("Low")).when(v <= medium_max, F.lit("Medium")).otherwise(F.lit("High"))
+
+
+def threshold_decision(pd: str | Column, threshold: float = 0.5) -> Column:
+    """1 when the probability of default reaches the threshold, else 0."""
+    return (col(pd) >= threshold).cast("int")
+
+
+def days_between(a: str | Column, b: str | Column) -> Column:
+    """Whole days from date a to date b."""
+    return F.datediff(col(b), col(a))
+
+
+def months_from_start(d: str | Column, n: int | Column) -> Column:
+    """First day of d's month moved n calendar months."""
+    return F.add_months(F.trunc(col(d), "MM"), n if isinstance(n, Column) else F.lit(n))

@@ -402,3 +402,11 @@ FROM m
 # Reference SQL (DuckDB) for the rule matchers: the greedy walk states the one-to-one assignment exactly.
 BANK_MATCH_SQL = _bank_match_sql()
 INVENTORY_MATCH_SQL = _inventory_match_sql()
+
+
+def invoice_derivations(invoices: DataFrame, payment_terms_days: int = 30) -> DataFrame:
+    """Derived invoice fields: due date (invoice date + terms), total (amount + tax), implied unit price."""
+    return invoices.select(
+        "*", F.date_add(F.col("invoice_date"), payment_terms_days).alias("derived_due_date"),
+        (F.col("amount") + F.col("tax_amount")).alias("derived_total_amount"),
+        F.when(F.col("quantity") > 0, F.col("amount") / F.col("quantity")).alias("implied_unit_price"))

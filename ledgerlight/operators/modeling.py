@@ -262,3 +262,20 @@ CLASS_WEIGHTS_SQL = "WITH s AS (" + STRATIFIED_SPLIT_SQL + """), t AS (SELECT *
 SELECT default_flag, count(*) AS n_class, CAST((SELECT count(*) FROM t) AS DOUBLE) / (2 * count(*)) AS weight
 FROM t GROUP BY default_flag
 """
+
+
+def infer_feature_types(df: DataFrame, feature_columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Split candidate inputs into numeric/boolean and categorical ones from the schema; identifiers are dropped."""
+    from pyspark.sql import types as T
+
+    numeric, categorical = [], []
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    for c in feature_columns:
+        if "id" in c.lower().split("_") or c == LABEL:
+            continue
+        dtype = fields[c]
+        if isinstance(dtype, (T.NumericType, T.BooleanType)):
+            numeric.append(c)
+        else:
+            categorical.append(c)
+    return numeric, categorical

@@ -339,3 +339,14 @@ def run_tree_attribution(spark: SparkSession, root: str) -> DataFrame:
     parts = [tree_contributions(b, name).withColumn("model_name", F.lit(name)) for name in ("random_forest", "gbt")]
     out = parts[0].unionByName(parts[1])
     return out.select("model_name", "borrower_id", "feature", "value", "contribution", "base_value")
+
+
+def load_models(path: str) -> dict:
+    """Models saved by ``ModelBundle.saved_path`` (preprocessor parameters and feature names stay as Parquet)."""
+    from pyspark.ml.classification import (
+        GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
+    )
+
+    return {"logistic": LogisticRegressionModel.load(f"{path}/logistic"),
+            "random_forest": RandomForestClassificationModel.load(f"{path}/random_forest"),
+            "gbt": GBTClassificationModel.load(f"{path}/gbt")}

@@ -129,3 +129,25 @@ DATASET_SUMMARY_SQL = " UNION ALL ".join(
 UNION ALL SELECT 'borrowers', 'default_rate', avg(CAST(default_flag AS DOUBLE)) FROM borrowers
 UNION ALL SELECT 'borrowers', 'labelled_borrowers', CAST(count(default_flag) AS DOUBLE) FROM borrowers
 """
+
+
+def pick_demo_borrowers(borrowers: DataFrame, scenarios: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """Borrowers to show in a demo: first a labelled non-defaulter without scenarios, then one borrower per
+    distinct first scenario, then the rest in id order; ``n`` rows.
+
+    ``scenarios`` has (borrower_id, scenario_types array); borrowers without one count as clean.
+    """
+    base = borrowers.select("borrower_id", "default_flag")
+    if scenarios is not None:
+        base = base.join(scenarios.select("borrower_id", F.col("scenario_types")[0].alias("first_scenario")),
+                         "borrower_id", "left")
+    else:
+        base = base.withColumn("first_scenario", F.lit(None).cast("string"))
+    clean = (F.col("first_scenario").isNull()) & (F.col("default_flag") == 0)
+    first_clean = F.row_number().over(Window.partitionBy(clean).orderBy("borrower_id"))
+    per_scenario = F.row_number().over(Window.partitionBy("first_scenario").orderBy("borrower_id"))
+    ranked = base.withColumn("_c", first_clean).withColumn("_s", per_scenario)
+    priority = (F.when(clean & (F.col("_c") == 1), F.lit(0))
+                .when(F.col("first_scenario").isNotNull() & (F.col("_s") == 1), F.lit(1)).otherwise(F.lit(2)))
+    return (ranked.withColumn("priority", priority).orderBy("priority", "borrower_id").limit(n)
+            .select("borrower_id", "priority", "first_scenario"))
