@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,3 +173,21 @@ def days_between(a: str | Column, b: str | Column) -> Column:
 def months_from_start(d: str | Column, n: int | Column) -> Column:
     """First day of d's month moved n calendar months."""
     return F.add_months(F.trunc(col(d), "MM"), n if isinstance(n, Column) else F.lit(n))
+
+
+def ratio_band(x: str | Column, tolerance: float) -> Column:
+    """Band of a value such that two values with |a - b| / max(|a|, |b|) <= tolerance lie in the same or
+    adjacent bands (same sign; zero has its own band 0).  Used as an extra equi-join key so only values
+    close in relative size meet; the exact tolerance test still follows the join.
+    """
+    width = -math.log(1.0 - tolerance) * (1.0 + 1e-9)
+    v = col(x).cast("double")
+    magnitude = F.floor(F.log(F.abs(v)) / width) + F.lit(10_000_000)
+    return (F.when(v == 0, F.lit(0).cast("long"))
+            .when(v > 0, magnitude.cast("long")).otherwise(-magnitude.cast("long")))
+
+
+def ratio_band_neighbours(x: str | Column, tolerance: float) -> Column:
+    """The band of a value and its two neighbours (zero keeps only band 0)."""
+    b = ratio_band(x, tolerance)
+    return F.when(b == 0, F.array(F.lit(0).cast("long"))).otherwise(F.array(b - 1, b, b + 1))

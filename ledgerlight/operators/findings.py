@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight import config as C
 from ledgerlight.functions.columns import (
-    MONEY, invoice_kind, money, name_tokens, pct_gap, token_jaccard, upper_trim, zero_money,
+    MONEY, invoice_kind, money, name_tokens, pct_gap, ratio_band, ratio_band_neighbours, token_jaccard,
+    upper_trim, zero_money,
 )
 from ledgerlight.operators.matching import gst_filings, stock_movements
 
@@ -50,13 +51,15 @@ def duplicate_invoices(invoices: DataFrame, days: int = C.NEAR_DUPLICATE_DAYS,
                      F.lit("exact").alias("kind")))
     width = days + 1
     dated = inv.where(F.col("counterparty_id").isNotNull() & F.col("invoice_date").isNotNull())
-    left = dated.withColumn("bucket", F.explode(F.sequence(F.floor(_epoch_day("invoice_date") / width) - 1,
-                                                           F.floor(_epoch_day("invoice_date") / width) + 1))).alias("a")
-    right = dated.withColumn("bucket", F.floor(_epoch_day("invoice_date") / width)).alias("b")
+    left = (dated.withColumn("bucket", F.explode(F.sequence(F.floor(_epoch_day("invoice_date") / width) - 1,
+                                                            F.floor(_epoch_day("invoice_date") / width) + 1)))
+            .withColumn("band", F.explode(ratio_band_neighbours("amount", amount_tol))).alias("a"))
+    right = (dated.withColumn("bucket", F.floor(_epoch_day("invoice_date") / width))
+             .withColumn("band", ratio_band("amount", amount_tol)).alias("b"))
     near = (left.join(right, (F.col("a.borrower_id") == F.col("b.borrower_id"))
                       & (F.col("a.invoice_type") == F.col("b.invoice_type"))
                       & (F.col("a.counterparty_id") == F.col("b.counterparty_id"))
-                      & (F.col("a.bucket") == F.col("b.bucket"))
+                      & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.band") == F.col("b.band"))
                       & (F.col("a.invoice_id") < F.col("b.invoice_id")))
             .where((F.abs(F.datediff(F.col("a.invoice_date"), F.col("b.invoice_date"))) <= days)
                    & (pct_gap(F.col("a.amount"), F.col("b.amount")) <= amount_tol)
@@ -160,13 +163,15 @@ def round_trip_transfers(prepared: DataFrame, days: int = C.ROUND_TRIP_DAYS,
     width = days + 1
     outs = (lines.where(F.col("direction") == "outflow")
             .withColumn("bucket", F.explode(F.sequence(F.floor(_epoch_day("txn_date") / width),
-                                                       F.floor(_epoch_day("txn_date") / width) + 1))).alias("o"))
+                                                       F.floor(_epoch_day("txn_date") / width) + 1)))
+            .withColumn("band", F.explode(ratio_band_neighbours("amount", amount_tol))).alias("o"))
     ins = (lines.where(F.col("direction") == "inflow")
-           .withColumn("bucket", F.floor(_epoch_day("txn_date") / width)).alias("i"))
+           .withColumn("bucket", F.floor(_epoch_day("txn_date") / width))
+           .withColumn("band", ratio_band("amount", amount_tol)).alias("i"))
     gap = F.datediff(F.col("i.txn_date"), F.col("o.txn_date"))
     pairs = ins.join(outs, (F.col("i.borrower_id") == F.col("o.borrower_id"))
                      & (F.col("i.counterparty_id") == F.col("o.counterparty_id"))
-                     & (F.col("i.bucket") == F.col("o.bucket")))
+                     & (F.col("i.bucket") == F.col("o.bucket")) & (F.col("i.band") == F.col("o.band")))
     return (pairs.where(gap.between(0, days) & (pct_gap(F.col("i.amount"), F.col("o.amount")) <= amount_tol))
             .select(F.col("o.borrower_id").alias("borrower_id"), F.col("o.counterparty_id").alias("counterparty_id"),
                     F.col("o.txn_id").alias("out_txn_id"), F.col("i.txn_id").alias("in_txn_id"),

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config as C
-from ledgerlight.functions.columns import invoice_kind, pct_gap, strict_iso_date, upper_trim
+from ledgerlight.functions.columns import (
+    invoice_kind, pct_gap, ratio_band, ratio_band_neighbours, strict_iso_date, upper_trim,
+)
 from ledgerlight.operators.transactions import prepared_transactions
 from ledgerlight.session import cut_lineage
 
@@ -117,15 +119,18 @@ def bank_match(invoices: DataFrame, transactions: DataFrame) -> DataFrame:
     rest_inv = inv.join(direct.select("invoice_id"), "invoice_id", "left_anti")
     rest_lines = lines.join(direct.select("txn_id").distinct(), "txn_id", "left_anti")
     width = 32
+    tol = C.PARTIAL_MATCH_TOLERANCE
     ri = (rest_inv.where(F.col("counterparty_id").isNotNull())
           .withColumn("bucket", F.explode(_window_buckets(F.col("invoice_date"), -C.BANK_DAYS_BEFORE,
-                                                          C.BANK_MAX_DAYS_AFTER, width))).alias("i"))
-    rl = rest_lines.where(F.col("counterparty_id").isNotNull()).withColumn(
-        "bucket", _bucket(F.col("txn_date"), width)).alias("t")
+                                                          C.BANK_MAX_DAYS_AFTER, width)))
+          .withColumn("band", F.explode(ratio_band_neighbours("total_amount", tol))).alias("i"))
+    rl = (rest_lines.where(F.col("counterparty_id").isNotNull())
+          .withColumn("bucket", _bucket(F.col("txn_date"), width))
+          .withColumn("band", ratio_band("amount", tol)).alias("t"))
     cands = ri.join(rl, (F.col("i.borrower_id") == F.col("t.borrower_id"))
                     & (F.col("i.expect") == F.col("t.direction"))
                     & (F.col("i.counterparty_id") == F.col("t.counterparty_id"))
-                    & (F.col("i.bucket") == F.col("t.bucket")))
+                    & (F.col("i.bucket") == F.col("t.bucket")) & (F.col("i.band") == F.col("t.band")))
     cands = cands.select(
         F.col("i.invoice_id").alias("invoice_id"), F.col("t.txn_id").alias("txn_id"),
         F.col("t.amount").alias("line_amount"), F.col("t.txn_date").alias("txn_date"),
@@ -220,14 +225,18 @@ def inventory_match(invoices: DataFrame, inventory: DataFrame) -> DataFrame:
     direct = cut_lineage(direct)
 
     width = 2 * C.INVENTORY_DAYS_WINDOW + 1
+    tol = C.PARTIAL_MATCH_TOLERANCE
     ri = (usable.join(direct.select("invoice_id"), "invoice_id", "left_anti")
           .withColumn("item_key", F.lower(F.trim("item")))
           .withColumn("bucket", F.explode(_window_buckets(F.col("invoice_date"), -C.INVENTORY_DAYS_WINDOW,
-                                                          C.INVENTORY_DAYS_WINDOW, width))).alias("i"))
+                                                          C.INVENTORY_DAYS_WINDOW, width)))
+          .withColumn("band", F.explode(ratio_band_neighbours("quantity", tol))).alias("i"))
     rm = (moves.join(direct.select("inventory_id").distinct(), "inventory_id", "left_anti")
-          .withColumn("bucket", _bucket(F.col("movement_date"), width)).alias("m"))
+          .withColumn("bucket", _bucket(F.col("movement_date"), width))
+          .withColumn("band", ratio_band("mq", tol)).alias("m"))
     cands = ri.join(rm, (F.col("i.borrower_id") == F.col("m.borrower_id")) & (F.col("i.kind") == F.col("m.kind"))
-                    & (F.col("i.item_key") == F.col("m.item_key")) & (F.col("i.bucket") == F.col("m.bucket")))
+                    & (F.col("i.item_key") == F.col("m.item_key")) & (F.col("i.bucket") == F.col("m.bucket"))
+                    & (F.col("i.band") == F.col("m.band")))
     cands = cands.select(F.col("i.invoice_id").alias("invoice_id"), F.col("m.inventory_id").alias("inventory_id"),
                          F.col("m.mq").alias("mq"), F.col("m.movement_date").alias("movement_date"),
                          qgap.alias("_gap"), d.alias("_d"), pct_gap(F.col("m.mq"), F.col("i.quantity")).alias("_pct"))

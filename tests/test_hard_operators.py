@@ -116,3 +116,19 @@ def test_tree_attribution_adds_up_to_margin(spark):
         margin = model.transform(data).select("borrower_id", vector_to_array(raw)[1].alias("m"))
         worst = total.join(margin, "borrower_id").select(F.max(F.abs(F.col("t") - F.col("m")))).first()[0]
         assert worst < 1e-9
+
+
+def test_ratio_band_keeps_every_pair_within_tolerance(spark):
+    from ledgerlight.functions.columns import pct_gap, ratio_band, ratio_band_neighbours
+
+    rng = np.random.default_rng(17)
+    base = rng.lognormal(8, 2, 400)
+    values = np.concatenate([base, base * (1 + rng.uniform(-0.06, 0.06, 400)), [0.0, 0.0, -5.0, -5.2, 1000.0, 1050.0]])
+    df = spark.createDataFrame(pd.DataFrame({"k": np.arange(len(values)), "v": values}))
+    for tol in (0.01, 0.05, 0.30):
+        a = df.select(F.col("k").alias("ka"), F.col("v").alias("va"), F.explode(ratio_band_neighbours("v", tol)).alias("b"))
+        b = df.select(F.col("k").alias("kb"), F.col("v").alias("vb"), ratio_band("v", tol).alias("b"))
+        banded = a.join(b, "b").where(pct_gap("va", "vb") <= tol).select("ka", "kb").distinct().count()
+        brute = (df.alias("x").crossJoin(df.alias("y"))
+                 .where(pct_gap(F.col("x.v"), F.col("y.v")) <= tol).count())
+        assert banded == brute
