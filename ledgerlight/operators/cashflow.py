@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config as C
-from ledgerlight.functions.columns import MONEY, money, month_number, zero_money
+from ledgerlight.functions.columns import MONEY, money, zero_money
 
 FLOW_COLUMNS = ("inflow", "outflow", "input_cost", "opex", "debt_service", "other_outflow")
 
@@ -134,12 +134,7 @@ def inflow_spike(monthly: DataFrame, z_limit: float = C.SPIKE_Z) -> DataFrame:
             .select("borrower_id", "month", "inflow", "prior_mean", "prior_std", "z_score"))
 
 
-def month_index_slope(monthly: DataFrame, value: str) -> F.Column:
-    """Least-squares slope of ``value`` per month (translation-invariant month index)."""
-    return F.regr_slope(F.col(value).cast("double"), month_number("month"))
-
-
-# Reference SQL (DuckDB) for the monthly and daily cash-flow tables.
+# Equivalent DuckDB SQL for the monthly and daily cash-flow tables.
 def _monthly_sql() -> str:
     from ledgerlight.operators.transactions import PREPARED_CTE_SQL
 

@@ -264,7 +264,7 @@ def evidence_alerts(borrowers: DataFrame, duplicates: DataFrame, unsettled: Data
     return out.join(borrowers.select("borrower_id"), "borrower_id", "left_semi")
 
 
-# Reference SQL (DuckDB) for the evidence findings.
+# Equivalent DuckDB SQL for the evidence findings.
 def _pct_sql(a: str, b: str) -> str:
     return (f"CASE WHEN greatest(abs({a}), abs({b})) = 0 THEN 0.0 "
             f"ELSE abs({a} - {b}) / greatest(abs({a}), abs({b})) END")

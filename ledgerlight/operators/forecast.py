@@ -158,7 +158,7 @@ FROM x
 """
 
 
-# Reference SQL (DuckDB) for the liquidity forecast and its wide form.
+# Equivalent DuckDB SQL for the liquidity forecast and its wide form.
 BORROWER_FORECASTS_SQL = _forecast_sql()
 FORECAST_PIVOT_SQL = "SELECT borrower_id, " + ", ".join(
     f"max(CASE WHEN horizon_days = {h} THEN {src} END) AS {name}_{h}"

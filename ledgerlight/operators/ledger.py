@@ -105,7 +105,7 @@ def net_gst_payable(gst_records: DataFrame) -> DataFrame:
                       .alias("net_payable"))
 
 
-# Reference SQL (DuckDB) for the net tax payable per filing month.
+# Equivalent DuckDB SQL for the net tax payable per filing month.
 NET_GST_PAYABLE_SQL = """
 WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY gst_record_id ORDER BY gst_record_id) AS rn
                           FROM gst_records) t WHERE rn = 1),
@@ -118,7 +118,7 @@ SELECT borrower_id, filing_period, CAST(o AS DECIMAL(18,2)) AS output_tax, CAST(
 FROM a
 """
 
-# Reference SQL (DuckDB) for the ordered ledger jobs and per-line tags.
+# Equivalent DuckDB SQL for the ordered ledger jobs and per-line tags.
 _LATEST_LINES = """
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) AS rn

@@ -90,7 +90,7 @@ def default_label(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame,
                       F.when(run >= min_run, 1).otherwise(0).cast("int").alias("default_label"))
 
 
-# Reference SQL (DuckDB) for the loan position and the instalment schedule.
+# Equivalent DuckDB SQL for the loan position and the instalment schedule.
 LOAN_SUMMARY_SQL = """
 WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repayment_id ORDER BY repayment_id) AS rn
                           FROM repayments) t WHERE rn = 1),

@@ -260,7 +260,7 @@ def inventory_match(invoices: DataFrame, inventory: DataFrame) -> DataFrame:
             .unionByName(_unmatched(no_stock, "insufficient_evidence")))
 
 
-# Reference SQL (DuckDB) pieces for the invoice evidence jobs.
+# Equivalent DuckDB SQL pieces for the invoice evidence jobs.
 PREPARED_INVOICES_CTE_SQL = """
 inv AS (
   SELECT invoice_id, borrower_id,
@@ -408,7 +408,7 @@ FROM m
 """
 
 
-# Reference SQL (DuckDB) for the rule matchers: the greedy walk states the one-to-one assignment exactly.
+# Equivalent DuckDB SQL for the rule matchers: the greedy walk states the one-to-one assignment exactly.
 BANK_MATCH_SQL = _bank_match_sql()
 INVENTORY_MATCH_SQL = _inventory_match_sql()
 

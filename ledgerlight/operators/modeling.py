@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -158,7 +157,7 @@ def fit_preprocessor(train_rows: DataFrame, numeric: Sequence[str] = C.FEATURE_C
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted parameters held on the driver (one small row per input column)."""
+    """Fitted parameters held by the calling process (one small row per input column)."""
 
     numeric: tuple[tuple[str, float, float, float, float, float], ...]
     categorical: tuple[tuple[str, str, tuple[str, ...]], ...]
@@ -245,11 +244,7 @@ def logistic_coefficients(model, prep: Preprocessor, spark) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def ceil_share(share: float, n: int) -> int:
-    return int(math.ceil(share * n))
-
-
-# Reference SQL (DuckDB) for the seeded split and the balanced class weights (seed 42, test share 0.2).
+# Equivalent DuckDB SQL for the seeded split and the balanced class weights (seed 42, test share 0.2).
 STRATIFIED_SPLIT_SQL = """
 WITH l AS (SELECT borrower_id, CAST(default_flag AS INTEGER) AS default_flag, md5('42|' || borrower_id) AS k
            FROM borrowers WHERE default_flag IS NOT NULL),

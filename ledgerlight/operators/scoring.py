@@ -270,7 +270,7 @@ def persisted_predictions(score_log: DataFrame, borrowers: DataFrame, evidence:
                     risk_band("pd").alias("risk_segment"), "evidence_score", details.alias("details_json")))
 
 
-# Reference SQL (DuckDB) for the score, fairness and rule-based stress jobs.
+# Equivalent DuckDB SQL for the score, fairness and rule-based stress jobs.
 _CURRENT_CTE = """
 cur AS (
   SELECT borrower_id, model_name, CAST(pd AS DOUBLE) AS pd, score_id, model_version, scored_at
@@ -494,5 +494,5 @@ FROM cur c JOIN (SELECT DISTINCT borrower_id FROM borrowers) b ON b.borrower_id
 """
 
 
-# Reference SQL (DuckDB) for the persisted model_predictions table.
+# Equivalent DuckDB SQL for the persisted model_predictions table.
 PERSIST_MODEL_PREDICTIONS_SQL = _persisted_predictions_sql()

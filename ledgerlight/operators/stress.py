@@ -82,5 +82,5 @@ FROM f CROSS JOIN sc CROSS JOIN LATERAL (VALUES """ + rows + """) u(feature, bas
 """
 
 
-# Reference SQL (DuckDB) for the feature shocks.
+# Equivalent DuckDB SQL for the feature shocks.
 APPLY_SHOCKS_SQL = _apply_shocks_sql()

@@ -78,7 +78,7 @@ def prepared_transactions_table(transactions: DataFrame, as_of=None) -> DataFram
     return prepared_transactions(transactions, as_of).select(*PREPARED_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the prepared table; other reference queries build on this CTE.
+# Equivalent DuckDB SQL for the prepared table; other equivalent queries build on this CTE.
 PREPARED_CTE_SQL = """
 first_arrival AS (
   SELECT * FROM (

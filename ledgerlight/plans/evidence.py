@@ -227,5 +227,5 @@ SELECT *, high_pd OR weak_evidence OR stress_migration AS review FROM x
 """)
 
 
-# Reference SQL (DuckDB) for the manual-review list.
+# Equivalent DuckDB SQL for the manual-review list.
 MANUAL_REVIEW_SQL = _manual_review_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.session import cut_lineage
-from ledgerlight.sources.tables import DECLARED, RAW_TABLES, TableSet, read_declared
+from ledgerlight.sources.tables import RAW_TABLES, TableSet, read_declared
 
 BORROWER_TABLES = ("borrowers", "transactions", "invoices", "gst_records", "inventory", "borrower_vendors",
                    "loans", "repayments", "score_log")
@@ -111,10 +111,7 @@ def list_borrowers(borrowers: DataFrame, n: int = 50) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy("borrower_id")).cast("int")).select(
         "position", "borrower_id", "business_name", "enterprise_size", "sector", "region", "application_date")
 
-
-DECLARED_TABLES = tuple(DECLARED)
-
-# Reference SQL (DuckDB) for the borrower list and the catalogue summary.
+# Equivalent DuckDB SQL for the borrower list and the catalogue summary.
 LIST_BORROWERS_SQL = """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY borrower_id) AS INTEGER) AS position, borrower_id, business_name,

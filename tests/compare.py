@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, row for row."""
+"""Compare a Spark result with an equivalent DuckDB query, row for row."""
 
 from __future__ import annotations
 

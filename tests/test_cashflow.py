@@ -1,4 +1,4 @@
-"""Cash-flow jobs against their reference SQL on small and odd tables."""
+"""Cash-flow jobs against their equivalent DuckDB SQL on small and odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Evidence jobs against their reference SQL on small and odd tables."""
+"""Evidence jobs against their equivalent DuckDB SQL on small and odd tables."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ DEPENDENTS = [
 
 
 @pytest.mark.parametrize("name, key", DEPENDENTS, ids=[d[0] for d in DEPENDENTS])
-def test_provenance_jobs_match_reference_sql(spark, folder, name, key):
+def test_provenance_jobs_match_equivalent_sql(spark, folder, name, key):
     from ledgerlight.operators import provenance
 
     sql = getattr(provenance, f"{name.upper()}_SQL")
@@ -53,12 +53,12 @@ def test_provenance_jobs_match_reference_sql(spark, folder, name, key):
 
 @pytest.mark.parametrize("name, key", [("evidence_score", ["borrower_id"]),
                                        ("evidence_alerts", ["borrower_id", "alert_type", "related_ids"])])
-def test_evidence_rollups_match_reference_sql(spark, folder, name, key):
+def test_evidence_rollups_match_equivalent_sql(spark, folder, name, key):
     sql = getattr(findings, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(evidence, f"run_{name}")(spark, folder), duck_for(folder), sql, key)
 
 
-def test_review_and_predictions_match_reference_sql(spark, folder):
+def test_review_and_predictions_match_equivalent_sql(spark, folder):
     from ledgerlight.operators import scoring
 
     con = duck_for(folder)

@@ -1,4 +1,4 @@
-"""Forecast, shock and split jobs against their reference SQL."""
+"""Forecast, shock and split jobs against their equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def test_matches_reference_sql(spark, folder, job, sql, key):
     assert_matches_sql(job(spark, folder), duck_for(folder), sql, key, rel=1e-9, abs_tol=1e-9)
 
 
-def test_intersections_and_proxies_match_reference_sql(spark, folder):
+def test_intersections_and_proxies_match_equivalent_sql(spark, folder):
     from ledgerlight.operators import scoring
 
     con = duck_for(folder)

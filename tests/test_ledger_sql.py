@@ -1,4 +1,4 @@
-"""Loan, schedule and tax jobs against their reference SQL on small and odd tables."""
+"""Loan, schedule and tax jobs against their equivalent DuckDB SQL on small and odd tables."""
 
 from __future__ import annotations
 
@@ -35,14 +35,14 @@ def test_feature_table_matches_reference_sql(spark, folder):
     ("observation_split", ["txn_id"]),
     ("default_label", ["borrower_id"]),
 ])
-def test_ledger_jobs_match_reference_sql(spark, folder, name, key):
+def test_ledger_jobs_match_equivalent_sql(spark, folder, name, key):
     sql = getattr(ledger, f"{name.upper()}_SQL", None) or getattr(loans, f"{name.upper()}_SQL")
     job = getattr(core, f"run_{name}")
     assert assert_matches_sql(job(spark, folder), duck_for(folder), sql, key) > 0
 
 
 @pytest.mark.parametrize("name, key", [("list_borrowers", ["position"]), ("dataset_summary", ["table_name", "metric"])])
-def test_catalogue_jobs_match_reference_sql(spark, folder, name, key):
+def test_catalogue_jobs_match_equivalent_sql(spark, folder, name, key):
     from ledgerlight.plans import catalog as plans_catalog
     from ledgerlight.sources import catalog
 

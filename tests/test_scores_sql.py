@@ -1,4 +1,4 @@
-"""Score, fairness and rule-based stress jobs against their reference SQL."""
+"""Score, fairness and rule-based stress jobs against their equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
