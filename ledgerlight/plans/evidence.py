@@ -179,7 +179,7 @@ def run_provenance_graph(spark: SparkSession, root: str, period: str = "all", n:
     edges = e.edges()
     claims = provenance.revenue_claim(e.invoices, e.bank, e.gst, period)
     selection = provenance.problem_first_invoices(e.invoices, edges, n, period)
-    return provenance.provenance_graph(claims, selection, edges, e.invoices, e.t.borrowers)
+    return provenance.provenance_graph(claims, selection, edges, e.invoices, e.t.borrowers, e.stages(period))
 
 
 def run_manual_review(spark: SparkSession, root: str) -> DataFrame:

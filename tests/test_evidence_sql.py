@@ -65,3 +65,25 @@ def test_review_and_predictions_match_equivalent_sql(spark, folder):
     assert_matches_sql(evidence.run_manual_review(spark, folder), con, evidence.MANUAL_REVIEW_SQL, ["borrower_id"])
     assert_matches_sql(evidence.run_persist_model_predictions(spark, folder), con,
                        scoring.PERSIST_MODEL_PREDICTIONS_SQL, ["borrower_id", "model_name"])
+
+
+def test_provenance_graph_is_consistent(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    graph = evidence.run_provenance_graph(spark, folder)
+    nodes = graph.where("element = 'node'").select("borrower_id", "id")
+    edges = graph.where("element = 'edge'")
+    dangling = (edges.select("borrower_id", F.col("source").alias("id"))
+                .union(edges.select("borrower_id", F.col("target").alias("id")))
+                .join(nodes, ["borrower_id", "id"], "left_anti"))
+    assert dangling.count() == 0
+    selected = {r.borrower_id: r["n"] for r in evidence.run_problem_first_invoices(spark, folder)
+                .groupBy("borrower_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shown = {r.borrower_id: r["n"] for r in graph.where("element = 'node' AND node_type = 'invoice'")
+             .groupBy("borrower_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert selected == shown
+    assert graph.where("element = 'note'").count() == len(selected)
+    assert graph.where("element = 'stage'").count() > 0
