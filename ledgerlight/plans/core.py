@@ -125,4 +125,5 @@ def run_inflow_spike(spark: SparkSession, root: str) -> DataFrame:
 
 def run_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Merge all statement lines into an empty current table (latest arrival per txn_id)."""
-    return latest_versions(TableSet(spark, root).transactions)
+    current = latest_versions(TableSet(spark, root).transactions)
+    return current.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
