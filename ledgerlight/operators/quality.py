@@ -99,8 +99,9 @@ def clean_and_validate(t: TableSet, out_root: str | None = None) -> DataFrame:
     spark: SparkSession = t.spark
     raw_borrowers = t.borrowers.select(F.trim("borrower_id").alias("borrower_id")).where(
         F.col("borrower_id").isNotNull())
-    reports = []
-    for name in CLEANED_TABLES:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(name: str) -> DataFrame:
         raw = t.get(name).select(*[f.name for f in DECLARED[name] if f.name in t.get(name).columns])
         cleaned, rejected, _ = clean_table(name, raw, raw_borrowers)
         if out_root:
@@ -108,7 +109,11 @@ def clean_and_validate(t: TableSet, out_root: str | None = None) -> DataFrame:
             rejected.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/rejected/{name}")
             cleaned = spark.read.parquet(f"{out_root.rstrip('/')}/cleaned/{name}")
             rejected = spark.read.parquet(f"{out_root.rstrip('/')}/rejected/{name}")
-        reports.append(quality_metrics(name, raw, cleaned, rejected))
+        return quality_metrics(name, raw, cleaned, rejected)
+
+    # Tables are independent, so their cleaning jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(one, CLEANED_TABLES))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

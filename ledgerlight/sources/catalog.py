@@ -22,15 +22,22 @@ BORROWER_TABLES = ("borrowers", "transactions", "invoices", "gst_records", "inve
 
 def load_raw_tables(spark: SparkSession, root: str, out_root: str,
                     tables: Iterable[str] = RAW_TABLES) -> DataFrame:
-    """Read each raw table under its declared schema, write it whole (replacing), report rows read and written."""
-    rows = []
-    for name in tables:
+    """Read each raw table under its declared schema, write it whole (replacing), report rows read and written.
+
+    Tables are independent, so their jobs run concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def load(name: str) -> tuple[str, int, int]:
         typed = read_declared(spark, root, name)
         rows_read = typed.count()
         path = f"{out_root.rstrip('/')}/{name}"
         typed.write.mode("overwrite").parquet(path)
-        rows_written = spark.read.parquet(path).count()
-        rows.append((name, rows_read, rows_written))
+        return name, rows_read, spark.read.parquet(path).count()
+
+    names = list(tables)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(load, names))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
