@@ -80,6 +80,16 @@ class Evidence:
     def vendor_links(self) -> DataFrame:
         return provenance.vendor_edges(self.invoices, self.t.borrower_vendors, self.related)
 
+    def with_matches(self) -> "Evidence":
+        """Compute the three independent matchers concurrently (each is materialised once)."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.invoices
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for future in [pool.submit(getattr, self, name) for name in ("bank", "gst", "stock")]:
+                future.result()
+        return self
+
     def edges(self, keep_invoice_id: bool = False) -> DataFrame:
         return provenance.provenance_edges(self.bank, self.gst, self.stock, self.vendor_links, keep_invoice_id)
 
@@ -133,7 +143,7 @@ def run_round_trip_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_evidence_score(spark: SparkSession, root: str) -> DataFrame:
-    return Evidence(spark, root).score
+    return Evidence(spark, root).with_matches().score
 
 
 def run_evidence_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -149,7 +159,7 @@ def run_evidence_alerts(spark: SparkSession, root: str, out_path: str | None = N
 
 def run_provenance_edges(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The edge table; written to ``out_path`` (Parquet, replaced) when given."""
-    edges = Evidence(spark, root).edges()
+    edges = Evidence(spark, root).with_matches().edges()
     if out_path:
         edges.write.mode("overwrite").parquet(out_path)
         return spark.read.parquet(out_path)
@@ -162,20 +172,20 @@ def run_revenue_claim(spark: SparkSession, root: str, period: str = "all") -> Da
 
 
 def run_stage_summary(spark: SparkSession, root: str, period: str = "all") -> DataFrame:
-    return Evidence(spark, root).stages(period)
+    return Evidence(spark, root).with_matches().stages(period)
 
 
 def run_problem_first_invoices(spark: SparkSession, root: str, n: int = 25, period: str = "all") -> DataFrame:
-    e = Evidence(spark, root)
+    e = Evidence(spark, root).with_matches()
     return provenance.problem_first_invoices(e.invoices, e.edges(), n, period)
 
 
 def run_evidence_checks_summary(spark: SparkSession, root: str) -> DataFrame:
-    return provenance.evidence_checks_summary(Evidence(spark, root).stages())
+    return provenance.evidence_checks_summary(Evidence(spark, root).with_matches().stages())
 
 
 def run_provenance_graph(spark: SparkSession, root: str, period: str = "all", n: int = 25) -> DataFrame:
-    e = Evidence(spark, root)
+    e = Evidence(spark, root).with_matches()
     edges = e.edges()
     claims = provenance.revenue_claim(e.invoices, e.bank, e.gst, period)
     selection = provenance.problem_first_invoices(e.invoices, edges, n, period)
@@ -188,7 +198,7 @@ def run_manual_review(spark: SparkSession, root: str) -> DataFrame:
 
     from ledgerlight.plans.scores import segments
 
-    e = Evidence(spark, root)
+    e = Evidence(spark, root).with_matches()
     seg = segments(e.t)
     stress = scoring.closed_form_stress(e.t.score_log, feature_rows(e.t), e.t.stress_scenarios)
     worse = scoring.worse_under_stress(stress).withColumn("stress_migration", F.lit(True))
@@ -202,7 +212,7 @@ def run_manual_review(spark: SparkSession, root: str) -> DataFrame:
 
 def run_persist_model_predictions(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The model_predictions table; written whole to ``out_path`` (replacing it) when given."""
-    e = Evidence(spark, root)
+    e = Evidence(spark, root).with_matches()
     table = scoring.persisted_predictions(e.t.score_log, e.t.borrowers, e.score)
     if out_path:
         table.write.mode("overwrite").parquet(out_path)
