@@ -65,10 +65,10 @@ def class_weights(split: DataFrame) -> DataFrame:
     """Balanced weights on the train rows: total / (2 * class rows)."""
     train = split.where(F.col("split") == "train")
     counts = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_class"))
-    total = train.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select(
+    total = train.count()
+    return counts.select(
         F.col(LABEL).cast("int").alias(LABEL), F.col("n_class").cast("bigint"),
-        (F.col("_total") / (2 * F.col("n_class"))).cast("double").alias("weight"))
+        (F.lit(total) / (2 * F.col("n_class"))).cast("double").alias("weight"))
 
 
 def _order_statistics(long: DataFrame, qs: Sequence[float]) -> DataFrame:

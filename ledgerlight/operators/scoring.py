@@ -108,8 +108,7 @@ def calibration_table(score_log: DataFrame, borrowers: DataFrame, bins: int = 10
 def select_serving_model(evaluation: DataFrame) -> DataFrame:
     """The model with the best ROC-AUC (ties: alphabetically first)."""
     ranked = evaluation.where(F.col("roc_auc").isNotNull()).select("model_name", "roc_auc")
-    w = Window.orderBy(F.col("roc_auc").desc(), F.col("model_name").asc())
-    return ranked.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    return ranked.orderBy(F.col("roc_auc").desc(), F.col("model_name").asc()).limit(1)
 
 
 def risk_segments(score_log: DataFrame, borrowers: DataFrame, serving: DataFrame) -> DataFrame:
@@ -240,6 +239,7 @@ def closed_form_stress(score_log: DataFrame, features: DataFrame, scenarios: Dat
     stressed = F.least(F.col("pd") + w["sales"] * F.abs(F.col("s")) + w["cost"] * F.col("c")
                        + w["interest"] * F.col("i") + w["opex"] * F.col("o"), F.lit(C.CLOSED_FORM_PD_CAP))
     impact = -F.abs(F.col("s") * F.col("revenue") + F.col("c") * C.CLOSED_FORM_COST_REVENUE_SHARE * F.col("revenue"))
+    # One row per borrower and scenario is the result itself; the scenario side is size-checked and broadcast.
     return (base.crossJoin(shocks)
             .select("borrower_id", "scenario_id", F.col("pd").alias("base_pd"), stressed.alias("stressed_pd"),
                     (stressed - F.col("pd")).alias("pd_change"),

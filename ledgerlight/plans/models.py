@@ -157,12 +157,14 @@ def run_train_default_models(spark: SparkSession, root: str) -> DataFrame:
     counts = b.split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                          F.count_if(F.col("split") == "test").alias("test_rows"),
                          F.count_if((F.col("split") == "test") & (F.col(modeling.LABEL) == 1)).alias("test_positives"))
+    totals = counts.first()
     aucs = b.test_auc(MODEL_NAMES[0])
     for name in MODEL_NAMES[1:]:
         aucs = aucs.unionByName(b.test_auc(name))
-    return aucs.crossJoin(counts).select(
-        "model_name", F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
-        F.col("test_positives").cast("bigint"), "roc_auc")
+    return aucs.select(
+        "model_name", F.lit(totals["train_rows"]).cast("bigint").alias("train_rows"),
+        F.lit(totals["test_rows"]).cast("bigint").alias("test_rows"),
+        F.lit(totals["test_positives"]).cast("bigint").alias("test_positives"), "roc_auc")
 
 
 def run_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
@@ -215,10 +217,10 @@ def linear_contributions(b: ModelBundle) -> DataFrame:
     means = long.join(train_ids, "borrower_id").groupBy("feature").agg(F.avg("value").alias("m"))
     w = b.spark.createDataFrame(list(zip(names, coefs)), "feature string, w double")
     params = cut_lineage(w.join(means, "feature"))
-    base = params.agg((F.lit(float(model.intercept)) + F.sum(F.col("w") * F.col("m"))).alias("base_value"))
-    return (long.join(F.broadcast(params), "feature").crossJoin(F.broadcast(base))
+    base = params.agg((F.lit(float(model.intercept)) + F.sum(F.col("w") * F.col("m"))).alias("b")).first()["b"]
+    return (long.join(F.broadcast(params), "feature")
             .select("borrower_id", "feature", "value", (F.col("w") * (F.col("value") - F.col("m"))).alias("contribution"),
-                    "base_value"))
+                    F.lit(base).cast("double").alias("base_value")))
 
 
 def run_linear_attribution(spark: SparkSession, root: str) -> DataFrame:
