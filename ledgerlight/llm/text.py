@@ -34,4 +34,5 @@ def sample_per_class(labelled: DataFrame, label: str, key: str, per_class: int)
     """
     shares = labelled.groupBy(label).agg((F.lit(float(per_class)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    return labelled.join(shares, label).where(draw < F.col("_share")).drop("_share")
+    # One row per class: small enough to send to every task, so the texts stay where they are.
+    return labelled.join(F.broadcast(shares), label).where(draw < F.col("_share")).drop("_share")
