@@ -7,6 +7,7 @@ about 2 + log2(u / n) bits each and stay searchable without decoding.
 
 from __future__ import annotations
 
+from functools import cached_property
 import tempfile
 
 import numpy as np
@@ -56,9 +57,9 @@ class MonotoneList:
         whole = -(-width // 8)                            # packed to whole bytes
         self.low_bytes = whole
         self.low = _mapped(low.view(np.uint8).reshape(-1, 8)[:, :whole].copy()) if whole else None
-        # Zeros before every 64th byte, to find the end of a bucket.
-        zeros = 8 - np.unpackbits(self.high).reshape(-1, 8).sum(1, dtype=np.int64) if self.size else np.zeros(0, int)
-        self.zeros_before = np.concatenate([[0], np.cumsum(zeros)])[::64]
+        # Zeros before each byte, to jump to the end of a bucket.
+        zeros = _ZEROS[self.high]
+        self.zeros_before = _mapped((np.cumsum(zeros) - zeros).astype(np.int64))
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         out = np.zeros((len(index), 8), dtype=np.uint8)
@@ -68,47 +69,26 @@ class MonotoneList:
 
     def _bucket_start(self, bucket: np.ndarray) -> np.ndarray:
         """Index of the first value whose high part is ``bucket`` or more: ones before the bucket-th zero."""
-        block = np.searchsorted(self.zeros_before, bucket, side="left") - 1
-        block = np.maximum(block, 0)
-        left = bucket - self.zeros_before[block]
-        at = block * 64
-        result = np.zeros(len(bucket), dtype=np.int64)
-        open_ = np.flatnonzero(bucket > 0)
-        while len(open_):
-            byte = self.high[at[open_]]
-            zeros = _ZEROS[byte]
-            here = zeros >= left[open_]
-            done = open_[here]
-            result[done] = at[done] * 8 + _NTH_ZERO[byte[here], left[done] - 1] + 1 - bucket[done]
-            open_ = open_[~here]
-            left[open_] -= zeros[~here]
-            at[open_] += 1
-        return result
+        byte = np.maximum(np.searchsorted(self.zeros_before, bucket, side="left") - 1, 0)
+        nth = bucket - self.zeros_before[byte]
+        return np.where(bucket > 0, byte * 8 + _NTH_ZERO[self.high[byte], np.maximum(nth - 1, 0)] + 1 - bucket, 0)
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         """Values at the given positions: the high part is the number of zeros before the index-th one."""
         if not self.size:
             return np.zeros(0, dtype=np.uint64)
-        if not hasattr(self, "ones_before"):
-            ones = np.unpackbits(self.high).reshape(-1, 8).sum(1, dtype=np.int64)
-            self.ones_before = np.concatenate([[0], np.cumsum(ones)])[::64]
         index = np.asarray(index, dtype=np.int64)
-        block = np.searchsorted(self.ones_before, index, side="right") - 1
-        left, at = index - self.ones_before[block], block * 64
-        high, open_ = np.zeros(len(index), dtype=np.int64), np.arange(len(index))
-        while len(open_):
-            byte = self.high[at[open_]]
-            ones = 8 - _ZEROS[byte]
-            here = ones > left[open_]
-            done = open_[here]
-            high[done] = at[done] * 8 + _NTH_ZERO[255 - byte[here], left[done]] - index[done]
-            open_ = open_[~here]
-            left[open_] -= ones[~here]
-            at[open_] += 1
+        byte = np.searchsorted(self.ones_before, index, side="right") - 1
+        nth = index - self.ones_before[byte]
+        high = byte * 8 + _NTH_ZERO[255 - self.high[byte], nth] - index
         return (high.astype(np.uint64) << self.shift) | self._low(index)
 
+    @cached_property
+    def ones_before(self) -> np.ndarray:
+        return np.arange(len(self.high)) * 8 - self.zeros_before
+
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Position of each value, or -1: successor search within the value's bucket only."""
+        """Position of each value, or -1: binary search for the successor within the value's bucket only."""
         result = np.full(len(values), -1, dtype=np.int64)
         if not self.size:
             return result
@@ -116,15 +96,18 @@ class MonotoneList:
         high = values >> self.shift
         inside = np.flatnonzero(high < self.buckets)
         bucket = high[inside].astype(np.int64)
-        at, end = self._bucket_start(bucket), self._bucket_start(bucket + 1)
         low = values[inside] & np.uint64((1 << int(self.shift)) - 1)
-        while len(inside):
-            more = at < end
-            inside, at, end, low = inside[more], at[more], end[more], low[more]
-            same = self._low(at) == low
-            result[inside[same]] = at[same]
-            keep = ~same
-            inside, at, end, low = inside[keep], at[keep] + 1, end[keep], low[keep]
+        first, last = self._bucket_start(bucket), self._bucket_start(bucket + 1)
+        end, open_ = last.copy(), np.flatnonzero(first < last)
+        while len(open_):
+            middle = (first[open_] + last[open_]) // 2
+            less = self._low(middle) < low[open_]
+            first[open_[less]] = middle[less] + 1
+            last[open_[~less]] = middle[~less]
+            open_ = open_[first[open_] < last[open_]]
+        there = np.flatnonzero(first < end)
+        there = there[self._low(first[there]) == low[there]]
+        result[inside[there]] = first[there]
         return result
 
 
