@@ -104,13 +104,15 @@ def fit_machine(x: np.ndarray, y: np.ndarray, *, rank: int = 8, epochs: int = 40
     return FactorisationMachine(float(params[0][0]), params[1], params[2])
 
 
-def train(labelled: DataFrame, *, metadata: Sequence[str] = (), per_class: int = 3000) -> FactorisationMachine | None:
-    """Train on columns doc_id, text, quality (0 or 1) and the metadata columns; None without labels.
+def train(docs: DataFrame, labels: DataFrame, *, metadata: Sequence[str] = (),
+          per_class: int = 3000) -> FactorisationMachine | None:
+    """Train on documents with a label (doc_id, quality of 0 or 1); None without any.
 
-    The sample is bounded: about ``per_class`` whole texts of each label, each
-    weighted back to its class's true share by the intercept alone.
+    The sample is bounded: about ``per_class`` labels of each kind with their
+    whole texts.  The intercept is then moved to the classes' true shares.
     """
-    known = labelled.where("quality in (0, 1)").select("doc_id", "text", "quality", *metadata)
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    sample = sample_per_class(known, "quality", "doc_id", per_class)
 
     def inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,7 +120,9 @@ def train(labelled: DataFrame, *, metadata: Sequence[str] = (), per_class: int =
                 text_inputs(text, extra).astype(np.float16).tobytes()
                 for text, extra in zip(batch["text"], batch[list(metadata)].to_numpy(dtype=float, na_value=np.nan))]})
 
-    rows = (sample_per_class(known, "quality", "doc_id", per_class)
+    # The sample's size is bounded, so it goes to the texts and not they to it.
+    rows = (docs.select("doc_id", "text", *metadata).join(F.broadcast(sample), "doc_id")
+            .select("doc_id", "text", "quality", *metadata)
             .mapInPandas(inputs, "doc_id long, quality int, x binary").collect())
     if not rows:
         return None
@@ -158,6 +162,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder("doc_id", 5) == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    machine = train(docs.join(labels, "doc_id"), metadata=["n_chars"])
+    machine = train(docs, labels, metadata=["n_chars"])
     return score_quality(docs, machine, metadata=["n_chars"]).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
