@@ -4,7 +4,8 @@ Per model and group of a protected attribute: the ROC points of the group's
 score thresholds (a score histogram, one row per distinct score) and their
 upper convex hull; on a 1001-point false-positive-rate grid the common
 operating point is the lowest hull TPR over groups, and the grid point with
-the best overall accuracy is chosen.  Each group reaches that point by mixing
+the best balanced accuracy is chosen (plain accuracy would favour predicting
+that nobody defaults, since few do).  Each group reaches that point by mixing
 two adjacent hull thresholds and, where its hull lies above, by ignoring the
 score with some probability and predicting 1 with probability x.  The random
 draws are hashes of (seed, borrower, model), so decisions are reproducible.
@@ -25,6 +26,7 @@ from ledgerlight.functions.columns import stable_uniform
 from ledgerlight.operators.scoring import group_rates, with_gaps
 
 GRID = 1001
+PRECISION = 4             # decimals of scores, both when thresholds are chosen and when they are applied
 
 
 def _hull_on_grid(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -67,8 +69,12 @@ def _hull_on_grid(pdf: pd.DataFrame) -> pd.DataFrame:
         "p_high": np.where(exact, 0.0, mix), "pos_total": p_tot, "neg_total": n_tot})
 
 
-def equalized_odds_thresholds(scored: DataFrame, attribute: str, precision: int = 4) -> DataFrame:
-    """Per (model, group): chosen grid point x, target TPR and the randomised threshold rule."""
+def equalized_odds_thresholds(scored: DataFrame, attribute: str, precision: int = PRECISION,
+                              objective: str = "balanced") -> DataFrame:
+    """Per (model, group): chosen grid point x, target TPR and the randomised threshold rule.
+
+    ``objective`` is the accuracy to maximise: ``balanced`` or ``plain``.
+    """
     rows = scored.where(F.col(attribute).isNotNull()).select(
         "model_name", F.col(attribute).cast("string").alias("group_value"),
         F.round("pd", precision).alias("pd"), "y")
@@ -79,7 +85,8 @@ def equalized_odds_thresholds(scored: DataFrame, attribute: str, precision: int
     curves = hist.groupBy("model_name", "group_value").applyInPandas(_hull_on_grid, schema)
     per_x = curves.groupBy("model_name", "grid_index", "x").agg(
         F.min("hull_tpr").alias("y"), F.sum("pos_total").alias("P"), F.sum("neg_total").alias("N"))
-    accuracy = (F.col("P") * F.col("y") + F.col("N") * (1 - F.col("x"))) / (F.col("P") + F.col("N"))
+    accuracy = {"balanced": (F.col("y") + 1 - F.col("x")) / 2,
+                "plain": (F.col("P") * F.col("y") + F.col("N") * (1 - F.col("x"))) / (F.col("P") + F.col("N"))}[objective]
     best = (per_x.withColumn("accuracy", accuracy)
             .withColumn("_r", F.row_number().over(Window.partitionBy("model_name").orderBy(
                 F.col("accuracy").desc(), F.col("grid_index").asc())))
@@ -91,7 +98,8 @@ def equalized_odds_thresholds(scored: DataFrame, attribute: str, precision: int
                          F.greatest(F.lit(0.0), F.least(F.lit(1.0), p_ignore)).alias("p_ignore"), "accuracy")
 
 
-def apply_mitigated_decision(scored: DataFrame, rules: DataFrame, attribute: str, seed: int = 42) -> DataFrame:
+def apply_mitigated_decision(scored: DataFrame, rules: DataFrame, attribute: str, seed: int = 42,
+                             precision: int = PRECISION) -> DataFrame:
     """Per row: baseline decision and the post-processed decision (rows without a group keep the baseline)."""
     r = rules.select("model_name", F.col("group_value").alias("_g"), "x", "t_low", "t_high", "p_high", "p_ignore")
     joined = scored.withColumn("_g", F.col(attribute).cast("string")).join(F.broadcast(r), ["model_name", "_g"], "left")
@@ -100,7 +108,7 @@ def apply_mitigated_decision(scored: DataFrame, rules: DataFrame, attribute: str
     threshold = F.when(u_pick < F.col("p_high"), F.col("t_high")).otherwise(F.col("t_low"))
     decided = (F.when(F.col("x").isNull(), F.col("pred"))
                .when(u_ignore < F.col("p_ignore"), (u_pick < F.col("x")).cast("int"))
-               .otherwise((F.col("pd") >= threshold).cast("int")))
+               .otherwise((F.round("pd", precision) >= threshold).cast("int")))
     return joined.withColumn("mitigated_pred", decided.cast("int")).drop("_g", "x", "t_low", "t_high", "p_high",
                                                                          "p_ignore")
 

@@ -48,7 +48,10 @@ def _md5_key(seed: int) -> Column:
 
 
 def stratified_split(borrowers: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded borrower-level split keeping each class's share: borrower_id, default_flag, split."""
+    """Seeded borrower-level split keeping each class's share: borrower_id, default_flag, split.
+
+    ``class_position`` numbers the rows of each class and part from 0.
+    """
     labelled = borrowers.where(F.col(LABEL).isNotNull()).select(
         "borrower_id", F.col(LABEL).cast("int").alias(LABEL), _md5_key(seed).alias("_key"))
     ranked = running_total(labelled.withColumn("_one", F.lit(1).cast("bigint")), [LABEL],
@@ -58,7 +61,8 @@ def stratified_split(borrowers: DataFrame, test_size: float = 0.2, seed: int = 4
     return (ranked.join(sizes, LABEL)
             .select("borrower_id", F.col(LABEL).cast("int").alias(LABEL),
                     F.when(F.col("_rank") <= test_n, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-                    (F.col("_rank") - 1).alias("class_position")))
+                    (F.col("_rank") - 1 - F.when(F.col("_rank") <= test_n, 0).otherwise(test_n)).cast("bigint")
+                    .alias("class_position")))
 
 
 def class_weights(split: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from ledgerlight.session import scratch_path
 
 def run_demo_setup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = (out_root or scratch_path(spark, "demo")).rstrip("/")
+    bundle = models.ModelBundle(spark, root)
     steps = {
         "typed_tables": lambda: catalog.run_load_raw_tables(spark, root, f"{out}/tables"),
         "features": lambda: core.run_feature_table(spark, root),
-        "training_report": lambda: models.run_train_default_models(spark, root),
-        "logistic_coefficients": lambda: models.run_train_logistic(spark, root),
+        "training_report": lambda: models.run_train_default_models(spark, root, bundle=bundle),
+        "logistic_coefficients": lambda: models.run_train_logistic(spark, root, bundle=bundle),
         "evaluation_metrics": lambda: scores.run_evaluate_models(spark, root),
-        "global_importance": lambda: models.run_global_importance(spark, root),
+        "global_importance": lambda: models.run_global_importance(spark, root, bundle=bundle),
         "fairness_report": lambda: scores.run_baseline_vs_mitigated(spark, root),
         "fairness_groups": lambda: scores.run_fairness_comparison_table(spark, root),
         "forecasts": lambda: catalog.run_borrower_forecasts(spark, root),

@@ -22,8 +22,6 @@ MODEL_NAMES = ("logistic", "random_forest", "gbt")
 # Deployed model names mapped to the models trained here.
 SERVING_TO_TRAINED = {"logistic": "logistic", "random_forest": "random_forest", "lightgbm": "gbt", "gbt": "gbt"}
 
-_BUNDLES: dict[tuple[int, str], "ModelBundle"] = {}
-
 
 class ModelBundle:
     """Split, fitted preprocessing and the three default models for one folder."""
@@ -33,13 +31,7 @@ class ModelBundle:
         self.t = TableSet(spark, root)
         self.test_size = test_size
         self.seed = seed
-
-    @staticmethod
-    def get(spark: SparkSession, root: str) -> "ModelBundle":
-        key = (id(spark), root)
-        if key not in _BUNDLES:
-            _BUNDLES[key] = ModelBundle(spark, root)
-        return _BUNDLES[key]
+        self.fitted: dict = {}
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -79,34 +71,38 @@ class ModelBundle:
         test_ids = self.split.where(F.col("split") == "test").select("borrower_id")
         return modeling.with_vector(self.matrix.join(test_ids, "borrower_id"), self.prep)
 
-    @cached_property
-    def models(self) -> dict:
-        """The three models, fitted as concurrent Spark jobs on the same checkpointed training rows."""
+    def fit(self, *names: str) -> None:
+        """Fit the named models that are not fitted yet, as concurrent jobs on the same training rows."""
         from concurrent.futures import ThreadPoolExecutor
 
-        training = self.training
-        fits = {"logistic": lambda: modeling.fit_logistic(training),
-                "random_forest": lambda: modeling.fit_random_forest(training, seed=self.seed),
-                "gbt": lambda: modeling.fit_gbt(training, seed=self.seed)}
-        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-            futures = {name: pool.submit(fit) for name, fit in fits.items()}
-            return {name: future.result() for name, future in futures.items()}
-
-    @cached_property
-    def saved_path(self) -> str:
-        """Fitted preprocessor parameters, feature names and models saved under the shared folder."""
+        fits = {"logistic": lambda: modeling.fit_logistic(self.training),
+                "random_forest": lambda: modeling.fit_random_forest(self.training, seed=self.seed),
+                "gbt": lambda: modeling.fit_gbt(self.training, seed=self.seed)}
+        missing = [n for n in names if n not in self.fitted]
+        if missing:
+            self.training
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                self.fitted.update(zip(missing, pool.map(lambda n: fits[n](), missing)))
+
+    def model(self, name: str):
+        self.fit(name)
+        return self.fitted[name]
+
+    def save(self, *names: str) -> str:
+        """Write preprocessor parameters, feature names and the named models to a new shared folder; returns it."""
+        self.fit(*names)
         path = scratch_path(self.spark, "default-models")
-        self.params.write.mode("overwrite").parquet(f"{path}/preprocessor")
+        self.params.write.parquet(f"{path}/preprocessor")
         self.spark.createDataFrame([(i, n) for i, n in enumerate(self.prep.feature_names)],
-                                   "position int, feature string").write.mode("overwrite").parquet(f"{path}/features")
-        for name, model in self.models.items():
-            model.write().overwrite().save(f"{path}/{name}")
+                                   "position int, feature string").write.parquet(f"{path}/features")
+        for name in names:
+            self.fitted[name].write().save(f"{path}/{name}")
         return path
 
     def scores(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """Probability of default of a trained model for a vectorised matrix (default: every borrower)."""
         source = rows if rows is not None else modeling.with_vector(self.matrix, self.prep)
-        return modeling.probability_of_default(self.models[name], source)
+        return modeling.probability_of_default(self.model(name), source)
 
     def test_auc(self, name: str) -> DataFrame:
         scored = self.scores(name, self.test).select(F.lit(name).alias("model_name"), "pd",
@@ -114,46 +110,46 @@ class ModelBundle:
         return scoring.ranking_metrics(scored, ["model_name"])
 
 
-def run_stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    return ModelBundle.get(spark, root).split.select("borrower_id", modeling.LABEL, "split")
+def run_stratified_split(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    return bundle or ModelBundle(spark, root).split.select("borrower_id", modeling.LABEL, "split")
 
 
-def run_class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return ModelBundle.get(spark, root).weights
+def run_class_weights(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    return bundle or ModelBundle(spark, root).weights
 
 
-def run_fit_preprocessor(spark: SparkSession, root: str) -> DataFrame:
-    return ModelBundle.get(spark, root).params
+def run_fit_preprocessor(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    return bundle or ModelBundle(spark, root).params
 
 
-def run_transform_features(spark: SparkSession, root: str) -> DataFrame:
-    b = ModelBundle.get(spark, root)
+def run_transform_features(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
     return modeling.long_matrix(b.matrix, b.prep)
 
 
-def run_train_logistic(spark: SparkSession, root: str) -> DataFrame:
-    b = ModelBundle.get(spark, root)
-    b.saved_path
-    return modeling.logistic_coefficients(b.models["logistic"], b.prep, spark)
+def run_train_logistic(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
+    b.save("logistic")
+    return modeling.logistic_coefficients(b.model("logistic"), b.prep, spark)
 
 
-def run_train_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    b = ModelBundle.get(spark, root)
-    b.saved_path
+def run_train_random_forest(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
+    b.save("random_forest")
     return b.test_auc("random_forest").select("model_name", F.lit(100).cast("int").alias("n_trees"),
                                               F.col("roc_auc").alias("test_auc"))
 
 
-def run_train_gbt(spark: SparkSession, root: str) -> DataFrame:
-    b = ModelBundle.get(spark, root)
-    b.saved_path
+def run_train_gbt(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
+    b.save("gbt")
     return b.test_auc("gbt").select("model_name", F.lit(100).cast("int").alias("rounds"),
                                     F.col("roc_auc").alias("test_auc"))
 
 
-def run_train_default_models(spark: SparkSession, root: str) -> DataFrame:
-    b = ModelBundle.get(spark, root)
-    b.saved_path
+def run_train_default_models(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
+    b.save(*MODEL_NAMES)
     counts = b.split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                          F.count_if(F.col("split") == "test").alias("test_rows"),
                          F.count_if((F.col("split") == "test") & (F.col(modeling.LABEL) == 1)).alias("test_positives"))
@@ -167,9 +163,9 @@ def run_train_default_models(spark: SparkSession, root: str) -> DataFrame:
         F.lit(totals["test_positives"]).cast("bigint").alias("test_positives"), "roc_auc")
 
 
-def run_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+def run_cross_validation(spark: SparkSession, root: str, folds: int = 5, bundle: ModelBundle | None = None) -> DataFrame:
     """Five stratified folds of the train split; preprocessing and logistic model refitted per fold."""
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     train = b.split.where(F.col("split") == "train").select(
         "borrower_id", (F.col("class_position") % folds).cast("int").alias("fold"))
     train = cut_lineage(train)
@@ -202,14 +198,14 @@ def run_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> Data
                       "auc")
 
 
-def run_score_pd(spark: SparkSession, root: str, model_name: str = "logistic") -> DataFrame:
-    b = ModelBundle.get(spark, root)
+def run_score_pd(spark: SparkSession, root: str, model_name: str = "logistic", bundle: ModelBundle | None = None) -> DataFrame:
+    b = bundle or ModelBundle(spark, root)
     return b.scores(model_name).select("borrower_id", F.lit(model_name).alias("model_name"), "pd")
 
 
 def linear_contributions(b: ModelBundle) -> DataFrame:
     """Per borrower and feature: value, w_j * (x_j - train mean of x_j), and the base value."""
-    model = b.models["logistic"]
+    model = b.model("logistic")
     names = b.prep.feature_names
     coefs = [float(v) for v in model.coefficients.toArray()]
     long = modeling.long_matrix(b.matrix, b.prep)
@@ -223,8 +219,8 @@ def linear_contributions(b: ModelBundle) -> DataFrame:
                     F.lit(base).cast("double").alias("base_value")))
 
 
-def run_linear_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return linear_contributions(ModelBundle.get(spark, root))
+def run_linear_attribution(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    return linear_contributions(bundle or ModelBundle(spark, root))
 
 
 def _contributions(b: ModelBundle, name: str) -> DataFrame:
@@ -235,11 +231,11 @@ def _contributions(b: ModelBundle, name: str) -> DataFrame:
     return tree_contributions(b, name)
 
 
-def run_global_importance(spark: SparkSession, root: str) -> DataFrame:
+def run_global_importance(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
     """Mean absolute contribution per model input over the training rows, ranked within each model."""
     from pyspark.sql import Window
 
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     train_ids = b.split.where(F.col("split") == "train").select("borrower_id")
     parts = []
     for name in MODEL_NAMES:
@@ -262,11 +258,11 @@ def serving_trained_model(b: ModelBundle) -> str:
     return SERVING_TO_TRAINED.get(deployed, "logistic")
 
 
-def run_local_explanations(spark: SparkSession, root: str) -> DataFrame:
+def run_local_explanations(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
     """Up to three risk drivers and three mitigators per borrower from the serving model."""
     from pyspark.sql import Window
 
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     contrib = _contributions(b, serving_trained_model(b)).where(F.col("contribution") != 0)
     polarity = F.when(F.col("contribution") > 0, F.lit("Risk Driver")).otherwise(F.lit("Risk Mitigator"))
     ranked = contrib.withColumn("polarity", polarity).withColumn("position", F.row_number().over(
@@ -279,10 +275,10 @@ def run_local_explanations(spark: SparkSession, root: str) -> DataFrame:
         text.alias("reason_text"), "base_value")
 
 
-def run_top_drivers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def run_top_drivers(spark: SparkSession, root: str, n: int = 5, bundle: ModelBundle | None = None) -> DataFrame:
     from pyspark.sql import Window
 
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     contrib = _contributions(b, serving_trained_model(b)).where(F.col("contribution") != 0)
     ranked = contrib.withColumn("rank", F.row_number().over(
         Window.partitionBy("borrower_id").orderBy(F.abs("contribution").desc(), F.col("feature").asc())))
@@ -291,11 +287,11 @@ def run_top_drivers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
         F.when(F.col("contribution") > 0, "Risk Driver").otherwise("Risk Mitigator").alias("direction"))
 
 
-def run_stress_test_scenarios(spark: SparkSession, root: str) -> DataFrame:
+def run_stress_test_scenarios(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
     """Serving-model PD of every borrower on original and shocked features under every scenario."""
     from ledgerlight.functions.columns import risk_segment
 
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     name = serving_trained_model(b)
     # Base and shocked rows come from the same materialised feature table, so the all-zero scenario
     # reproduces the base PD exactly.
@@ -333,18 +329,18 @@ def run_proxy_correlation(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.abs(corr) > C.PROXY_CORRELATION_FLAG, F.lit(False)).alias("is_proxy"))
 
 
-def run_tree_attribution(spark: SparkSession, root: str) -> DataFrame:
+def run_tree_attribution(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
     """Path-dependent Shapley contributions of both tree ensembles for every borrower."""
     from ledgerlight.operators.attribution import tree_contributions
 
-    b = ModelBundle.get(spark, root)
+    b = bundle or ModelBundle(spark, root)
     parts = [tree_contributions(b, name).withColumn("model_name", F.lit(name)) for name in ("random_forest", "gbt")]
     out = parts[0].unionByName(parts[1])
     return out.select("model_name", "borrower_id", "feature", "value", "contribution", "base_value")
 
 
 def load_models(path: str) -> dict:
-    """Models saved by ``ModelBundle.saved_path`` (preprocessor parameters and feature names stay as Parquet)."""
+    """Models saved by ``ModelBundle.save`` (preprocessor parameters and feature names stay as Parquet)."""
     from pyspark.ml.classification import (
         GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
     )
