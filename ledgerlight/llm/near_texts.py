@@ -29,7 +29,7 @@ SHINGLE = 5
 POSITIONS = 64            # minwise values per signature
 TREES = 20
 DEPTH = 10                # levels after which a large node is compared in blocks instead
-NODE = 400                # documents compared exhaustively
+NODE = 2500               # documents compared exhaustively
 LIKELY = 0.6              # signature agreement of pairs worth an exact look, 5 deviations below 0.85
 BLOCK_SHINGLES = 2_000_000
 
@@ -125,7 +125,7 @@ def _likely_links(group: pd.DataFrame) -> pd.DataFrame | None:
     if len(group) < 2:
         return None
     short = np.stack([np.frombuffer(s, np.uint8)[::4] for s in group["signature"]])
-    found = _spanning(len(group), lambda v, others: (short[others] == short[v]).mean(1) >= LIKELY)
+    found = _spanning(len(group), lambda v, others: np.count_nonzero(short[others] == short[v], axis=1) >= LIKELY * POSITIONS)
     ids = group["doc"].to_numpy()
     return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"]) if found else None
 
@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
 
     likely = components(_candidate_links(classes.select("doc", "signature")))
     members = likely.select(F.col("node").alias("doc"), F.col("component").alias("group"))
-    sets = stored(docs.select(F.col("doc_id").alias("doc"), "text").join(members, "doc")
+    # The list of members grows with the corpus, so it is never sent to every task.
+    sets = stored(docs.select(F.col("doc_id").alias("doc"), "text").join(members.hint("merge"), "doc")
                   .mapInPandas(_send_sets, "group long, doc long, n long, shingles binary")
                   .dropDuplicates(["doc"]), "sets")
     totals = sets.groupBy("group").agg(F.sum("n").alias("total"))
