@@ -95,24 +95,29 @@ def encode_words(found: DataFrame, model: PieceModel) -> DataFrame:
     table = F.broadcast(spark.createDataFrame(list(model.pieces), "id int, piece string, score double"))
     worst = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
     size = F.char_length("word")
-    parts = (found.select("word", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
-             .select("word", "size", "at", F.explode(F.sequence(
-                 F.lit(1), F.least(F.lit(longest), F.col("size") - F.col("at")))).alias("length"))
-             .select("word", "size", "at", "length", F.expr("substring(word, at + 1, length)").alias("piece")))
-    # A single character that is no piece falls back to its bytes.
-    as_bytes = F.expr(f"transform(sequence(1, octet_length(piece)), i -> CAST(conv(substring("
-                      f"hex(encode(piece, 'UTF-8')), 2 * i - 1, 2), 16, 10) AS INT) + {model.first_byte})")
-    edge = F.struct(
-        "at", "length", F.coalesce("score", F.lit(worst)).alias("score"),
-        F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"),
-        F.expr("shiftleft(1L, at) | shiftleft(1L, at + length)").alias("ends"),
-        F.expr("shiftleft(1L, at + length) - shiftleft(2L, at)").alias("inner"))
+    parts = (found.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
+             .select("word", "at", F.explode(F.sequence(
+                 F.lit(1), F.least(F.lit(longest), size - F.col("at")))).alias("length"))
+             .select("word", "at", "length", F.expr("substring(word, at + 1, length)").alias("piece")))
+    # While edges are gathered by word, one number holds id, place and length; -1 stands for a character in no piece.
+    code = F.expr("shiftleft(CAST(coalesce(id, -1) AS BIGINT), 12) | shiftleft(at, 6) | length")
     lattice = (parts.join(table, "piece", "left").where("id IS NOT NULL OR length = 1")
-               .groupBy("word").agg(F.first("size").alias("size"), F.collect_list(edge).alias("edges")))
-    cut = lattice.withColumn("cuts", F.expr(_merge_fold() if model.is_bpe else _viterbi_fold()))
+               .select("word", code.alias("code"), F.coalesce("score", F.lit(worst)).alias("score"))
+               .groupBy("word").agg(F.collect_list(F.struct("code", "score")).alias("edges")))
+    opened = ("transform(edges, e -> struct(CAST(shiftright(e.code, 6) & 63 AS INT) AS at, CAST(e.code & 63 AS INT) AS length,"
+              " e.score AS score, CAST(shiftright(e.code, 12) AS INT) AS id))")
+    placed = ("transform(edges, e -> struct(e.at, e.length, e.score, e.id,"
+              " shiftleft(1L, e.at) | shiftleft(1L, e.at + e.length) AS ends,"
+              " shiftleft(1L, e.at + e.length) - shiftleft(2L, e.at) AS inner))")
+    cut = (lattice.withColumn("edges", F.expr(opened)).withColumn("edges", F.expr(placed)).withColumn("size", size)
+           .withColumn("cuts", F.expr(_merge_fold() if model.is_bpe else _viterbi_fold())))
+    # A character that is no piece falls back to its bytes.
+    letter = "substring(word, e.at + 1, 1)"
+    as_bytes = (f"transform(sequence(1, octet_length({letter})), i -> CAST(conv(substring("
+                f"hex(encode({letter}, 'UTF-8')), 2 * i - 1, 2), 16, 10) AS INT) + {model.first_byte})")
     return cut.select("word", F.expr(
         "flatten(transform(array_sort(filter(edges, e -> (cuts & e.ends) = e.ends AND (cuts & e.inner) = 0)),"
-        " e -> e.ids))").alias("ids"))
+        f" e -> if(e.id < 0, {as_bytes}, array(e.id))))").alias("ids"))
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
