@@ -1,19 +1,20 @@
-"""SentencePiece encoding and decoding as a relational lattice.
-
-Texts repeat words, so only distinct words are encoded.  Every substring of a
-word up to the longest piece is an edge of the word's lattice; an equi-join
-with the piece table keeps the edges that are pieces.  Grouped by word, the
-edges are folded with a higher-order aggregate: for unigram models the fold is
-Viterbi's best path, for byte-pair models it applies the merges in their
-order, which no path score can express.  Either way the result is the set of
-cuts in the word, held as bits.
-
-Documents travel once, in batches of bounded size, to meet the pieces of their
-words.
+"""SentencePiece encoding and decoding as a lattice of pieces.
+
+Every substring of a word up to the longest piece is an edge of the word's
+lattice if it equi-joins with the piece table.  The edges, grouped by word, are
+folded with Spark's higher-order ``aggregate``: for unigram models the fold is
+Viterbi's best path, for byte-pair models it applies the merges in their order,
+which no path score can express.  Either way the result is the set of cuts in
+the word, held as bits.
+
+Texts repeat words, so a task folds each word once and remembers its ids.
+Documents stay in their partition: a word's lattice travels ahead of the first
+document that needs it, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 import os
@@ -21,16 +22,20 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+import xxhash
 
 from ledgerlight.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LONGEST_WORD = 60         # cuts of a word fit in one 64-bit number
-BATCH_CHARACTERS = 12_000_000
+REMEMBERED = 500_000      # words whose ids a task keeps before it starts anew
+PARTS_AT_ONCE = 20_000
+DOCUMENTS_AT_ONCE = 500
 UNKNOWN_PENALTY = 10.0
 
 
@@ -73,51 +78,183 @@ class PieceModel:
 
 def _merge_fold() -> str:
     """Remove, one at a time, the cut whose two neighbours join to the best piece; the leftmost on ties."""
-    open_edges = "filter(edges, e -> (m & e.ends) = e.ends AND bit_count(m & e.inner) = 1)"
-    best = f"array_min(transform({open_edges}, e -> struct(-e.score AS s, e.at AS a, m & e.inner AS cut))).cut"
-    return f"aggregate(sequence(1, size), shiftleft(2L, size) - 1, (m, step) -> m ^ coalesce({best}, 0L))"
+    best = "array_min(filter(edges, e -> (m & e.ends) = e.ends AND bit_count(m & e.inner) = 1)).inner"
+    return f"aggregate(sequence(0, size - 1), shiftleft(2L, size) - 1, (m, step) -> m & ~coalesce({best}, 0L))"
 
 
 def _viterbi_fold() -> str:
     """Best path to each position: its score and its cuts; ties go to the path with the longest last piece."""
     steps = ("transform(filter(edges, e -> e.at + e.length = step),"
-             " e -> struct(element_at(paths, e.at + 1).score + e.score AS score, -e.at AS at,"
+             " e -> struct(element_at(paths, e.at + 1).score - e.cost AS score, -e.at AS at,"
              " element_at(paths, e.at + 1).cuts | shiftleft(1L, step) AS cuts))")
     return (f"element_at(aggregate(sequence(1, size), array(struct(0D AS score, 0 AS at, 1L AS cuts)),"
             f" (paths, step) -> concat(paths, array(array_max({steps})))), -1).cuts")
 
 
-def encode_words(found: DataFrame, model: PieceModel) -> DataFrame:
-    """Piece ids of distinct words (column word, at most ``LONGEST_WORD`` characters): word, ids."""
-    spark = found.sparkSession
-    longest = max(len(p) for _, p, _ in model.pieces)
-    # The vocabulary is a fixed part of the model, so every task can hold it.
-    table = F.broadcast(spark.createDataFrame(list(model.pieces), "id int, piece string, score double"))
-    worst = min(s for _, _, s in model.pieces) - UNKNOWN_PENALTY
-    size = F.char_length("word")
-    parts = (found.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
-             .select("word", "at", F.explode(F.sequence(
-                 F.lit(1), F.least(F.lit(longest), size - F.col("at")))).alias("length"))
-             .select("word", "at", "length", F.expr("substring(word, at + 1, length)").alias("piece")))
-    # While edges are gathered by word, one number holds id, place and length; -1 stands for a character in no piece.
-    code = F.expr("shiftleft(CAST(coalesce(id, -1) AS BIGINT), 12) | shiftleft(at, 6) | length")
-    lattice = (parts.join(table, "piece", "left").where("id IS NOT NULL OR length = 1")
-               .select("word", code.alias("code"), F.coalesce("score", F.lit(worst)).alias("score"))
-               .groupBy("word").agg(F.collect_list(F.struct("code", "score")).alias("edges")))
-    opened = ("transform(edges, e -> struct(CAST(shiftright(e.code, 6) & 63 AS INT) AS at, CAST(e.code & 63 AS INT) AS length,"
-              " e.score AS score, CAST(shiftright(e.code, 12) AS INT) AS id))")
-    placed = ("transform(edges, e -> struct(e.at, e.length, e.score, e.id,"
-              " shiftleft(1L, e.at) | shiftleft(1L, e.at + e.length) AS ends,"
-              " shiftleft(1L, e.at + e.length) - shiftleft(2L, e.at) AS inner))")
-    cut = (lattice.withColumn("edges", F.expr(opened)).withColumn("edges", F.expr(placed)).withColumn("size", size)
-           .withColumn("cuts", F.expr(_merge_fold() if model.is_bpe else _viterbi_fold())))
-    # A character that is no piece falls back to its bytes.
-    letter = "substring(word, e.at + 1, 1)"
-    as_bytes = (f"transform(sequence(1, octet_length({letter})), i -> CAST(conv(substring("
-                f"hex(encode({letter}, 'UTF-8')), 2 * i - 1, 2), 16, 10) AS INT) + {model.first_byte})")
-    return cut.select("word", F.expr(
-        "flatten(transform(array_sort(filter(edges, e -> (cuts & e.ends) = e.ends AND (cuts & e.inner) = 0)),"
-        f" e -> if(e.id < 0, {as_bytes}, array(e.id))))").alias("ids"))
+def _substrings(items: list[str], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where in the joined items a substring starts that stays within its item, and its 64-bit hash."""
+    size = np.fromiter(map(len, items), np.int64, len(items))
+    letter = np.frombuffer("".join(items).encode("utf-32-le", "replace"), np.uint32) * np.uint64(0x9E3779B97F4A7C15)
+    letter = (letter ^ (letter >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    start, code = np.arange(len(letter)), np.zeros(len(letter), np.uint64)
+    left = np.repeat(np.cumsum(size), size) - start
+    for length in range(1, longest + 1):
+        fits = left[start] >= length
+        start, code = start[fits], code[fits]
+        code = code * np.uint64(0xD6E8FEB86659FD93) + letter[start + length - 1]
+        yield length, start, code
+
+
+class _PieceTable:
+    """The piece table, keyed by hash for the equi-join with substrings."""
+
+    def __init__(self, model: PieceModel) -> None:
+        texts = [p for _, p, _ in model.pieces]
+        size = np.array([len(t) for t in texts])
+        first, codes = np.cumsum(size) - size, np.zeros(len(texts), np.uint64)
+        self.longest, self.shortest = int(size.max()), 2 if model.is_bpe else 1
+        for length, start, code in _substrings(texts, self.longest):
+            whole = size == length
+            codes[whole] = code[np.searchsorted(start, first[whole])]
+        order = np.argsort(codes)
+        self.codes, self.cost = codes[order], -np.array([s for _, _, s in model.pieces])[order]
+        self.unknown = self.cost.max() + UNKNOWN_PENALTY
+        self.seen = np.zeros(1 << 22, dtype=bool)       # rules most other substrings out at once
+        self.seen[codes >> np.uint64(42)] = True
+
+    def edges(self, items: list[str]) -> pa.Array:
+        """Each item's edges; one character in no piece is an edge at the highest cost."""
+        starts, lengths, costs = [], [], []
+        for length, start, code in _substrings(items, self.longest):
+            if length < self.shortest:
+                continue
+            likely = np.flatnonzero(self.seen[code >> np.uint64(42)])
+            place = np.minimum(np.searchsorted(self.codes, code[likely]), len(self.codes) - 1)
+            equal = self.codes[place] == code[likely]
+            found, cost = likely[equal], self.cost[place[equal]]
+            if length == 1:
+                every = np.full(len(start), self.unknown)
+                every[found] = cost
+                found, cost = np.arange(len(start)), every
+            starts.append(start[found])
+            lengths.append(np.full(len(found), length))
+            costs.append(cost)
+        start, length, cost = map(np.concatenate, (starts, lengths, costs))
+        order = np.argsort(start, kind="stable")
+        start, length, cost = start[order], length[order], cost[order]
+        bounds = np.cumsum([0, *map(len, items)])
+        at = start - bounds[np.searchsorted(bounds, start, side="right") - 1]
+        one = np.int64(1)
+        columns = [cost, at.astype(np.int32), length.astype(np.int32), (one << at) | (one << (at + length)),
+                   (one << (at + length)) - (one << (at + 1))]
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, bounds), pa.int32()),
+                                        pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(EDGE)))
+
+
+EDGE = pa.struct([("cost", pa.float64()), ("at", pa.int32()), ("length", pa.int32()), ("ends", pa.int64()),
+                  ("inner", pa.int64())])
+# A row is a word part with its lattice (or, if very long, its ids), or a document as numbers of parts.
+TRAVELLING = pa.schema([("part", pa.string()), ("edges", pa.list_(EDGE)), ("doc_id", pa.int64()),
+                        ("numbers", pa.list_(pa.int32())), ("mark", pa.int64())])
+
+
+class _Parts(dict):
+    """Numbers of each word's parts; a word seen for the first time is split where no piece holds both neighbours."""
+
+    def __init__(self, pairs: set[str]) -> None:
+        super().__init__()
+        self.pairs, self.number, self.new = pairs, {}, []
+
+    def __missing__(self, word: str) -> list[int]:
+        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.pairs], len(word)]
+        found = []
+        for start, end in zip(cuts, cuts[1:]):
+            part = word[start:end]
+            if part not in self.number:
+                self.number[part] = len(self.number)
+                self.new.append(part)
+            found.append(self.number[part])
+        self[word] = found
+        return found
+
+
+def _mark(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def _lattices(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents as numbers of word parts, each new part's lattice ahead of them."""
+    def rows(**columns: list | pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in TRAVELLING],
+            schema=TRAVELLING)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, table, library = model.splitter(), _PieceTable(model), None
+        pairs = {p[i:i + 2] for _, p, _ in model.pieces for i in range(len(p) - 1)}
+        parts = _Parts(pairs)
+        for batch in batches:
+            for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                if len(parts) > REMEMBERED:
+                    parts = _Parts(pairs)
+                    yield rows(part=[""])
+                some = batch.slice(first, DOCUMENTS_AT_ONCE)
+                texts = [t or "" for t in some["text"].to_pylist()]
+                numbers = [np.fromiter(chain.from_iterable(map(parts.__getitem__, splitter.findall(
+                    SPACE + t.replace(" ", SPACE)))), np.int32) if t else np.zeros(0, np.int32) for t in texts]
+                new, parts.new = parts.new, []
+                for start in range(0, len(new), PARTS_AT_ONCE):
+                    own = new[start:start + PARTS_AT_ONCE]
+                    ids = [None] * len(own)
+                    for i, part in enumerate(own):
+                        if len(part) > LONGEST_WORD:
+                            library = library or SentencePieceProcessor(model_proto=model.file)
+                            # The library puts a space in front; a mark that ends in no piece keeps it apart.
+                            found = library.encode("\n" + part.replace(SPACE, " "))
+                            ids[i] = found[found.index(model.first_byte + 10) + 1:]
+                    yield rows(part=own, numbers=ids,
+                               edges=table.edges([p if len(p) <= LONGEST_WORD else "" for p in own]))
+                yield rows(doc_id=some["doc_id"], numbers=numbers, mark=[_mark(t.encode()) for t in texts])
+    return run
+
+
+def _look_up(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ids of documents from the cuts of the word parts that came before them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        id_of, contents = {p: i for i, p, _ in model.pieces}, model.contents()
+        ids_of: list[list[int]] = []
+
+        def ids(part: str, cuts: int) -> list[int]:
+            found, start = [], 0
+            for end in range(1, len(part) + 1):
+                if cuts >> end & 1:
+                    piece = part[start:end]
+                    # A character that is no piece falls back to its bytes.
+                    found += [id_of[piece]] if piece in id_of else [model.first_byte + b for b in piece.encode()]
+                    start = end
+            return found
+
+        for batch in batches:
+            numbers, docs = batch["numbers"], []
+            values, bounds, given = numbers.values.to_numpy(), numbers.offsets.to_pylist(), numbers.is_valid().to_pylist()
+            for i, (part, cuts, doc_id, mark) in enumerate(zip(*[
+                    batch[c].to_pylist() for c in ("part", "cuts", "doc_id", "mark")])):
+                own = values[bounds[i]:bounds[i + 1]].tolist() if given[i] else None
+                if part == "":
+                    ids_of = []
+                elif part is not None:
+                    ids_of.append(ids(part, cuts) if own is None else own)
+                else:
+                    found = list(chain.from_iterable(map(ids_of.__getitem__, own)))
+                    back = b"".join(map(contents.__getitem__, found))[1:]
+                    docs.append((doc_id, np.array(found, np.int32), len(found), _mark(back) == mark))
+            if docs:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        zip(*docs), (pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.bool_()))],
+                    names=["doc_id", "ids", "n_ids", "round_trip"])
+    return run
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -127,45 +264,17 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     texts that hold the space mark U+2581 itself do not.  Null and empty texts
     have no ids.  One row per input row; other columns are ignored.
 
-    Words over ``LONGEST_WORD`` characters, which hardly occur in prose, are
-    encoded by the model's own library within their batch.
+    Word parts over ``LONGEST_WORD`` characters, which hardly occur in prose,
+    are encoded by the model's own library.
     """
-    chosen = docs.select("doc_id", "text")
-    size = chosen.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    dealt = chosen.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // BATCH_CHARACTERS) or 1)))
-
-    def split(text: str | None, splitter: re.Pattern) -> list[str]:
-        return splitter.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-    def distinct_words(batch: pd.DataFrame) -> pd.DataFrame:
-        splitter, seen = model.splitter(), set()
-        for text in batch["text"]:
-            seen.update(split(text, splitter))
-        found = [w for w in seen if len(w) <= LONGEST_WORD]
-        return pd.DataFrame({"batch": batch["batch"].iloc[0], "word": pd.Series(found, dtype=object)})
-
-    def look_up(batch: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
-        splitter, contents, library = model.splitter(), model.contents(), None
-        ids_of = {w: ids.tolist() for w, ids in zip(encoded["word"], encoded["ids"])}
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            parts = split(text, splitter)
-            for word in {w for w in parts if len(w) > LONGEST_WORD} - ids_of.keys():
-                library = library or SentencePieceProcessor(model_proto=model.file)
-                # The library puts a space in front; a mark that ends in no piece keeps it apart.
-                own = library.encode("\n" + word.replace(SPACE, " "))
-                ids_of[word] = own[own.index(model.first_byte + 10) + 1:]
-            ids = np.fromiter(chain.from_iterable(map(ids_of.__getitem__, parts)), dtype=np.int32)
-            back = b"".join(map(contents.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
-            rows.append((doc_id, ids, len(ids), back == (text or "")))
-        return pd.DataFrame(rows, columns=["doc_id", "ids", "n_ids", "round_trip"])
-
-    words = dealt.groupBy("batch").applyInPandas(distinct_words, "batch long, word string")
-    owners = words.groupBy("word").agg(F.collect_list("batch").alias("batches"))
-    encoded = (owners.join(encode_words(owners.select("word"), model), "word")
-               .select(F.explode("batches").alias("batch"), "word", "ids"))
-    return dealt.groupBy("batch").cogroup(encoded.groupBy("batch")).applyInPandas(
-        look_up, "doc_id long, ids array<int>, n_ids int, round_trip boolean")
+    fold = _merge_fold() if model.is_bpe else _viterbi_fold()
+    travelling = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _lattices(model), "part string, edges array<struct<cost: double, at: int, length: int, ends: long, inner: long>>,"
+                          " doc_id long, numbers array<int>, mark long")
+        .withColumn("size", F.char_length("part")))
+    cuts = F.expr(f"CASE WHEN size > 0 AND numbers IS NULL THEN {fold} END").alias("cuts")
+    return travelling.select("part", cuts, "doc_id", "numbers", "mark").mapInArrow(
+        _look_up(model), "doc_id long, ids array<int>, n_ids int, round_trip boolean")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
