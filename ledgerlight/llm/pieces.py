@@ -77,9 +77,13 @@ class PieceModel:
 
 
 def _merge_fold() -> str:
-    """Remove, one at a time, the cut whose two neighbours join to the best piece; the leftmost on ties."""
+    """Remove, one at a time, the cut whose two neighbours join to the best piece; the leftmost on ties.
+
+    The sign bit tells that no merge is left, so the remaining steps cost nothing.
+    """
     best = "array_min(filter(edges, e -> (m & e.ends) = e.ends AND bit_count(m & e.inner) = 1)).inner"
-    return f"aggregate(sequence(0, size - 1), shiftleft(2L, size) - 1, (m, step) -> m & ~coalesce({best}, 0L))"
+    return ("aggregate(sequence(0, size - 1), shiftleft(2L, size) - 1,"
+            f" (m, step) -> if(m < 0, m, coalesce(m & ~{best}, m | shiftleft(1L, 63))))")
 
 
 def _viterbi_fold() -> str:
