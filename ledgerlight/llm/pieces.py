@@ -14,15 +14,16 @@ document that needs it, and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 import os
-import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -35,7 +36,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 LONGEST_WORD = 60         # cuts of a word fit in one 64-bit number
 REMEMBERED = 500_000      # words whose ids a task keeps before it starts anew
 PARTS_AT_ONCE = 20_000
-DOCUMENTS_AT_ONCE = 500
+CHARACTERS_AT_ONCE = 1 << 20
 UNKNOWN_PENALTY = 10.0
 
 
@@ -59,12 +60,6 @@ class PieceModel:
         return PieceModel(tuple((i, p.piece, p.score) for i, p in enumerate(model.pieces) if p.type == 1),
                           kinds.index(6), model.trainer_spec.model_type == 2, raw)
 
-    def splitter(self) -> re.Pattern:
-        """Words between which no piece reaches: a run of spaces with what follows it, or one character in no piece."""
-        inside = "".join(sorted({c for _, p, _ in self.pieces for c in p} - {SPACE}))
-        known = "[" + re.escape(inside) + "]"
-        return re.compile(f"{SPACE}+{known}*|{known}+|.", re.DOTALL)
-
     def contents(self) -> list[bytes]:
         """Bytes that each id stands for."""
         size = max(max(i for i, _, _ in self.pieces), self.first_byte + 255) + 1
@@ -77,13 +72,19 @@ class PieceModel:
 
 
 def _merge_fold() -> str:
-    """Remove, one at a time, the cut whose two neighbours join to the best piece; the leftmost on ties.
+    """Cuts left after all merges: the best edge whose span holds a single cut goes first, the leftmost on ties.
 
-    The sign bit tells that no merge is left, so the remaining steps cost nothing.
+    Edges come in that order, so one pass does it unless a merge makes a better edge possible, which only pieces
+    marked ``late`` can.  The sign bit then tells to start anew and look for the best edge after every merge.
     """
-    best = "array_min(filter(edges, e -> (m & e.ends) = e.ends AND bit_count(m & e.inner) = 1)).inner"
-    return ("aggregate(sequence(0, size - 1), shiftleft(2L, size) - 1,"
-            f" (m, step) -> if(m < 0, m, coalesce(m & ~{best}, m | shiftleft(1L, 63))))")
+    start, sign = "shiftleft(2L, size) - 1", "shiftleft(1L, 63)"
+    joins = "({0} & {1}.ends) = {1}.ends AND bit_count({0} & {1}.inner) = 1".format
+    better = f"exists(edges, f -> f.cost <= e.cost AND {joins('m & ~e.inner', 'f')})"
+    best = f"array_min(filter(edges, e -> {joins('m', 'e')})).inner"
+    anew = f"aggregate(sequence(0, size - 1), {start}, (m, step) -> if(m < 0, m, coalesce(m & ~{best}, m | {sign})))"
+    return (f"aggregate(edges, {start},"
+            f" (m, e) -> if(m > 0 AND {joins('m', 'e')}, if(e.late AND {better}, {sign}, m & ~e.inner), m),"
+            f" m -> if(m > 0, m, {anew}))")
 
 
 def _viterbi_fold() -> str:
@@ -122,64 +123,103 @@ class _PieceTable:
             codes[whole] = code[np.searchsorted(start, first[whole])]
         order = np.argsort(codes)
         self.codes, self.cost = codes[order], -np.array([s for _, _, s in model.pieces])[order]
-        self.unknown = self.cost.max() + UNKNOWN_PENALTY
+        self.late = np.zeros(len(texts), dtype=bool)    # pieces inside a better piece
         self.seen = np.zeros(1 << 22, dtype=bool)       # rules most other substrings out at once
         self.seen[codes >> np.uint64(42)] = True
+        whole = np.repeat(self.cost[np.argsort(order)], size)
+        for _, start, code in _substrings(texts, self.longest):
+            found, place = self._join(code)
+            self.late[place[self.cost[place] > whole[start[found]]]] = True
+        # The last place stands for a character in no piece.
+        self.cost = np.append(self.cost, self.cost.max() + UNKNOWN_PENALTY)
+        self.late = np.append(self.late, False)
+        self.rank = np.unique(self.cost, return_inverse=True)[1]
+
+    def _join(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which substrings are pieces, and their places in the table."""
+        likely = np.flatnonzero(self.seen[code >> np.uint64(42)])
+        place = np.minimum(np.searchsorted(self.codes, code[likely]), len(self.codes) - 1)
+        equal = self.codes[place] == code[likely]
+        return likely[equal], place[equal]
 
     def edges(self, items: list[str]) -> pa.Array:
-        """Each item's edges; one character in no piece is an edge at the highest cost."""
-        starts, lengths, costs = [], [], []
+        """Each item's edges, best first; one character in no piece is an edge at the highest cost."""
+        starts, lengths, places = [], [], []
         for length, start, code in _substrings(items, self.longest):
             if length < self.shortest:
                 continue
-            likely = np.flatnonzero(self.seen[code >> np.uint64(42)])
-            place = np.minimum(np.searchsorted(self.codes, code[likely]), len(self.codes) - 1)
-            equal = self.codes[place] == code[likely]
-            found, cost = likely[equal], self.cost[place[equal]]
+            found, place = self._join(code)
             if length == 1:
-                every = np.full(len(start), self.unknown)
-                every[found] = cost
-                found, cost = np.arange(len(start)), every
+                every = np.full(len(start), len(self.codes))
+                every[found] = place
+                found, place = np.arange(len(start)), every
             starts.append(start[found])
             lengths.append(np.full(len(found), length))
-            costs.append(cost)
-        start, length, cost = map(np.concatenate, (starts, lengths, costs))
-        order = np.argsort(start, kind="stable")
-        start, length, cost = start[order], length[order], cost[order]
+            places.append(place)
+        start, length, place = map(np.concatenate, (starts, lengths, places))
         bounds = np.cumsum([0, *map(len, items)])
-        at = start - bounds[np.searchsorted(bounds, start, side="right") - 1]
-        one = np.int64(1)
-        columns = [cost, at.astype(np.int32), length.astype(np.int32), (one << at) | (one << (at + length)),
-                   (one << (at + length)) - (one << (at + 1))]
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, bounds), pa.int32()),
+        item = np.repeat(np.arange(len(items)), np.diff(bounds))[start]
+        order = np.argsort((item << 40) | (self.rank[place] << 8) | (start - bounds[item]))
+        item, start, length, place = item[order], start[order], length[order], place[order]
+        at, one = start - bounds[item], np.int64(1)
+        columns = [self.cost[place], at.astype(np.int32), length.astype(np.int32),
+                   (one << at) | (one << (at + length)), (one << (at + length)) - (one << (at + 1)), self.late[place]]
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(item, np.arange(len(items) + 1)), pa.int32()),
                                         pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(EDGE)))
 
 
 EDGE = pa.struct([("cost", pa.float64()), ("at", pa.int32()), ("length", pa.int32()), ("ends", pa.int64()),
-                  ("inner", pa.int64())])
+                  ("inner", pa.int64()), ("late", pa.bool_())])
 # A row is a word part with its lattice (or, if very long, its ids), or a document as numbers of parts.
 TRAVELLING = pa.schema([("part", pa.string()), ("edges", pa.list_(EDGE)), ("doc_id", pa.int64()),
                         ("numbers", pa.list_(pa.int32())), ("mark", pa.int64())])
 
 
-class _Parts(dict):
-    """Numbers of each word's parts; a word seen for the first time is split where no piece holds both neighbours."""
-
-    def __init__(self, pairs: set[str]) -> None:
-        super().__init__()
-        self.pairs, self.number, self.new = pairs, {}, []
+class _Parts:
+    """Numbers texts by word parts: the runs of characters between which no piece reaches."""
 
-    def __missing__(self, word: str) -> list[int]:
-        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.pairs], len(word)]
-        found = []
-        for start, end in zip(cuts, cuts[1:]):
-            part = word[start:end]
-            if part not in self.number:
-                self.number[part] = len(self.number)
-                self.new.append(part)
-            found.append(self.number[part])
-        self[word] = found
-        return found
+    def __init__(self, model: PieceModel) -> None:
+        texts = [p for _, p, _ in model.pieces]
+        letters = sorted(set("".join(texts)))
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.size = len(letters) + 1
+        self.meet = np.zeros(self.size * self.size, dtype=bool)     # pairs of neighbours in any piece
+        first, second = zip(*{(p[i], p[i + 1]) for p in texts for i in range(len(p) - 1)})
+        self.meet[self._pairs(self._letters("".join(first)), self._letters("".join(second)))] = True
+        self.factor = np.random.default_rng(1).integers(0, 1 << 64, (2, max(self.size, LONGEST_WORD)), np.uint64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: defaultdict[int, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+
+    def _letters(self, text: str) -> np.ndarray:
+        return self.letter[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+
+    def _pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first * self.size + second
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Part numbers of all texts, where each text's numbers start, and the parts not seen before."""
+        joined, ends = "".join(texts), np.cumsum([0, *map(len, texts)])
+        letter = self._letters(joined)
+        cut = np.ones(len(letter) + 1, dtype=bool)
+        cut[1:-1] = ~self.meet[self._pairs(letter[:-1], letter[1:])]
+        cut[ends] = True
+        bounds = np.flatnonzero(cut)
+        start, size = bounds[:-1], np.diff(bounds)
+        place = np.arange(len(letter)) - np.repeat(start, size)
+        # A sum of letters, each times a random factor of its place, tells parts apart.
+        code = np.add.reduceat(self.factor[0][letter] * self.factor[1][np.minimum(place, LONGEST_WORD - 1)], start)
+        for i in np.flatnonzero((size > LONGEST_WORD) | (letter[start] == 0)):
+            code[i] = xxhash.xxh3_64_intdigest(joined[start[i]:start[i] + size[i]].encode("utf-8", "replace"))
+        order, codes = pd.factorize(code)
+        known = len(self.number)
+        numbers = np.fromiter(map(self.number.__getitem__, codes.tolist()), np.int32, len(codes))
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(order), prepend=-1))[numbers >= known]
+        return numbers[order], np.searchsorted(bounds, ends), [
+            joined[i:j] for i, j in zip(start[first].tolist(), bounds[first + 1].tolist())]
 
 
 def _mark(text: bytes) -> int:
@@ -195,19 +235,17 @@ def _lattices(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             schema=TRAVELLING)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, table, library = model.splitter(), _PieceTable(model), None
-        pairs = {p[i:i + 2] for _, p, _ in model.pieces for i in range(len(p) - 1)}
-        parts = _Parts(pairs)
+        parts, table, library = _Parts(model), _PieceTable(model), None
         for batch in batches:
-            for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                if len(parts) > REMEMBERED:
-                    parts = _Parts(pairs)
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            bounds = np.flatnonzero(np.diff(sizes // CHARACTERS_AT_ONCE, prepend=-1, append=-1))
+            for first, end in zip(bounds, bounds[1:]):
+                if len(parts.number) > REMEMBERED:
+                    parts.forget()
                     yield rows(part=[""])
-                some = batch.slice(first, DOCUMENTS_AT_ONCE)
+                some = batch.slice(first, end - first)
                 texts = [t or "" for t in some["text"].to_pylist()]
-                numbers = [np.fromiter(chain.from_iterable(map(parts.__getitem__, splitter.findall(
-                    SPACE + t.replace(" ", SPACE)))), np.int32) if t else np.zeros(0, np.int32) for t in texts]
-                new, parts.new = parts.new, []
+                numbers, starts, new = parts([t and SPACE + t.replace(" ", SPACE) for t in texts])
                 for start in range(0, len(new), PARTS_AT_ONCE):
                     own = new[start:start + PARTS_AT_ONCE]
                     ids = [None] * len(own)
@@ -219,7 +257,8 @@ def _lattices(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                             ids[i] = found[found.index(model.first_byte + 10) + 1:]
                     yield rows(part=own, numbers=ids,
                                edges=table.edges([p if len(p) <= LONGEST_WORD else "" for p in own]))
-                yield rows(doc_id=some["doc_id"], numbers=numbers, mark=[_mark(t.encode()) for t in texts])
+                yield rows(doc_id=some["doc_id"], mark=[_mark(t.encode()) for t in texts],
+                           numbers=pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(numbers)))
     return run
 
 
@@ -228,6 +267,7 @@ def _look_up(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         id_of, contents = {p: i for i, p, _ in model.pieces}, model.contents()
         ids_of: list[list[int]] = []
+        bytes_of: list[bytes] = []
 
         def ids(part: str, cuts: int) -> list[int]:
             found, start = [], 0
@@ -246,13 +286,14 @@ def _look_up(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     batch[c].to_pylist() for c in ("part", "cuts", "doc_id", "mark")])):
                 own = values[bounds[i]:bounds[i + 1]].tolist() if given[i] else None
                 if part == "":
-                    ids_of = []
+                    ids_of, bytes_of = [], []
                 elif part is not None:
                     ids_of.append(ids(part, cuts) if own is None else own)
+                    bytes_of.append(b"".join(map(contents.__getitem__, ids_of[-1])))
                 else:
-                    found = list(chain.from_iterable(map(ids_of.__getitem__, own)))
-                    back = b"".join(map(contents.__getitem__, found))[1:]
-                    docs.append((doc_id, np.array(found, np.int32), len(found), _mark(back) == mark))
+                    found = np.fromiter(chain.from_iterable(map(ids_of.__getitem__, own)), np.int32)
+                    back = b"".join(map(bytes_of.__getitem__, own))[1:]
+                    docs.append((doc_id, found, len(found), _mark(back) == mark))
             if docs:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(
@@ -273,7 +314,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     fold = _merge_fold() if model.is_bpe else _viterbi_fold()
     travelling = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _lattices(model), "part string, edges array<struct<cost: double, at: int, length: int, ends: long, inner: long>>,"
+        _lattices(model), "part string, edges array<struct<cost: double, at: int, length: int, ends: long, inner: long, late: boolean>>,"
                           " doc_id long, numbers array<int>, mark long")
         .withColumn("size", F.char_length("part")))
     cuts = F.expr(f"CASE WHEN size > 0 AND numbers IS NULL THEN {fold} END").alias("cuts")
