@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import forecast, quality
 from ledgerlight.plans.core import loan_position, monthly, prepared
-from ledgerlight.session import scratch_path
+from ledgerlight.session import scratch_path, written
 from ledgerlight.sources import catalog
 from ledgerlight.sources.tables import TableSet
 
@@ -33,8 +33,9 @@ def forecasts(t: TableSet, as_of=None) -> DataFrame:
     return forecast.borrower_forecasts(prepared(t, as_of), loan_position(t, as_of))
 
 
-def run_borrower_forecasts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return forecasts(TableSet(spark, root), as_of)
+def run_borrower_forecasts(spark: SparkSession, root: str, as_of=None, out_path: str | None = None) -> DataFrame:
+    """Liquidity forecasts of every borrower, stored as a table."""
+    return written(forecasts(TableSet(spark, root), as_of), "forecasts", out_path)
 
 
 def run_forecast_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -42,15 +43,14 @@ def run_forecast_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_forecast_json_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Strict-JSON forecast reports; written as JSON lines under ``out_path`` when given."""
-    reports = forecast.forecast_json(forecasts(TableSet(spark, root)))
-    if out_path:
-        write_reports(reports, out_path)
-    return reports
+    """One strict-JSON forecast report per borrower, stored for reading by borrower."""
+    path = out_path or scratch_path(spark, "forecast-reports")
+    write_reports(forecast.forecast_json(forecasts(TableSet(spark, root))), path)
+    return spark.read.schema("borrower_id string, json string").parquet(path)
 
 
 def write_reports(reports: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store (borrower_id, json) reports as text, bucketed by borrower for point reads."""
+    """Store (borrower_id, json) reports as Parquet, bucketed by borrower for point reads."""
     catalog.write_bucketed(reports, path, buckets)
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import cashflow, features, ledger, loans
-from ledgerlight.operators.transactions import latest_versions, prepared_transactions, prepared_transactions_table
+from ledgerlight.operators.transactions import prepared_transactions, prepared_transactions_table
+from ledgerlight.session import scratch_path, written
 from ledgerlight.sources.tables import TableSet
+from ledgerlight.streaming.ingest import merge_transactions
 
 
 def prepared(t: TableSet, as_of=None) -> DataFrame:
@@ -48,12 +50,8 @@ def run_loan_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def run_feature_table(spark: SparkSession, root: str, as_of=None, out_path: str | None = None) -> DataFrame:
-    """The model feature table; written to ``out_path`` (Parquet, replaced) when given."""
-    table = feature_rows(TableSet(spark, root), as_of)
-    if out_path:
-        table.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return table
+    """The model feature table, stored for the model jobs."""
+    return written(feature_rows(TableSet(spark, root), as_of), "feature-table", out_path)
 
 
 def run_feature_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +121,10 @@ def run_inflow_spike(spark: SparkSession, root: str) -> DataFrame:
     return cashflow.inflow_spike(monthly(TableSet(spark, root)))
 
 
-def run_upsert_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all statement lines into an empty current table (latest arrival per txn_id)."""
-    current = latest_versions(TableSet(spark, root).transactions)
-    return current.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+def run_upsert_transactions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all statement lines into the stored current table (latest arrival per txn_id).
+
+    Without ``table`` a new one is started.  Merging the same lines again changes nothing.
+    """
+    lines = TableSet(spark, root).transactions.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+    return merge_transactions(spark, table or scratch_path(spark, "current-transactions"), lines)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import cashflow, findings, matching, provenance, scoring
 from ledgerlight.plans.core import feature_rows, monthly, prepared
-from ledgerlight.session import cut_lineage
+from ledgerlight.session import cut_lineage, written
 from ledgerlight.sources.tables import TableSet
 
 
@@ -147,23 +147,16 @@ def run_evidence_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_evidence_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """All evidence findings as alerts; written to ``out_path`` (Parquet, replaced) when given."""
+    """All evidence findings as alerts, stored as a table."""
     e = Evidence(spark, root)
     alerts = findings.evidence_alerts(e.t.borrowers, e.duplicates, e.unsettled, e.gst_gaps, e.vendor_flags,
                                       e.shortfalls, e.spikes, e.signals, e.round_trips)
-    if out_path:
-        alerts.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return alerts
+    return written(alerts, "evidence-alerts", out_path)
 
 
 def run_provenance_edges(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """The edge table; written to ``out_path`` (Parquet, replaced) when given."""
-    edges = Evidence(spark, root).with_matches().edges()
-    if out_path:
-        edges.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return edges
+    """The edge table, stored for the graph and the dashboard."""
+    return written(Evidence(spark, root).with_matches().edges(), "provenance-edges", out_path)
 
 
 def run_revenue_claim(spark: SparkSession, root: str, period: str = "all") -> DataFrame:
@@ -211,13 +204,10 @@ def run_manual_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_persist_model_predictions(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """The model_predictions table; written whole to ``out_path`` (replacing it) when given."""
+    """The model_predictions table, stored whole."""
     e = Evidence(spark, root).with_matches()
     table = scoring.persisted_predictions(e.t.score_log, e.t.borrowers, e.score)
-    if out_path:
-        table.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return table
+    return written(table, "model-predictions", out_path)
 
 
 def _manual_review_sql() -> str:

@@ -1,13 +1,13 @@
 """Model jobs: split, preprocessing, training, evaluation, scoring, attribution
 and model-based stress over the raw tables of one folder.
 
-``ModelBundle`` trains once per session and folder (split, preprocessor, the
-three models) and saves the fitted artefacts under the shared folder.
+``ModelBundle`` holds one run's split, preprocessor and models, fits each when
+it is asked for, and saves the fitted artefacts under the shared folder.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlight import config as C
 from ledgerlight.operators import modeling, scoring, stress
 from ledgerlight.plans.core import feature_rows
-from ledgerlight.session import cut_lineage, scratch_path
+from ledgerlight.session import cut_lineage, scratch_path, written
 from ledgerlight.sources.tables import TableSet
 
 MODEL_NAMES = ("logistic", "random_forest", "gbt")
@@ -104,22 +104,25 @@ class ModelBundle:
         source = rows if rows is not None else modeling.with_vector(self.matrix, self.prep)
         return modeling.probability_of_default(self.model(name), source)
 
+    def held_out_scores(self, name: str) -> DataFrame:
+        return self.scores(name, self.test).select("borrower_id", F.lit(name).alias("model_name"), "pd",
+                                                   F.col(modeling.LABEL).cast("int").alias("y"))
+
     def test_auc(self, name: str) -> DataFrame:
-        scored = self.scores(name, self.test).select(F.lit(name).alias("model_name"), "pd",
-                                                     F.col(modeling.LABEL).cast("int").alias("y"))
-        return scoring.ranking_metrics(scored, ["model_name"])
+        return scoring.ranking_metrics(self.held_out_scores(name), ["model_name"])
 
 
 def run_stratified_split(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
-    return bundle or ModelBundle(spark, root).split.select("borrower_id", modeling.LABEL, "split")
+    return (bundle or ModelBundle(spark, root)).split.select("borrower_id", modeling.LABEL, "split")
 
 
 def run_class_weights(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
-    return bundle or ModelBundle(spark, root).weights
+    return (bundle or ModelBundle(spark, root)).weights
 
 
 def run_fit_preprocessor(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
-    return bundle or ModelBundle(spark, root).params
+    """Fitted preprocessing parameters, stored for reuse."""
+    return written((bundle or ModelBundle(spark, root)).params, "preprocessor")
 
 
 def run_transform_features(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
@@ -148,16 +151,16 @@ def run_train_gbt(spark: SparkSession, root: str, bundle: ModelBundle | None = N
 
 
 def run_train_default_models(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
+    """Fit and save the three models with their held-out scores; report each model's held-out quality."""
     b = bundle or ModelBundle(spark, root)
-    b.save(*MODEL_NAMES)
+    path = b.save(*MODEL_NAMES)
     counts = b.split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                          F.count_if(F.col("split") == "test").alias("test_rows"),
                          F.count_if((F.col("split") == "test") & (F.col(modeling.LABEL) == 1)).alias("test_positives"))
     totals = counts.first()
-    aucs = b.test_auc(MODEL_NAMES[0])
-    for name in MODEL_NAMES[1:]:
-        aucs = aucs.unionByName(b.test_auc(name))
-    return aucs.select(
+    held_out = reduce(DataFrame.unionByName, [b.held_out_scores(name) for name in MODEL_NAMES])
+    held_out = written(held_out, "held-out-scores", f"{path}/held_out_scores")
+    return scoring.ranking_metrics(held_out, ["model_name"]).select(
         "model_name", F.lit(totals["train_rows"]).cast("bigint").alias("train_rows"),
         F.lit(totals["test_rows"]).cast("bigint").alias("test_rows"),
         F.lit(totals["test_positives"]).cast("bigint").alias("test_positives"), "roc_auc")
@@ -232,7 +235,7 @@ def _contributions(b: ModelBundle, name: str) -> DataFrame:
 
 
 def run_global_importance(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
-    """Mean absolute contribution per model input over the training rows, ranked within each model."""
+    """Mean absolute contribution per model input over the training rows, ranked within each model and stored."""
     from pyspark.sql import Window
 
     b = bundle or ModelBundle(spark, root)
@@ -247,7 +250,8 @@ def run_global_importance(spark: SparkSession, root: str, bundle: ModelBundle |
         out = out.unionByName(p)
     rank = F.row_number().over(Window.partitionBy("model_name").orderBy(F.col("mean_abs_contribution").desc(),
                                                                         F.col("feature").asc()))
-    return out.select("model_name", "feature", "mean_abs_contribution", rank.cast("int").alias("rank"))
+    return written(out.select("model_name", "feature", "mean_abs_contribution", rank.cast("int").alias("rank")),
+                   "importance")
 
 
 def serving_trained_model(b: ModelBundle) -> str:

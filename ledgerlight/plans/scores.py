@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.columns import finite_or_null
 from ledgerlight.operators import scoring, stress
 from ledgerlight.operators.ledger import borrower_bands
 from ledgerlight.plans.core import feature_rows
+from ledgerlight.session import cut_lineage, scratch_path
 from ledgerlight.sources.tables import TableSet
 
 
@@ -28,8 +30,12 @@ def closed_form(t: TableSet) -> DataFrame:
     return scoring.closed_form_stress(t.score_log, feature_rows(t), t.stress_scenarios)
 
 
-def run_evaluate_models(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation(TableSet(spark, root))
+def run_evaluate_models(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Quality of each deployed model, also written as a JSON report in which non-finite values are null."""
+    metrics = cut_lineage(evaluation(TableSet(spark, root)))
+    report = metrics.select(*[finite_or_null(c).alias(c) if kind == "double" else c for c, kind in metrics.dtypes])
+    report.write.option("ignoreNullFields", False).json(report_path or scratch_path(spark, "model-metrics"))
+    return metrics
 
 
 def run_calibration_table(spark: SparkSession, root: str) -> DataFrame:

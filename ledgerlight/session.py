@@ -64,6 +64,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlight-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """The result stored as Parquet and read from there.
+
+    It goes to ``path``, which must not exist yet, or else to a new folder
+    under the shared checkpoint root; ``inputFiles()`` of the returned table
+    names the files.
+    """
+    path = path or scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives executor loss and truncates the plan."""
     checkpoint_root(df.sparkSession)

@@ -78,9 +78,14 @@ def borrower_dataset_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def replace_borrower_rows(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Stored rows of borrowers absent from the delivery, plus every delivered row (repeats kept)."""
-    affected = delivery.select("borrower_id").where(F.col("borrower_id").isNotNull()).distinct()
+def replace_borrower_rows(stored: DataFrame, delivery: DataFrame, borrowers: DataFrame | None = None) -> DataFrame:
+    """Stored rows of borrowers that are not redelivered, plus every delivered row (repeats kept).
+
+    ``borrowers`` (column borrower_id) names the redelivered ones; any without
+    a delivered row then lose their stored rows.  By default they are those
+    that the delivery holds.
+    """
+    affected = (delivery if borrowers is None else borrowers).select("borrower_id").dropna().distinct()
     kept = stored.join(affected, "borrower_id", "left_anti")
     return kept.unionByName(delivery.select(*stored.columns)).select(*stored.columns)
 
@@ -90,9 +95,8 @@ def bucket_column(buckets: int) -> F.Column:
 
 
 def write_bucketed(df: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store a borrower-keyed table partitioned by borrower bucket."""
-    df.withColumn("borrower_bucket", bucket_column(buckets)).write.mode("overwrite") \
-        .partitionBy("borrower_bucket").parquet(path)
+    """Store a borrower-keyed table at a new path, partitioned by borrower bucket."""
+    df.withColumn("borrower_bucket", bucket_column(buckets)).write.partitionBy("borrower_bucket").parquet(path)
 
 
 def replace_borrower_rows_in_place(spark: SparkSession, path: str, delivery: DataFrame, buckets: int = 64) -> None:
