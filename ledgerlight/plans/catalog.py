@@ -46,7 +46,7 @@ def run_forecast_json_export(spark: SparkSession, root: str, out_path: str | Non
     """One strict-JSON forecast report per borrower, stored for reading by borrower."""
     path = out_path or scratch_path(spark, "forecast-reports")
     write_reports(forecast.forecast_json(forecasts(TableSet(spark, root))), path)
-    return spark.read.schema("borrower_id string, json string").parquet(path)
+    return spark.read.schema("borrower_id string, json string").parquet(path).select("borrower_id", "json")
 
 
 def write_reports(reports: DataFrame, path: str, buckets: int = 64) -> None:
