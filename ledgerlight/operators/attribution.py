@@ -125,7 +125,7 @@ def tree_contributions(bundle, name: str) -> DataFrame:
     """Tree attribution of a trained ensemble of a ``ModelBundle`` for every borrower."""
     from ledgerlight.operators.modeling import with_vector
 
-    path = f"{bundle.saved_path}/{name}"
+    path = f"{bundle.save(name)}/{name}"
     kind = "gbt" if name == "gbt" else "random_forest"
     trees = _load_trees(bundle.spark, path, kind)
     scale = 1.0 if kind == "gbt" else 1.0 / max(len(trees), 1)
@@ -137,7 +137,7 @@ def tree_margin(bundle, name: str) -> DataFrame:
     """The ensemble margin the attributions add up to: raw score for boosting, class-1 probability for forests."""
     from ledgerlight.operators.modeling import with_vector
 
-    model = bundle.models[name]
+    model = bundle.model(name)
     scored = model.transform(with_vector(bundle.matrix, bundle.prep))
     if name == "gbt":
         margin = vector_to_array(F.col("rawPrediction"))[1]
