@@ -15,6 +15,7 @@ sets are then compared exactly, so every reported link is a true one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -27,10 +28,8 @@ from ledgerlight.sources.tables import read_table
 
 SHINGLE = 5
 POSITIONS = 64            # minwise values per signature
-TREES = 20
 DEPTH = 10                # levels after which a large node is compared in blocks instead
 NODE = 2500               # documents compared exhaustively
-LIKELY = 0.6              # signature agreement of pairs worth an exact look, 5 deviations below 0.85
 BLOCK_SHINGLES = 2_000_000
 
 _ODD = np.random.default_rng(2024).integers(1, 2 ** 63, POSITIONS + SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,14 +68,27 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key1", "key2", "signature"])
 
 
-def _first_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def tree_count(percent: int) -> int:
+    """Trees in which a pair at the threshold parts within five branchings every time once in a hundred thousand."""
+    return math.ceil(math.log(1e-5) / math.log1p(-min(percent / 100, 0.99) ** 5))
+
+
+def likely_agreement(percent: int) -> float:
+    """Signature agreement of pairs worth an exact look, 5.6 deviations below the threshold."""
+    share = percent / 100
+    return share - 5.6 * math.sqrt(share * (1 - share) / POSITIONS)
+
+
+def _first_nodes(trees: int):
     """The first branch of every document in every tree."""
-    for batch in batches:
-        if len(batch):
-            signatures = np.stack([np.frombuffer(s, np.uint32) for s in batch["signature"]])
-            tree = np.arange(TREES, dtype=np.uint64)
-            node = _step(np.broadcast_to(tree, (len(batch), TREES)).ravel(), np.repeat(signatures, TREES, axis=0))
-            yield pd.DataFrame({"node": node.view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), TREES)})
+    def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                signatures = np.stack([np.frombuffer(s, np.uint32) for s in batch["signature"]])
+                tree = np.arange(trees, dtype=np.uint64)
+                node = _step(np.broadcast_to(tree, (len(batch), trees)).ravel(), np.repeat(signatures, trees, axis=0))
+                yield pd.DataFrame({"node": node.view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), trees)})
+    return branch
 
 
 def _step(node: np.ndarray, signatures: np.ndarray) -> np.ndarray:
@@ -121,13 +133,17 @@ def _spanning(size: int, linked) -> list[tuple[int, int]]:
     return found
 
 
-def _likely_links(group: pd.DataFrame) -> pd.DataFrame | None:
-    if len(group) < 2:
-        return None
-    short = np.stack([np.frombuffer(s, np.uint8)[::4] for s in group["signature"]])
-    found = _spanning(len(group), lambda v, others: np.count_nonzero(short[others] == short[v], axis=1) >= LIKELY * POSITIONS)
-    ids = group["doc"].to_numpy()
-    return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"]) if found else None
+def _likely_links(percent: int):
+    least = likely_agreement(percent) * POSITIONS
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
+        if len(group) < 2:
+            return None
+        short = np.stack([np.frombuffer(s, np.uint8)[::4] for s in group["signature"]])
+        found = _spanning(len(group), lambda v, others: np.count_nonzero(short[others] == short[v], axis=1) >= least)
+        ids = group["doc"].to_numpy()
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"]) if found else None
+    return compare
 
 
 def _true_links(percent: int):
@@ -158,9 +174,9 @@ def _send_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [s.tobytes() for s in sets]})
 
 
-def _candidate_links(signed: DataFrame) -> DataFrame:
+def _candidate_links(signed: DataFrame, percent: int) -> DataFrame:
     """Likely links (a, b) between documents (doc, signature) that meet in a small node of some tree."""
-    nodes = stored(signed.mapInPandas(_first_nodes, "node long, doc long"), "nodes")
+    nodes = stored(signed.mapInPandas(_first_nodes(tree_count(percent)), "node long, doc long"), "nodes")
     sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(nodes.join(sizes, "node").join(signed, "doc").select("node", "doc", "signature", "size"), "shared")
     leaves = [shared.where(F.col("size") <= NODE)]
@@ -180,7 +196,7 @@ def _candidate_links(signed: DataFrame) -> DataFrame:
     for more in leaves[1:]:
         every = every.union(more)
     return (_in_blocks(every, "node", F.ceil(F.col("size") / NODE))
-            .mapInPandas(on_groups(["node", "i", "j"], _likely_links), "a long, b long").distinct())
+            .mapInPandas(on_groups(["node", "i", "j"], _likely_links(percent)), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
@@ -197,7 +213,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     classes = stored(profiles.where("n_shingles > 0").groupBy(*keys)
                      .agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature")), "classes")
 
-    likely = components(_candidate_links(classes.select("doc", "signature")))
+    likely = components(_candidate_links(classes.select("doc", "signature"), percent))
     members = likely.select(F.col("node").alias("doc"), F.col("component").alias("group"))
     # The list of members grows with the corpus, so it is never sent to every task.
     sets = stored(docs.select(F.col("doc_id").alias("doc"), "text").join(members.hint("merge"), "doc")
