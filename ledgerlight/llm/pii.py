@@ -154,7 +154,7 @@ AROUND = 160
 def train(docs: DataFrame, *, passages: int = 1500, hidden: int = 16, epochs: int = 10) -> Tagger | None:
     """Train on at most ``passages`` passages around digits and at signs, chosen by a hash of their text.
 
-    All documents are searched.  Returns None when no passage holds a labelled span.
+    All documents are searched.  A passage counts once however often it is repeated.  Returns None when no passage holds a labelled span.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +168,7 @@ def train(docs: DataFrame, *, passages: int = 1500, hidden: int = 16, epochs: in
             yield pd.DataFrame({"passage": pd.Series(rows, dtype=object)})
 
     chosen = (docs.select("text").where(F.col("text").rlike(SIGNAL.pattern)).mapInPandas(cut, "passage string")
-              .orderBy(F.xxhash64("passage", F.lit(23)), "passage").limit(passages))
+              .distinct().orderBy(F.xxhash64("passage", F.lit(23)), "passage").limit(passages))
     x, tags = training_windows([r.passage for r in chosen.collect()])
     if not tags.any():
         return None

@@ -82,6 +82,15 @@ def test_finds_and_masks(spark):
     assert masked[900].text is None and masked[902].text == odd[2][1]
 
 
+def test_repeated_passage_takes_one_place_in_the_sample(spark, monkeypatch):
+    texts = [f"write to user{i}@mail.example.com" for i in range(10)] + ["form 20417, all rights reserved"]
+    docs = spark.createDataFrame([(t,) for t in texts + texts[-1:] * 40], "text string")
+    seen, windows = [], pii.training_windows
+    monkeypatch.setattr(pii, "training_windows", lambda found: seen.extend(found) or windows(found))
+    assert pii.train(docs, passages=12, epochs=1) is not None
+    assert sorted(seen) == sorted(texts)
+
+
 def test_without_labelled_spans(spark):
     docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     assert pii.train(docs) is None
