@@ -17,7 +17,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.text import id_remainder, sample_per_class
@@ -163,6 +163,16 @@ def identify(docs: DataFrame, model: LanguageModel | None, *, close: float = 0.2
         predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def best_language(text: Column, model: LanguageModel) -> Column:
+    """The most likely language of each text, however close the second; null for null texts and those without a letter."""
+    def predict(texts: pd.Series) -> pd.Series:
+        profiles = map(ngram_profile, texts)
+        return pd.Series([None if p is None else model.languages[model.decode(p[None]).argmax()] for p in profiles],
+                         index=texts.index, dtype=object)
+
+    return F.pandas_udf(predict, "string")(text)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a quarter of the ids is held out of training."""
     docs = read_table(spark, folder, "documents")
