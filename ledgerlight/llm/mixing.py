@@ -76,14 +76,15 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document once per epoch in which the plan takes words of it.
 
     A document is never shortened; the one at a source's cut is delivered
-    whole.  All input columns are kept.
+    whole.  Documents without doc_id are told apart by their text.  All input
+    columns are kept.
     """
-    copies = (mixing_plan(docs, **options).where("taken > 0")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    copies = (mixing_plan(docs.select(key.alias("doc_id"), "source", "text"), **options).where("taken > 0")
               .groupBy(F.col("doc_id").alias("_id"))
               .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    return (docs.select(key.alias("_id"), F.struct("*").alias("document")).join(copies, "_id")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("document.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ SHINGLE = 5
 POSITIONS = 64            # minwise values per signature
 DEPTH = 10                # levels after which a large node is compared in blocks instead
 NODE = 2500               # documents compared exhaustively
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
+SENT_SHINGLES = 500_000   # handed to Spark at once
 
 _ODD = np.random.default_rng(2024).integers(1, 2 ** 63, POSITIONS + SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -85,9 +86,9 @@ def _first_nodes(trees: int):
         for batch in batches:
             if len(batch):
                 signatures = np.stack([np.frombuffer(s, np.uint32) for s in batch["signature"]])
-                tree = np.arange(trees, dtype=np.uint64)
-                node = _step(np.broadcast_to(tree, (len(batch), trees)).ravel(), np.repeat(signatures, trees, axis=0))
-                yield pd.DataFrame({"node": node.view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), trees)})
+                for tree in range(trees):
+                    node = _step(np.full(len(batch), tree, dtype=np.uint64), signatures)
+                    yield pd.DataFrame({"node": node.view(np.int64), "doc": batch["doc"]})
     return branch
 
 
@@ -169,9 +170,16 @@ def _true_links(percent: int):
 
 def _send_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
-        yield pd.DataFrame({"group": batch["group"], "doc": batch["doc"], "n": [len(s) for s in sets],
-                            "shingles": [s.tobytes() for s in sets]})
+        rows, held = [], 0
+        for group, doc, text in zip(batch["group"], batch["doc"], batch["text"]):
+            shingles = shingle_set(text)
+            rows.append((group, doc, len(shingles), shingles.tobytes()))
+            held += len(shingles)
+            if held > SENT_SHINGLES:
+                yield pd.DataFrame(rows, columns=["group", "doc", "n", "shingles"])
+                rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=["group", "doc", "n", "shingles"])
 
 
 def _candidate_links(signed: DataFrame, percent: int) -> DataFrame:
@@ -205,6 +213,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable over
     links, itself included) and kept (doc_id = component_id), one row per
     input row.  Texts without words, null ones included, link with nothing.
+    Every row needs a doc_id; rows that share one are read as one document.
     Other columns are ignored.
     """
     profiles = stored(docs.select("doc_id", "text").mapInPandas(

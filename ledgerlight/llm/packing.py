@@ -12,7 +12,10 @@ joined.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,9 +28,12 @@ from ledgerlight.llm.graph import stored
 from ledgerlight.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHE_BYTES = 32_000_000     # words remembered by a task with their ids
+CACHED_WORDS = 400_000       # words that a Python worker remembers with their ids
+LONGEST_CACHED = 40          # bytes
 SLICE_BYTES = 8_000_000      # ids handed to Spark at once
 
+_WORD_END = re.compile(rb"(?<=[a-z0-9])([.,;:!?]+)(?=\s)")
+
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "offset")])
 _STRETCH = pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                       ("pieces", pa.list_(_PIECE))])
@@ -41,11 +47,14 @@ def tokenizer_rules(folder: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
 def text_encoder(rules: str) -> Callable[[str], bytes]:
     """Function from a text to its ids as little-endian 32-bit numbers.
 
-    The tokenizer never joins characters across white space, so each word is
-    encoded once and remembered.
+    The tokenizer ignores case, never joins characters across white space and
+    never joins a letter or digit to a following punctuation mark.  So each
+    word is encoded once and remembered; when too many are held, the later half
+    is forgotten, since frequent words come early.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
@@ -53,21 +62,22 @@ def text_encoder(rules: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(rules)
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
-    held = 0
 
     def encode(text: str) -> bytes:
-        nonlocal held
-        words = text.encode("utf-8").split()
-        if held > CACHE_BYTES:
-            known.clear()
-            held = 0
+        nonlocal known
+        words = _WORD_END.sub(rb" \1", text.encode("utf-8").lower()).split()
         new = list(set(words).difference(known))
-        if new:
-            found = tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)
-            for word, ids in zip(new, found):
-                known[word] = np.array(ids.ids, dtype="<u4").tobytes()
-                held += 150 + len(word) + len(known[word])
-        return b"".join(map(known.__getitem__, words))
+        if not new:
+            return b"".join(map(known.__getitem__, words))
+        found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
+        known.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(new, found))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del known[word]
+        if len(known) > CACHED_WORDS:
+            known = dict(islice(known.items(), CACHED_WORDS // 2))
+        return ids
     return encode
 
 

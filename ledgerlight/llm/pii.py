@@ -241,41 +241,35 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     commas.  Null texts count as empty.  One row per input row; other columns
     are ignored.
     """
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text or ""
-                base = base_spans(text)
-                counts = [sum(s[2] == k for s in base) for k in range(len(KINDS))]
-                rows.append((doc_id, *counts, hashlib.sha256(written(base).encode()).hexdigest(),
-                             written(all_spans(text, base, tagger))))
-            yield pd.DataFrame(rows, columns=["doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "spans"])
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            text = text or ""
+            base = base_spans(text)
+            counts = [sum(s[2] == k for s in base) for k in range(len(KINDS))]
+            rows.append((*counts, hashlib.sha256(written(base).encode()).hexdigest(), written(all_spans(text, base, tagger))))
+        return pd.DataFrame(rows, columns=[*[f"n_{k}" for k in KINDS], "base_sha256", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    found = F.pandas_udf(find, "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    return docs.select("doc_id", found("text").alias("_found")).select("doc_id", "_found.*")
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """The documents with each found span replaced by its kind in angle brackets; all columns are kept."""
-    columns, place = docs.columns, docs.columns.index("text")
-
-    def mask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for text in batch.iloc[:, place]:
-                if text:
-                    parts, last = [], 0
-                    for start, end, kind in all_spans(text, base_spans(text), tagger):
-                        if start >= last:
-                            parts += [text[last:start], f"<{KINDS[kind]}>"]
-                        last = max(last, end)
-                    text = "".join([*parts, text[last:]])
-                texts.append(text)
-            batch.isetitem(place, pd.Series(texts, index=batch.index, dtype=object))
-            yield batch
-
-    return docs.select(*columns).mapInPandas(mask, docs.schema)
+    def mask(texts: pd.Series) -> pd.Series:
+        masked = []
+        for text in texts:
+            if text:
+                parts, last = [], 0
+                for start, end, kind in all_spans(text, base_spans(text), tagger):
+                    if start >= last:
+                        parts += [text[last:start], f"<{KINDS[kind]}>"]
+                    last = max(last, end)
+                text = "".join([*parts, text[last:]])
+            masked.append(text)
+        return pd.Series(masked, index=texts.index, dtype=object)
+
+    return docs.withColumn("text", F.pandas_udf(mask, "string")("text"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
