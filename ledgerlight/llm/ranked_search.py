@@ -31,6 +31,7 @@ from ledgerlight.llm.graph import on_groups, stored
 from ledgerlight.sources.tables import read_table
 
 SHARD_TERMS = 2_000_000      # terms, repeats counted, after which a shard is closed
+SENT_TERMS = 1_000_000       # distinct query terms up to which they are sent to the lists, not the lists to them
 QUERIES_AT_ONCE = 512        # queries scored together in one group
 RANGE = 1024                 # documents judged together by their bound
 SHORT = 0.05                 # lists that together hold at most this share of a shard's documents are summed first
@@ -181,6 +182,7 @@ def search(index: DataFrame, queries: DataFrame, *, k: int = 20) -> DataFrame:
                    .mapInArrow(_query_terms, "query_id long, term string")
                    .groupBy("term", "query_id").agg(F.count("*").alias("times")), "query-terms")
     wanted = asked.select("term").distinct().union(index.sparkSession.createDataFrame([(ALL_DOCUMENTS,)], "term string"))
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_TERMS else wanted
     lists = stored(index.join(wanted, "term"), "term-lists")
     corpus = lists.where(F.col("term") == ALL_DOCUMENTS).agg(F.sum("df").alias("n"), F.sum("total").alias("l")).first()
     documents, occurrences = corpus["n"] or 0, corpus["l"] or 1
