@@ -9,7 +9,7 @@ from the raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight import config as C
@@ -18,7 +18,7 @@ from ledgerlight.functions.columns import MONEY, money, zero_money
 FLOW_COLUMNS = ("inflow", "outflow", "input_cost", "opex", "debt_service", "other_outflow")
 
 
-def _flows(prepared: DataFrame) -> DataFrame:
+def _flows(prepared: DataFrame, *extra: Column) -> DataFrame:
     amt = money("amount")
     zero = zero_money()
     inflow = F.when(F.col("direction") == "inflow", amt).otherwise(zero)
@@ -31,31 +31,51 @@ def _flows(prepared: DataFrame) -> DataFrame:
     return prepared.select(
         "borrower_id", "txn_date",
         inflow.alias("inflow"), outflow.alias("outflow"), input_cost.alias("input_cost"),
-        opex.alias("opex"), debt.alias("debt_service"), other.alias("other_outflow"),
+        opex.alias("opex"), debt.alias("debt_service"), other.alias("other_outflow"), *extra,
     )
 
 
-def _densify(agg: DataFrame, period: str, step: str, value_cols: tuple[str, ...]) -> DataFrame:
-    spans = agg.groupBy("borrower_id").agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
-    calendar = spans.select(
-        "borrower_id", F.explode(F.sequence("_first", "_last", F.expr(f"interval 1 {step}"))).alias(period))
-    dense = calendar.join(agg, ["borrower_id", period], "left")
-    return dense.select("borrower_id", period,
+def _densify(agg: DataFrame, period: str, step: str, value_cols: tuple[str, ...],
+             keys: tuple[str, ...] = ("borrower_id",)) -> DataFrame:
+    spans = agg.groupBy(*keys).agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
+    calendar = spans.select(*keys, F.explode(F.sequence("_first", "_last", F.expr(f"interval 1 {step}"))).alias(period))
+    dense = calendar.join(agg, [*keys, period], "left")
+    return dense.select(*keys, period,
                         *[F.coalesce(F.col(c), zero_money()).cast(MONEY).alias(c) for c in value_cols])
 
 
 def monthly_cashflow(prepared: DataFrame) -> DataFrame:
     """Per borrower and month (first to last active month, gaps zero): inflow, outflow, split, net."""
     flows = _flows(prepared).withColumn("month", F.trunc("txn_date", "MM"))
-    agg = flows.groupBy("borrower_id", "month").agg(*[F.sum(c).alias(c) for c in FLOW_COLUMNS])
-    dense = _densify(agg, "month", "month", FLOW_COLUMNS)
+    return _by_month(flows, ("borrower_id",))
+
+
+def _by_month(flows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    agg = flows.groupBy(*keys, "month").agg(*[F.sum(c).alias(c) for c in FLOW_COLUMNS])
+    dense = _densify(agg, "month", "month", FLOW_COLUMNS, keys)
     return dense.select(
-        "borrower_id", "month", "inflow", "outflow",
+        *keys, "month", "inflow", "outflow",
         (F.col("inflow") - F.col("outflow")).cast(MONEY).alias("net_cashflow"),
         "input_cost", "opex", "debt_service", "other_outflow",
     )
 
 
+def party_months(prepared: DataFrame) -> DataFrame:
+    """Sums per borrower, month and counterparty: the flows, the number of lines and their amounts.
+
+    Monthly tables, counterparty shares and line counts up to any month end
+    follow from these sums without another pass over the lines.
+    """
+    flows = _flows(prepared, F.trunc("txn_date", "MM").alias("month"), F.col("counterparty_id"), money("amount").alias("amount"))
+    return flows.groupBy("borrower_id", "month", "counterparty_id").agg(
+        *[F.sum(c).alias(c) for c in (*FLOW_COLUMNS, "amount")], F.count("*").alias("lines"))
+
+
+def monthly_cashflow_as_of(dated: DataFrame) -> DataFrame:
+    """``monthly_cashflow`` per as_of date, from sums that carry the dates they count for."""
+    return _by_month(dated, ("borrower_id", "as_of"))
+
+
 def daily_cashflow(prepared: DataFrame) -> DataFrame:
     """Per borrower and day (first to last txn_date, empty days zero): inflow, outflow, net."""
     flows = _flows(prepared).withColumnRenamed("txn_date", "day")

@@ -10,11 +10,15 @@ calendar and no ordering inside a group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight import config as C
 from ledgerlight.functions.columns import finite_or_null, money, upper_trim, zero_money
+from ledgerlight.session import cut_lineage
 
 
 def ema_levels(prepared: DataFrame, alpha: float = C.EMA_ALPHA) -> DataFrame:
@@ -26,12 +30,16 @@ def ema_levels(prepared: DataFrame, alpha: float = C.EMA_ALPHA) -> DataFrame:
     daily = prepared.groupBy("borrower_id", F.col("txn_date").alias("day")).agg(
         F.sum(inflow).cast("double").alias("inflow"), F.sum(outflow).cast("double").alias("outflow"),
         F.sum(F.when(ok, inflow - outflow).otherwise(zero_money())).alias("balance_part"))
-    spans = daily.groupBy("borrower_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    staged = daily.join(spans, "borrower_id")
+    return _levels(daily, ["borrower_id"], alpha)
+
+
+def _levels(daily: DataFrame, keys: list[str], alpha: float) -> DataFrame:
+    spans = daily.groupBy(*keys).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    staged = daily.join(spans, keys)
     lag = F.datediff(F.col("_last"), F.col("day")).cast("double")
     decay = F.pow(F.lit(1.0 - alpha), lag)
     weight = F.when(F.col("day") == F.col("_first"), decay).otherwise(alpha * decay)
-    return staged.groupBy("borrower_id").agg(
+    return staged.groupBy(*keys).agg(
         F.sum(weight * F.col("inflow")).alias("ema_inflow"), F.sum(weight * F.col("outflow")).alias("ema_outflow"),
         F.sum("balance_part").cast("double").alias("balance"))
 
@@ -57,6 +65,35 @@ def borrower_forecasts(prepared: DataFrame, loans: DataFrame) -> DataFrame:
                          pressure.alias("liquidity_pressure"))
 
 
+def forecast_backtest(prepared: DataFrame, month_ends: Sequence[dt.date], alpha: float = C.EMA_ALPHA) -> DataFrame:
+    """Forecasts as they would have been made at each month end, next to the flows that followed.
+
+    ``prepared`` holds each line's first ``ingested_at``: a forecast uses the
+    lines that had happened and arrived by its date.  Daily sums by day of
+    arrival serve all dates and horizons.
+    """
+    daily = cut_lineage(prepared.groupBy("borrower_id", F.col("txn_date").alias("day"), F.to_date("ingested_at").alias("arrived")).agg(
+        *[F.sum(F.when(F.col("direction") == d, money("amount")).otherwise(zero_money())).alias(d) for d in ("inflow", "outflow")]))
+    known = F.filter(F.array(*[F.lit(d) for d in month_ends]), lambda d: (d >= F.col("day")) & (d >= F.col("arrived")))
+    keys = ["borrower_id", "as_of"]
+    series = daily.withColumn("as_of", F.explode(known)).groupBy(*keys, "day").agg(
+        F.sum("inflow").cast("double").alias("inflow"), F.sum("outflow").cast("double").alias("outflow"),
+        F.lit(0).alias("balance_part"))
+    spans = F.array(*[F.struct(F.lit(d).alias("as_of"), F.lit(h).alias("horizon_days"))
+                      for d in month_ends for h in C.FORECAST_HORIZONS])
+    follows = F.filter(spans, lambda s: (F.col("day") > s["as_of"]) & (F.col("day") <= F.date_add(s["as_of"], s["horizon_days"])))
+    actual = (daily.select("borrower_id", "inflow", "outflow", F.explode(follows).alias("s"))
+              .groupBy("borrower_id", "s.as_of", "s.horizon_days")
+              .agg(F.sum("inflow").cast("double").alias("actual_inflow"), F.sum("outflow").cast("double").alias("actual_outflow")))
+    made = _levels(series, keys, alpha).withColumn("horizon_days", F.explode(F.array(*[F.lit(h) for h in C.FORECAST_HORIZONS])))
+    sums = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("actual_inflow", "actual_outflow")}
+    expected = {d: F.col(f"ema_{d}") * F.col("horizon_days") for d in ("inflow", "outflow")}
+    return made.join(actual, [*keys, "horizon_days"], "left").select(
+        *keys, "horizon_days", expected["inflow"].alias("expected_inflow"), sums["actual_inflow"].alias("actual_inflow"),
+        expected["outflow"].alias("expected_outflow"), sums["actual_outflow"].alias("actual_outflow"),
+        (expected["inflow"] - expected["outflow"] - (sums["actual_inflow"] - sums["actual_outflow"])).alias("net_error"))
+
+
 def forecast_pivot(forecasts: DataFrame) -> DataFrame:
     """One row per borrower: inflow, outflow and balance at 30, 60 and 90 days."""
     h = C.FORECAST_HORIZONS

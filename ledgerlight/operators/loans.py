@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import money, upper_trim
@@ -20,28 +21,43 @@ def loan_summary(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame,
         cut = F.lit(as_of).cast("date")
         reps = reps.where(F.col("due_date") <= cut)
         book = book.where(F.col("disbursal_date") <= cut)
-    reps = reps.dropDuplicates(["repayment_id"])
-    book = book.dropDuplicates(["loan_id"])
-    per_loan_reps = reps.groupBy("loan_id").agg(
+    return _positions(borrowers.select("borrower_id").distinct(), book.dropDuplicates(["loan_id"]),
+                      reps.dropDuplicates(["repayment_id"]))
+
+
+def loan_history(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """``loan_summary`` as of each of several dates, with the column as_of."""
+    every = F.array(*[F.lit(d) for d in dates])
+    reps = (repayments.select("repayment_id", "loan_id", "due_date", "paid_amount", "days_past_due", "status")
+            .dropDuplicates(["repayment_id"])
+            .withColumn("as_of", F.explode(F.filter(every, lambda d: d >= F.col("due_date")))))
+    book = (loans.select("loan_id", "borrower_id", "disbursal_date", "principal", "emi").dropDuplicates(["loan_id"])
+            .withColumn("as_of", F.explode(F.filter(every, lambda d: d >= F.col("disbursal_date")))))
+    ids = borrowers.select("borrower_id").distinct().withColumn("as_of", F.explode(every))
+    return _positions(ids, book, reps, ["as_of"])
+
+
+def _positions(ids: DataFrame, book: DataFrame, reps: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
+    keys = ["borrower_id", *dates]
+    per_loan_reps = reps.groupBy("loan_id", *dates).agg(
         F.sum(money("paid_amount")).alias("paid"),
         F.count_if(upper_trim("status") == "MISSED").alias("missed"),
         F.max(F.coalesce(F.col("days_past_due"), F.lit(0.0))).alias("max_dpd"),
     )
-    per_loan = book.join(per_loan_reps, "loan_id", "left").select(
-        "borrower_id", F.col("emi").cast("double").alias("emi"),
+    per_loan = book.join(per_loan_reps, ["loan_id", *dates], "left").select(
+        *keys, F.col("emi").cast("double").alias("emi"),
         F.greatest(money("principal") - F.coalesce(F.col("paid"), F.lit(0)), F.lit(0)).alias("outstanding"),
         F.coalesce(F.col("missed"), F.lit(0)).alias("missed"),
         F.coalesce(F.col("max_dpd"), F.lit(0.0)).alias("max_dpd"),
     )
-    per_borrower = per_loan.groupBy("borrower_id").agg(
+    per_borrower = per_loan.groupBy(*keys).agg(
         F.sum(F.when(F.col("outstanding") > 0, F.col("emi")).otherwise(F.lit(0.0))).alias("monthly_emi"),
         F.sum("outstanding").alias("outstanding_balance"),
         F.sum("missed").alias("missed_payments"),
         F.max("max_dpd").alias("max_dpd"),
     )
-    ids = borrowers.select("borrower_id").distinct()
-    return ids.join(per_borrower, "borrower_id", "left").select(
-        "borrower_id",
+    return ids.join(per_borrower, keys, "left").select(
+        *keys,
         F.coalesce(F.col("monthly_emi"), F.lit(0.0)).cast("double").alias("monthly_emi"),
         F.coalesce(F.col("outstanding_balance").cast("double"), F.lit(0.0)).alias("outstanding_balance"),
         F.coalesce(F.col("missed_payments"), F.lit(0)).cast("bigint").alias("missed_payments"),
@@ -90,6 +106,51 @@ def default_label(borrowers: DataFrame, loans: DataFrame, repayments: DataFrame,
                       F.when(run >= min_run, 1).otherwise(0).cast("int").alias("default_label"))
 
 
+def repayment_vintages(loans: DataFrame, repayments: DataFrame, as_of: dt.date | str = "2024-12-31") -> DataFrame:
+    """Share of each quarter's loans that had defaulted by each month on book.
+
+    A loan defaults with the second of two adjacent missed instalments.  Loans
+    count for a month only once they are that old at ``as_of``.
+    """
+    cut = F.lit(as_of).cast("date")
+
+    def months(start: str, end: Column | str) -> Column:
+        end = F.col(end) if isinstance(end, str) else end
+        return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+
+    book = (loans.select("loan_id", "disbursal_date").where(F.col("disbursal_date") <= cut).dropDuplicates(["loan_id"]))
+    missed = upper_trim("status") == "MISSED"
+    by_due = Window.partitionBy("loan_id").orderBy("due_date", "repayment_id")
+    second = (repayments.select("repayment_id", "loan_id", "due_date", "status").where(F.col("due_date") <= cut)
+              .dropDuplicates(["repayment_id"]).withColumn("_again", missed & F.lag(missed).over(by_due))
+              .where("_again").groupBy("loan_id").agg(F.min("due_date").alias("defaulted_on")))
+    # Loans of one quarter, age and default month are counted before any month on book is spelt out.
+    counted = (book.join(second, "loan_id", "left")
+               .groupBy(F.trunc("disbursal_date", "quarter").alias("cohort"), months("disbursal_date", cut).alias("age"),
+                        months("disbursal_date", "defaulted_on").alias("default_month")).agg(F.count("*").alias("n"))
+               .where("age > 0").withColumn("months_on_book", F.explode(F.sequence(F.lit(1), F.col("age")))))
+    defaulted = F.coalesce(F.sum(F.when(F.col("default_month") <= F.col("months_on_book"), F.col("n"))), F.lit(0))
+    return counted.groupBy("cohort", "months_on_book").agg(
+        F.sum("n").alias("loans"), defaulted.alias("defaulted"), (defaulted / F.sum("n")).alias("default_share"))
+
+
+REPAYMENT_VINTAGES_SQL = """
+WITH r AS (SELECT DISTINCT repayment_id, loan_id, due_date, upper(trim(status)) = 'MISSED' AS missed FROM repayments
+           WHERE due_date <= DATE '2024-12-31'),
+p AS (SELECT loan_id, due_date, missed AND lag(missed) OVER (PARTITION BY loan_id ORDER BY due_date, repayment_id) AS again FROM r),
+d AS (SELECT loan_id, min(due_date) AS defaulted_on FROM p WHERE again GROUP BY loan_id),
+l AS (SELECT loan_id, min(disbursal_date) AS disbursal_date FROM loans WHERE disbursal_date <= DATE '2024-12-31' GROUP BY loan_id),
+b AS (SELECT CAST(date_trunc('quarter', disbursal_date) AS DATE) AS cohort,
+             date_diff('month', disbursal_date, DATE '2024-12-31') AS age,
+             date_diff('month', disbursal_date, defaulted_on) AS default_month
+      FROM l LEFT JOIN d USING (loan_id)),
+k AS (SELECT *, unnest(generate_series(1, age)) AS months_on_book FROM b WHERE age > 0)
+SELECT cohort, CAST(months_on_book AS INTEGER) AS months_on_book, count(*) AS loans,
+       count(*) FILTER (WHERE default_month <= months_on_book) AS defaulted,
+       count(*) FILTER (WHERE default_month <= months_on_book) / count(*) AS default_share
+FROM k GROUP BY cohort, months_on_book
+"""
+
 # Equivalent DuckDB SQL for the loan position and the instalment schedule.
 LOAN_SUMMARY_SQL = """
 WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repayment_id ORDER BY repayment_id) AS rn

@@ -41,7 +41,7 @@ def prepared_invoices(invoices: DataFrame, borrowers: DataFrame) -> DataFrame:
            .join(borrowers.select("borrower_id"), "borrower_id", "left_semi")
            .where(F.col("invoice_date").isNotNull()))
     return inv.select("invoice_id", "borrower_id", invoice_kind("invoice_type").alias("invoice_type"),
-                      "invoice_number", "counterparty_id", "counterparty_name", "invoice_date",
+                      "invoice_number", "counterparty_id", "counterparty_name", "invoice_date", "due_date",
                       F.col("amount").cast("double").alias("amount"),
                       F.col("total_amount").cast("double").alias("total_amount"), "item",
                       F.col("quantity").cast("double").alias("quantity"))

@@ -135,7 +135,12 @@ def fit_preprocessor(train_rows: DataFrame, numeric: Sequence[str] = C.FEATURE_C
     filled = long.join(all_cols, "input_column").select(
         "input_column", F.coalesce(clip(F.col("value")), F.col("median")).alias("x"))
     moments = filled.groupBy("input_column").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("_std"))
-    numeric_params = bounds.join(moments, "input_column").select(
+    spark = train_rows.sparkSession
+
+    def inputs(names: Sequence[str]) -> DataFrame:  # one row each, also for those without any value
+        return spark.createDataFrame([(n,) for n in names], "input_column string")
+
+    numeric_params = inputs(numeric).join(bounds.join(moments, "input_column"), "input_column", "left").select(
         "input_column", F.lit("numeric").alias("kind"), "q01", "q99", "median", "mean",
         F.when(F.col("_std") == 0, F.lit(1.0)).otherwise(F.col("_std")).alias("std"),
         F.lit(None).cast("string").alias("mode"), F.lit(None).cast("array<string>").alias("categories"))
@@ -149,10 +154,10 @@ def fit_preprocessor(train_rows: DataFrame, numeric: Sequence[str] = C.FEATURE_C
         cat_params = counts.groupBy("input_column").agg(
             F.min_by("value", F.struct((-F.col("n")).alias("k"), F.col("value"))).alias("mode"),
             F.array_sort(F.collect_list("value")).alias("categories"))
-        parts.append(cat_params.select(
+        parts.append(inputs(categorical).join(cat_params, "input_column", "left").select(
             "input_column", F.lit("categorical").alias("kind"),
             *[F.lit(None).cast("double").alias(c) for c in ("q01", "q99", "median", "mean", "std")],
-            "mode", "categories"))
+            "mode", F.coalesce("categories", F.array().cast("array<string>")).alias("categories")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -170,8 +175,9 @@ class Preprocessor:
     def from_params(params: DataFrame, numeric: Sequence[str] = C.FEATURE_COLUMNS,
                     categorical: Sequence[str] = C.CATEGORICAL_INPUTS) -> "Preprocessor":
         rows = {r["input_column"]: r for r in params.collect()}
-        num = tuple((c, rows[c]["q01"], rows[c]["q99"], rows[c]["median"], rows[c]["mean"], rows[c]["std"])
-                    for c in numeric if c in rows)
+        # An input without any training value tells nothing and is 0 for every row.
+        num = tuple((c, *((rows[c][p] for p in ("q01", "q99", "median", "mean", "std")) if rows[c]["std"] is not None
+                          else (0.0, 0.0, 0.0, 0.0, 1.0))) for c in numeric if c in rows)
         cat = tuple((c, rows[c]["mode"], tuple(rows[c]["categories"] or ())) for c in categorical if c in rows)
         return Preprocessor(num, cat)
 

@@ -74,6 +74,18 @@ def _rate(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den).otherwise(F.lit(0.0))
 
 
+def distribution_gap(counts: DataFrame, group_cols: Sequence[str], value: str, first: str, second: str) -> DataFrame:
+    """Largest difference (ks) between the shares of two sets of rows at or below any value, per group.
+
+    ``first`` and ``second`` count each set's rows with a value; ks is null if a set is empty.
+    """
+    steps = counts.groupBy(*group_cols, value).agg(F.sum(first).alias("a"), F.sum(second).alias("b"))
+    totals = steps.groupBy(*group_cols).agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
+    gap = F.abs(F.try_divide("below_a", "all_a") - F.try_divide("below_b", "all_b"))
+    return (running_totals(steps, group_cols, [F.col(value).asc()], {"below_a": "a", "below_b": "b"})
+            .join(totals, list(group_cols)).groupBy(*group_cols).agg(F.max(gap).alias("ks")))
+
+
 def evaluate_models(score_log: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Per deployed model: confusion counts at 0.5, precision/recall/F1, ROC-AUC, AP, Brier, KS."""
     scored = labelled_scores(score_log, borrowers)

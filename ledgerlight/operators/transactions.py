@@ -54,8 +54,8 @@ def prepared_transactions(transactions: DataFrame, as_of: dt.date | str | None =
     inflow/outflow direction, lower-case category (not trimmed), optional
     ``txn_date <= as_of`` cut.  Status is kept as given.
     """
-    needed = ("txn_id", "borrower_id", "txn_date", "txn_hour", "amount", "direction", "txn_type",
-              "counterparty_id", "status", "ingested_at", *extra)
+    needed = tuple(dict.fromkeys(("txn_id", "borrower_id", "txn_date", "txn_hour", "amount", "direction", "txn_type",
+                                  "counterparty_id", "status", "ingested_at", *extra)))
     first = first_arrivals(transactions.select(*needed), needed)
     out = first.where(F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
     if as_of is not None:

@@ -117,6 +117,12 @@ def run_default_label(spark: SparkSession, root: str) -> DataFrame:
     return loans.default_label(t.borrowers, t.loans, t.repayments)
 
 
+def run_repayment_vintages(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Default curves by the quarter in which loans were disbursed."""
+    t = TableSet(spark, root)
+    return loans.repayment_vintages(t.loans, t.repayments, as_of)
+
+
 def run_inflow_spike(spark: SparkSession, root: str) -> DataFrame:
     return cashflow.inflow_spike(monthly(TableSet(spark, root)))
 

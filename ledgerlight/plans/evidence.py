@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.operators import cashflow, findings, matching, provenance, scoring
+from ledgerlight.operators import cashflow, findings, matching, provenance, receivables, scoring
 from ledgerlight.plans.core import feature_rows, monthly, prepared
 from ledgerlight.session import cut_lineage, written
+from ledgerlight.sources.catalog import demo_borrowers
 from ledgerlight.sources.tables import TableSet
 
 
@@ -70,6 +71,10 @@ class Evidence:
     def round_trips(self) -> DataFrame:
         return findings.round_trip_transfers(prepared(self.t))
 
+    def alerts(self) -> DataFrame:
+        return findings.evidence_alerts(self.t.borrowers, self.duplicates, self.unsettled, self.gst_gaps, self.vendor_flags,
+                                        self.shortfalls, self.spikes, self.signals, self.round_trips)
+
     @cached_property
     def score(self) -> DataFrame:
         return findings.evidence_score(self.t.borrowers, self.invoices, self.bank, self.gst, self.stock,
@@ -148,10 +153,19 @@ def run_evidence_score(spark: SparkSession, root: str) -> DataFrame:
 
 def run_evidence_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """All evidence findings as alerts, stored as a table."""
+    return written(Evidence(spark, root).alerts(), "evidence-alerts", out_path)
+
+
+def run_demo_borrowers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """One clean borrower and one for each kind of alert."""
+    e = Evidence(spark, root)
+    return demo_borrowers(e.t.borrowers, cut_lineage(e.alerts()), n)
+
+
+def run_receivables_ageing(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    """What each customer owes each borrower, by days past due."""
     e = Evidence(spark, root)
-    alerts = findings.evidence_alerts(e.t.borrowers, e.duplicates, e.unsettled, e.gst_gaps, e.vendor_flags,
-                                      e.shortfalls, e.spikes, e.signals, e.round_trips)
-    return written(alerts, "evidence-alerts", out_path)
+    return receivables.receivables_ageing(e.invoices, prepared(e.t), as_of)
 
 
 def run_provenance_edges(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

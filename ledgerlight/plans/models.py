@@ -7,8 +7,12 @@ it is asked for, and saves the fitted artefacts under the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,6 @@ from ledgerlight.session import cut_lineage, scratch_path, written
 from ledgerlight.sources.tables import TableSet
 
 MODEL_NAMES = ("logistic", "random_forest", "gbt")
-# Deployed model names mapped to the models trained here.
-SERVING_TO_TRAINED = {"logistic": "logistic", "random_forest": "random_forest", "lightgbm": "gbt", "gbt": "gbt"}
 
 
 class ModelBundle:
@@ -255,11 +257,11 @@ def run_global_importance(spark: SparkSession, root: str, bundle: ModelBundle |
 
 
 def serving_trained_model(b: ModelBundle) -> str:
-    from ledgerlight.plans.scores import serving_model
-
-    rows = serving_model(b.t).collect()
-    deployed = rows[0]["model_name"] if rows else "logistic"
-    return SERVING_TO_TRAINED.get(deployed, "logistic")
+    """The model with the largest held-out ROC-AUC, ties to the first name."""
+    b.fit(*MODEL_NAMES)
+    held_out = reduce(DataFrame.unionByName, [b.held_out_scores(name) for name in MODEL_NAMES])
+    quality = scoring.ranking_metrics(held_out, ["model_name"])
+    return quality.orderBy(F.col("roc_auc").desc_nulls_last(), "model_name").first()["model_name"]
 
 
 def run_local_explanations(spark: SparkSession, root: str, bundle: ModelBundle | None = None) -> DataFrame:
@@ -343,12 +345,21 @@ def run_tree_attribution(spark: SparkSession, root: str, bundle: ModelBundle | N
     return out.select("model_name", "borrower_id", "feature", "value", "contribution", "base_value")
 
 
-def load_models(path: str) -> dict:
-    """Models saved by ``ModelBundle.save`` (preprocessor parameters and feature names stay as Parquet)."""
-    from pyspark.ml.classification import (
-        GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
-    )
+@dataclass(frozen=True)
+class SavedModel:
+    """A default model and its preprocessing, as ``ModelBundle.save`` stored them."""
+
+    prep: modeling.Preprocessor
+    model: Model
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, name: str = "logistic") -> SavedModel:
+        kinds = {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
+                 "gbt": GBTClassificationModel}
+        return SavedModel(modeling.Preprocessor.from_params(spark.read.parquet(f"{path}/preprocessor")),
+                          kinds[name].load(f"{path}/{name}"))
 
-    return {"logistic": LogisticRegressionModel.load(f"{path}/logistic"),
-            "random_forest": RandomForestClassificationModel.load(f"{path}/random_forest"),
-            "gbt": GBTClassificationModel.load(f"{path}/gbt")}
+    def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Probability of default (pd) of rows with the 24 features and the borrower's categories."""
+        matrix = modeling.with_vector(modeling.design_matrix(rows, self.prep, keep=keep), self.prep)
+        return modeling.probability_of_default(self.model, matrix).select(*keep, "pd")

@@ -1,20 +1,24 @@
 """Catalogue jobs: typed copies of the raw tables, counts, borrower extracts,
 borrower-level replacement, and the borrower list.
 
-Stored tables are Parquet folders.  ``write_bucketed`` partitions a table by
-``borrower_bucket = pmod(xxhash64(borrower_id), buckets)`` so that replacing
-a set of borrowers rewrites only their buckets (dynamic partition overwrite).
+Stored tables are Parquet folders.  Tables in which borrowers' rows are replaced
+are versioned (``ledgerlight.sources.versioned``), so that only the buckets of
+those borrowers are written again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.ordered import top_n_per_group
 from ledgerlight.session import cut_lineage
 from ledgerlight.sources.tables import RAW_TABLES, TableSet, read_declared
+from ledgerlight.sources.versioned import VersionedTable
 
 BORROWER_TABLES = ("borrowers", "transactions", "invoices", "gst_records", "inventory", "borrower_vendors",
                    "loans", "repayments", "score_log")
@@ -26,8 +30,6 @@ def load_raw_tables(spark: SparkSession, root: str, out_root: str,
 
     Tables are independent, so their jobs run concurrently.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     def load(name: str) -> tuple[str, int, int]:
         typed = read_declared(spark, root, name)
         rows_read = typed.count()
@@ -90,29 +92,34 @@ def replace_borrower_rows(stored: DataFrame, delivery: DataFrame, borrowers: Dat
     return kept.unionByName(delivery.select(*stored.columns)).select(*stored.columns)
 
 
-def bucket_column(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("borrower_id")), F.lit(buckets)).cast("int")
-
-
 def write_bucketed(df: DataFrame, path: str, buckets: int = 64) -> None:
     """Store a borrower-keyed table at a new path, partitioned by borrower bucket."""
-    df.withColumn("borrower_bucket", bucket_column(buckets)).write.partitionBy("borrower_bucket").parquet(path)
+    bucket = F.pmod(F.xxhash64(F.col("borrower_id")), F.lit(buckets)).cast("int")
+    df.withColumn("borrower_bucket", bucket).write.partitionBy("borrower_bucket").parquet(path)
+
 
+def redeliver(spark: SparkSession, root: str, borrowers: DataFrame, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """Replace all that is stored about the named borrowers, in every versioned table ``<root>/<table>``.
 
-def replace_borrower_rows_in_place(spark: SparkSession, path: str, delivery: DataFrame, buckets: int = 64) -> None:
-    """Rewrite only the buckets holding the delivered borrowers; other buckets are not touched."""
-    stored = spark.read.parquet(path)
-    marked = delivery.withColumn("borrower_bucket", bucket_column(buckets))
-    touched = marked.select("borrower_bucket").distinct()
-    affected = stored.join(touched, "borrower_bucket", "left_semi")
-    merged = replace_borrower_rows(affected, marked.select(*stored.columns))
-    merged = cut_lineage(merged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("borrower_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    ``deliveries`` holds the new rows per table, possibly none; rows of
+    borrowers that are not named are ignored.  Only the buckets of the named
+    borrowers are written again.  Returns table_name, borrower_id, rows_before
+    and rows_after for every borrower that had rows.
+    """
+    named = cut_lineage(borrowers.select("borrower_id").dropna().distinct())
+
+    def replace(name: str) -> DataFrame:
+        table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
+        before = table.read()
+        table.replace(named, deliveries[name])
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        counted = before.select("borrower_id", one.alias("old"), none.alias("new")).unionByName(
+            table.read().select("borrower_id", none.alias("old"), one.alias("new")))
+        return counted.groupBy("borrower_id").agg(F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after")).where(
+            "rows_before > 0").select(F.lit(name).alias("table_name"), "borrower_id", "rows_before", "rows_after")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.unionByName, pool.map(replace, deliveries))
 
 
 def list_borrowers(borrowers: DataFrame, n: int = 50) -> DataFrame:
@@ -139,23 +146,22 @@ UNION ALL SELECT 'borrowers', 'labelled_borrowers', CAST(count(default_flag) AS
 """
 
 
-def pick_demo_borrowers(borrowers: DataFrame, scenarios: DataFrame | None = None, n: int = 10) -> DataFrame:
-    """Borrowers to show in a demo: first a labelled non-defaulter without scenarios, then one borrower per
-    distinct first scenario, then the rest in id order; ``n`` rows.
+def demo_borrowers(borrowers: DataFrame, alerts: DataFrame, n: int = 5) -> DataFrame:
+    """Borrowers to show in a demo: position, borrower_id and the alert type (scenario) that it stands for.
 
-    ``scenarios`` has (borrower_id, scenario_types array); borrowers without one count as clean.
+    First comes the smallest id without alerts and without default, then for
+    each alert type, in alphabetical order, the smallest id not chosen yet,
+    then all others by id.  Only the few smallest ids of each kind can be
+    chosen, so only those reach the calling process.
     """
-    base = borrowers.select("borrower_id", "default_flag")
-    if scenarios is not None:
-        base = base.join(scenarios.select("borrower_id", F.col("scenario_types")[0].alias("first_scenario")),
-                         "borrower_id", "left")
-    else:
-        base = base.withColumn("first_scenario", F.lit(None).cast("string"))
-    clean = (F.col("first_scenario").isNull()) & (F.col("default_flag") == 0)
-    first_clean = F.row_number().over(Window.partitionBy(clean).orderBy("borrower_id"))
-    per_scenario = F.row_number().over(Window.partitionBy("first_scenario").orderBy("borrower_id"))
-    ranked = base.withColumn("_c", first_clean).withColumn("_s", per_scenario)
-    priority = (F.when(clean & (F.col("_c") == 1), F.lit(0))
-                .when(F.col("first_scenario").isNotNull() & (F.col("_s") == 1), F.lit(1)).otherwise(F.lit(2)))
-    return (ranked.withColumn("priority", priority).orderBy("priority", "borrower_id").limit(n)
-            .select("borrower_id", "priority", "first_scenario"))
+    flagged = alerts.select("alert_type", "borrower_id").distinct()
+    clean = borrowers.where("default_flag = 0").join(flagged, "borrower_id", "left_anti").agg(F.min("borrower_id")).first()[0]
+    chosen = {} if clean is None else {clean: None}
+    first = top_n_per_group(flagged, ["alert_type"], [F.col("borrower_id")], n + 1, "place", F.col("borrower_id"))
+    for row in sorted(first.collect(), key=lambda r: (r.alert_type, r.place)):
+        if row.alert_type not in chosen.values() and row.borrower_id not in chosen:
+            chosen[row.borrower_id] = row.alert_type
+    for row in borrowers.select("borrower_id").distinct().orderBy("borrower_id").limit(n).collect():
+        chosen.setdefault(row.borrower_id)
+    rows = [(i, b, s) for i, (b, s) in enumerate(list(chosen.items())[:n], 1)]
+    return borrowers.sparkSession.createDataFrame(rows, "position int, borrower_id string, scenario string")
