@@ -35,8 +35,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LONGEST_WORD = 60         # cuts of a word fit in one 64-bit number
 REMEMBERED = 500_000      # words whose ids a task keeps before it starts anew
-PARTS_AT_ONCE = 20_000
-CHARACTERS_AT_ONCE = 1 << 20
+PARTS_AT_ONCE = 5_000
+CHARACTERS_AT_ONCE = 1 << 18
 UNKNOWN_PENALTY = 10.0
 
 
@@ -259,6 +259,7 @@ def _lattices(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                                edges=table.edges([p if len(p) <= LONGEST_WORD else "" for p in own]))
                 yield rows(doc_id=some["doc_id"], mark=[_mark(t.encode()) for t in texts],
                            numbers=pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(numbers)))
+            pa.default_memory_pool().release_unused()  # two workers per core share the executor's memory
     return run
 
 
