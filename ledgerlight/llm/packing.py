@@ -16,6 +16,7 @@ from functools import lru_cache
 from itertools import islice
 import os
 import re
+from struct import pack
 import zlib
 
 import numpy as np
@@ -28,7 +29,7 @@ from ledgerlight.llm.graph import stored
 from ledgerlight.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000       # words that a Python worker remembers with their ids
+CACHED_WORDS = 700_000       # words that a Python worker remembers with their ids
 LONGEST_CACHED = 40          # bytes
 SLICE_BYTES = 8_000_000      # ids handed to Spark at once
 
@@ -63,6 +64,9 @@ def text_encoder(rules: str) -> Callable[[str], bytes]:
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
 
+    def packed(ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}I", *ids)
+
     def encode(text: str) -> bytes:
         nonlocal known
         words = _WORD_END.sub(rb" \1", text.encode("utf-8").lower()).split()
@@ -70,7 +74,7 @@ def text_encoder(rules: str) -> Callable[[str], bytes]:
         if not new:
             return b"".join(map(known.__getitem__, words))
         found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        known.update((word, np.array(ids.ids, dtype="<u4").tobytes()) for word, ids in zip(new, found))
+        known.update((word, packed(ids.ids)) for word, ids in zip(new, found))
         ids = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > LONGEST_CACHED:
