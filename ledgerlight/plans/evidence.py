@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlight.operators import cashflow, findings, matching, provenance, receivables, scoring
 from ledgerlight.plans.core import feature_rows, monthly, prepared
@@ -191,21 +193,28 @@ def run_evidence_checks_summary(spark: SparkSession, root: str) -> DataFrame:
     return provenance.evidence_checks_summary(Evidence(spark, root).with_matches().stages())
 
 
-def run_provenance_graph(spark: SparkSession, root: str, period: str = "all", n: int = 25) -> DataFrame:
+def run_provenance_graph(spark: SparkSession, root: str, period: str = "all", n: int = 25,
+                         invoice_ids: Sequence[str] | None = None) -> DataFrame:
+    """Revenue-claim graphs over the given invoices, or else each borrower's ``n`` invoices to look at first."""
     e = Evidence(spark, root).with_matches()
     edges = e.edges()
     claims = provenance.revenue_claim(e.invoices, e.bank, e.gst, period)
-    selection = provenance.problem_first_invoices(e.invoices, edges, n, period)
-    return provenance.provenance_graph(claims, selection, edges, e.invoices, e.t.borrowers, e.stages(period))
+    candidates = e.invoices if invoice_ids is None else e.invoices.where(F.col("invoice_id").isin(*invoice_ids))
+    selection = cut_lineage(provenance.problem_first_invoices(
+        candidates, edges, n if invoice_ids is None else len(invoice_ids), period))
+    shown = edges.join(selection.select(F.concat(F.lit("invoice:"), "invoice_id").alias("source_id")), "source_id", "left_semi")
+    records = provenance.evidence_records(shown, e.t.transactions, e.t.gst_records, e.t.inventory, e.t.borrower_vendors)
+    return provenance.provenance_graph(claims, selection, edges, e.invoices, e.t.borrowers, e.stages(period), records)
 
 
 def run_manual_review(spark: SparkSession, root: str) -> DataFrame:
     """Borrowers needing review: high PD, weak evidence, or a worse segment under rule-based stress."""
-    from pyspark.sql import functions as F
+    return manual_review(Evidence(spark, root).with_matches())
 
+
+def manual_review(e: Evidence) -> DataFrame:
     from ledgerlight.plans.scores import segments
 
-    e = Evidence(spark, root).with_matches()
     seg = segments(e.t)
     stress = scoring.closed_form_stress(e.t.score_log, feature_rows(e.t), e.t.stress_scenarios)
     worse = scoring.worse_under_stress(stress).withColumn("stress_migration", F.lit(True))
