@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.modeling import stratified_split
+from ledgerlight.operators.modeling import Preprocessor, design_matrix, fit_preprocessor, stratified_split
 from ledgerlight.plans import scores
 from ledgerlight.plans.models import ModelBundle
 from tests.conftest import data_folder
@@ -35,3 +35,13 @@ def test_only_the_requested_model_is_fitted(spark):
     bundle = ModelBundle(spark, data_folder("sf0.001"))
     bundle.model("logistic")
     assert list(bundle.fitted) == ["logistic"]
+
+
+def test_input_without_any_value_keeps_its_row(spark):
+    rows = spark.createDataFrame([(f"B{i}", float(i), None, None, "x") for i in range(9)],
+                                 "borrower_id string, a double, b double, c string, d string")
+    params = fit_preprocessor(rows, ["a", "b"], ["c", "d"])
+    got = {r.input_column: r for r in params.collect()}
+    assert got.keys() == {"a", "b", "c", "d"} and got["b"].mean is None and got["c"].categories == [] and got["d"].mode == "x"
+    prep = Preprocessor.from_params(params, ["a", "b"], ["c", "d"])
+    assert {r.b for r in design_matrix(rows, prep).collect()} == {0.0} and prep.feature_names == ["a", "b", "d_x"]
