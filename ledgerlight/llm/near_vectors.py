@@ -13,13 +13,15 @@ never all its pairs.  Equal vectors are compared once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.graph import components, local_roots, stored
-from ledgerlight.llm.vectors import packed, rotation, unpack, usable
+from ledgerlight.llm.vectors import each_length, packed, rotation, unpack, usable
 from ledgerlight.sources.tables import read_table
 
 SUBSPACES = 4
@@ -72,19 +74,8 @@ def _slab_links(turn: np.ndarray, least: float, subspaces: int):
     return compare
 
 
-def near_vectors(rows: DataFrame, *, least: float = 0.9, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
-    """Groups of vectors linked by a cosine of at least ``least``.
-
-    Returns vec_id, n_links (other vectors linked directly), component_id
-    (smallest id reachable, itself included) and kept (id = component_id), one
-    row per input row.  Vectors that are null, zero, or hold null or
-    non-finite components link with nothing, nor do those of another length
-    than most.  Other columns are ignored.
-    """
-    named = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-    live = usable(named, "vector").where(F.exists("vector", lambda x: x != 0))
-    classes = stored(live.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "classes")
+def _resolved(classes: DataFrame, least: float) -> DataFrame:
+    """Links and component of every distinct vector (id, weight, vector), all of one length."""
     count, turn = classes.count(), rotation(classes, "vector")
     subspaces = min(SUBSPACES, len(turn))
 
@@ -107,9 +98,25 @@ def near_vectors(rows: DataFrame, *, least: float = 0.9, id_column: str = "vec_i
 
     totals = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     joined = components(links.select("a", "b")).withColumnRenamed("node", "id")
-    resolved = classes.join(totals, "id", "left").join(joined, "id", "left").select(
+    return classes.join(totals, "id", "left").join(joined, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
+
+
+def near_vectors(rows: DataFrame, *, least: float = 0.9, id_column: str = "vec_id",
+                 vector_column: str = "embedding") -> DataFrame:
+    """Groups of vectors linked by a cosine of at least ``least``.
+
+    Returns vec_id, n_links (other vectors linked directly), component_id
+    (smallest id reachable, itself included) and kept (id = component_id), one
+    row per input row.  Vectors that are null, zero, or hold null or
+    non-finite components link with nothing; vectors of different lengths
+    don't link either.  Other columns are ignored.
+    """
+    named = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    live = usable(named, "vector").where(F.exists("vector", lambda x: x != 0))
+    classes = stored(live.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "classes")
+    resolved = reduce(DataFrame.union, [_resolved(part, least) for part in each_length(classes, "vector")])
     component = F.coalesce("component_id", "id")
     return named.join(resolved, "vector", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

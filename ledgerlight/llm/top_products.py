@@ -9,13 +9,15 @@ candidates; only those that could still win get their exact product.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.graph import stored
-from ledgerlight.llm.vectors import packed, rotation, unpack, usable
+from ledgerlight.llm.vectors import each_length, packed, rotation, unpack, usable
 from ledgerlight.sources.tables import read_table
 
 BLOCK = 8192
@@ -60,31 +62,24 @@ def _search(turn: np.ndarray, k: int):
     return search
 
 
-def top_products(rows: DataFrame, is_query: Column, *, k: int = 10, scale: float = 1024.0, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
-    """The k other rows with the largest inner product for every query row.
-
-    Components x count as floor(scale * x); products must fit 64 bits.
-    Returns query_id, rank (from 1), vec_id and score; equal scores go to the
-    smaller vec_id.  A query with fewer than k other rows gets them all.
-    Vectors that are null, hold null or non-finite components or differ in
-    length from most take no part, and a repeated id counts once.  Other
-    columns are ignored.
-    """
-    whole = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    live = stored(usable(rows.withColumn("_asks", F.coalesce(is_query, F.lit(False))), vector_column)
-                  .select(F.col(id_column).alias("id"), F.lit(NO_SCORE).alias("weight"), "_asks", whole.alias("vector"))
-                  .dropDuplicates(["id"])
-                  .withColumn("place", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))), "vectors")
-    queries = live.where("_asks")
+def _best_products(live: DataFrame, k: int) -> DataFrame:
+    """The k best candidates of every query, among vectors of one length."""
+    queries = live.where("asks")
     count, asked, turn = live.count(), queries.count(), rotation(live, "vector")
     blocks = packed(live, [F.desc("place"), F.col("id")], BLOCK, count)
     longest = F.col("block") == F.lit(blocks.agg(F.max_by("block", "high")).first()[0])
 
     def meet(questions: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Each block of queries with each block of candidates: first their names alone, then the vectors by name."""
-        asking = packed(questions, [F.col("id")], QUERIES, asked).withColumnRenamed("block", "ask")
-        pairs = stored(asking.select("ask").crossJoin(candidates.select("block")), "pairs")
+        """Each block of queries with the blocks whose longest vector could still beat one of its scores.
+
+        Blocks are paired by name alone; only then do the vectors move.
+        """
+        needed = F.when(F.col("place") > 0, F.col("weight") / F.col("place")).otherwise(F.lit(float(NO_SCORE)))
+        asking = packed(questions.withColumn("place", needed), [F.col("place"), F.col("id")], QUERIES,
+                        asked).withColumnRenamed("block", "ask")
+        pairs = stored(asking.select("ask", F.col("low").alias("needed"))
+                       .join(candidates.select("block", "high"), F.col("high") * (1 + 1e-6) + 1e-6 >= F.col("needed"))
+                       .select("ask", "block"), "pairs")
         named = pairs.select(F.col("ask").alias("by"), F.col("block").alias("on"))
         return pairs.join(asking, "ask").groupBy("ask", "block").cogroup(
             named.join(candidates, F.col("on") == F.col("block")).groupBy("by", "on")).applyInPandas(
@@ -99,6 +94,27 @@ def top_products(rows: DataFrame, is_query: Column, *, k: int = 10, scale: float
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def top_products(rows: DataFrame, is_query: Column, *, k: int = 10, scale: float = 1024.0, id_column: str = "vec_id",
+                 vector_column: str = "embedding") -> DataFrame:
+    """The k other rows with the largest inner product for every query row.
+
+    Components x count as floor(scale * x); products must fit 64 bits.
+    Returns query_id, rank (from 1), vec_id and score; equal scores go to the
+    smaller vec_id.  A query with fewer than k other rows gets them all.
+    Only vectors of the query's own length are candidates; each length is
+    searched by itself.  Vectors that are null, empty or hold null or
+    non-finite components take no part, and a repeated id counts once.  Other
+    columns are ignored.
+    """
+    whole = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    live = stored(usable(rows.withColumn("_asks", F.coalesce(is_query, F.lit(False))), vector_column)
+                  .select(F.col(id_column).alias("id"), F.lit(NO_SCORE).alias("weight"), F.col("_asks").alias("asks"),
+                          whole.alias("vector"))
+                  .dropDuplicates(["id"])
+                  .withColumn("place", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))), "vectors")
+    return reduce(DataFrame.union, [_best_products(part, k) for part in each_length(live, "vector")])
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best partners among all embeddings for every hundredth id."""
     return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

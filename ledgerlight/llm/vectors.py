@@ -13,11 +13,15 @@ from ledgerlight.llm.graph import stored
 
 
 def usable(rows: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector has no null or non-finite component and the table's most common length."""
+    """Rows whose vector has components, none of them null or non-finite."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    whole = rows.where(F.col(column).isNotNull() & (F.size(column) > 0) & finite)
-    common = whole.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return whole.where(F.size(column) == (common.n if common else 0))
+    return rows.where(F.col(column).isNotNull() & (F.size(column) > 0) & finite)
+
+
+def each_length(rows: DataFrame, column: str) -> list[DataFrame]:
+    """The rows of every vector length apart, as only vectors of one length compare; an empty table stays one part."""
+    lengths = rows.select(F.size(column).alias("n")).distinct().orderBy("n").collect()
+    return [rows.where(F.size(column) == row.n) for row in lengths] or [rows]
 
 
 def rotation(rows: DataFrame, column: str) -> np.ndarray:

@@ -69,3 +69,13 @@ def test_few_and_no_vectors(spark):
     assert top.top_products(empty, F.lit(True)).count() == 0 and near.near_vectors(empty).count() == 0
     two = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.0], 0)], SCHEMA)
     assert [tuple(r) for r in top.top_products(two, F.col("vec_id") == 1).collect()] == [(1, 1, 2, 1024 * 1024)]
+
+
+def test_lengths_are_searched_apart(spark):
+    rng = np.random.default_rng(3)
+    short, long = ([(i, [float(v) for v in rng.normal(size=n)], 1) for i in range(first, first + count)]
+                   for n, first, count in ((2, 0, 60), (5, 60, 20)))
+    tables = [spark.createDataFrame(rows, SCHEMA) for rows in (short, long, short + long)]
+    for search in (near.near_vectors, lambda rows: top.top_products(rows, F.col("vec_id") % 10 == 0)):
+        few, many, both = ([tuple(r) for r in search(t).collect()] for t in tables)
+        assert few and many and sorted(both) == sorted(few + many)
