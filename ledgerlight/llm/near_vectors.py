@@ -1,14 +1,17 @@
-"""Near-duplicate vectors by a subspace pigeonhole join.
+"""Near-duplicate vectors by a join of large sorted blocks.
 
-Two unit vectors with cosine c lie at squared distance 2 - 2c.  Cut into m
-subspaces, at least one of them holds no more than an m-th of that distance.
-So in each subspace only pairs within that small budget are candidates.  The
-vectors are first rotated so that the strongest directions lead the subspaces;
-sorted by the leading coordinate and cut into slabs, only slabs closer than the
-budget's root are joined.  Candidates are verified on the whole vectors.
+Two unit vectors with cosine c lie at distance sqrt(2 - 2c), so along any
+direction they lie no further apart.  The vectors are sorted along the
+strongest direction of the table and cut into blocks; only blocks closer than
+that distance are compared, by one matrix product in single precision.  What
+comes near the threshold is verified in double precision.
 
-A slab pair returns a count per vector and links that span what it joined,
-never all its pairs.  Equal vectors are compared once.
+Every vector travels once per block it is compared with.  So blocks grow with
+the table and their number stays the same, until a block reaches the size that
+a task can hold.
+
+A pair of blocks returns a count per vector and links that span what it
+joined, never all its pairs.  Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -24,77 +27,66 @@ from ledgerlight.llm.graph import components, local_roots, stored
 from ledgerlight.llm.vectors import each_length, packed, rotation, unpack, usable
 from ledgerlight.sources.tables import read_table
 
-SUBSPACES = 4
-SLAB = 4096
-CHUNK = 512
-
-
-def _slab_links(turn: np.ndarray, least: float, subspaces: int):
-    budget = max(0.0, 2 - 2 * least) / subspaces
+BLOCKS = 10                  # a table is cut into about as many blocks
+SLAB = 4096                  # vectors in a block at least
+BLOCK_VALUES = 4_194_304     # components in a block at most
+CHUNK = 1024                 # vectors of one block compared at once with
+WIDTH = 8192                 # so many of the other
 
-    def cut(turned: np.ndarray) -> list[np.ndarray]:
-        """Every m-th rotated coordinate, so that each subspace leads with a strong direction."""
-        return [turned[:, j::subspaces] for j in range(subspaces)]
 
+def _block_links(least: float, kind: type):
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
         rows = list(pair.sort_values("block").itertuples())
-        (ids, weights, x), (other_ids, other_weights, y) = unpack(rows[0]), unpack(rows[-1])
-        same, own = len(rows) == 1, rows[0].group
-        nx, ny = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
-        parts, other_parts = cut(x / nx[:, None] @ turn), cut(y / ny[:, None] @ turn)
-        a32, b32 = parts[own].astype(np.float32), other_parts[own].astype(np.float32)
-        b_square = (b32 ** 2).sum(1)
-        found_a, found_b = [], []
-        for start in range(0, len(x), CHUNK):
-            a = a32[start:start + CHUNK]
-            near = (a ** 2).sum(1)[:, None] + b_square - 2 * (a @ b32.T) <= budget * 1.001 + 1e-5
-            i, j = np.nonzero(near)
-            i += start
-            if same:
-                i, j = i[i < j], j[i < j]
-            for s in range(0, len(i), 100_000):
-                p, q = i[s:s + 100_000], j[s:s + 100_000]
-                true = (x[p] * y[q]).sum(1) / (nx[p] * ny[q]) >= least
-                p, q = p[true], q[true]
-                # A pair near in several subspaces belongs to the first of them.
-                taken = np.zeros(len(p), dtype=bool)
-                for k in range(own):
-                    taken |= ((parts[k][p] - other_parts[k][q]) ** 2).sum(1) <= budget * 1.000001 + 1e-9
-                mine = ~taken & (((parts[own][p] - other_parts[own][q]) ** 2).sum(1) <= budget * 1.000001 + 1e-9)
-                found_a.append(p[mine])
-                found_b.append(q[mine])
-        p, q = (np.concatenate(f) if f else np.zeros(0, int) for f in (found_a, found_b))
+        (ids, weights, x), (other_ids, other_weights, y) = unpack(rows[0], kind), unpack(rows[-1], kind)
+        same = len(rows) == 1
+        nx, ny = (np.linalg.norm(v.astype(float), axis=1) for v in (x, y))
+        a32, b32 = ((v / n[:, None]).astype(np.float32) for v, n in ((x, nx), (y, ny)))
+        likely = np.float32(least - 2e-7 * (x.shape[1] + 8))  # single precision errs by less
         shift = 0 if same else len(x)
         every = ids if same else np.concatenate([ids, other_ids])
-        links = (np.bincount(p, weights=other_weights[q], minlength=len(every))
-                 + np.bincount(q + shift, weights=weights[p], minlength=len(every))).astype(np.int64)
+        links, root = np.zeros(len(every)), np.arange(len(every))
+        for start in range(0, len(x), CHUNK):
+            for other in range(start // WIDTH * WIDTH if same else 0, len(y), WIDTH):
+                i, j = np.nonzero(a32[start:start + CHUNK] @ b32[other:other + WIDTH].T >= likely)
+                i, j = i + start, j + other
+                if same:
+                    i, j = i[i < j], j[i < j]
+                for s in range(0, len(i), 100_000):
+                    p, q = i[s:s + 100_000], j[s:s + 100_000]
+                    true = (x[p].astype(float) * y[q]).sum(1) / (nx[p] * ny[q]) >= least
+                    p, q = p[true], q[true]
+                    links += np.bincount(p, weights=other_weights[q], minlength=len(every))
+                    links += np.bincount(q + shift, weights=weights[p], minlength=len(every))
+                    p, q = root[p], root[q + shift]
+                    if (p != q).any():
+                        root = local_roots(len(every), p, q)[root]
         linked = np.flatnonzero(links)
-        return pd.DataFrame({"a": every[linked], "b": every[local_roots(len(every), p, q + shift)[linked]],
-                             "links": links[linked]})
+        return pd.DataFrame({"a": every[linked], "b": every[root[linked]], "links": links[linked].astype(np.int64)})
     return compare
 
 
 def _resolved(classes: DataFrame, least: float) -> DataFrame:
     """Links and component of every distinct vector (id, weight, vector), all of one length."""
     count, turn = classes.count(), rotation(classes, "vector")
-    subspaces = min(SUBSPACES, len(turn))
+    kind = np.float32 if classes.schema["vector"].dataType.elementType.typeName() == "float" else np.float64
 
-    lead = F.array(*[F.array(*[F.lit(float(v)) for v in turn[:, j]]) for j in range(subspaces)])
+    direction = F.array(*[F.lit(float(v)) for v in turn[:, 0]])
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    along = F.aggregate(F.zip_with("vector", "direction", lambda x, d: x * d), F.lit(0.0), lambda s, x: s + x)
-    placed = (classes.select("id", "weight", "vector", F.posexplode(lead).alias("subspace", "direction"))
-              .withColumn("place", along / length))
-    slabs = packed(placed, [F.col("subspace"), F.col("place"), F.col("id")], SLAB, count * subspaces, "subspace")
-
-    reach = float(np.sqrt(max(0.0, 2 - 2 * least) / subspaces)) * 1.001 + 1e-5
-    edge = slabs.select("block", "group", "low", "high")
+    along = F.aggregate(F.zip_with("vector", direction, lambda x, d: x * d), F.lit(0.0), lambda s, x: s + x)
+    size = min(max(SLAB, -(-count // BLOCKS)), max(1, BLOCK_VALUES // len(turn)))
+    # Half as much room again, so that an uneven cut leaves no small blocks over.
+    blocks = packed(classes.withColumn("place", along / length), [F.col("place"), F.col("id")],
+                    size * 3 // 2, count * 3 // 2, kind=kind)
+
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least))) * 1.001 + 1e-5
+    edge = blocks.select("block", "low", "high")
     a, b = edge.alias("a"), edge.alias("b")
-    pairs = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.block") <= F.col("b.block"))
-                   & (F.col("b.low") - F.col("a.high") <= reach) & (F.col("a.low") - F.col("b.high") <= reach)).select(
+    pairs = a.join(b, (F.col("a.block") <= F.col("b.block")) & (F.col("b.low") - F.col("a.high") <= reach)
+                   & (F.col("a.low") - F.col("b.high") <= reach)).select(
         F.col("a.block").alias("first"), F.col("b.block").alias("second"))
     sides = pairs.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
-    links = stored(sides.join(slabs, "block").groupBy("first", "second")
-                   .applyInPandas(_slab_links(turn, least, subspaces), "a long, b long, links long"), "links")
+    links = stored(sides.join(blocks, "block").groupBy("first", "second")
+                   .applyInPandas(_block_links(least, kind), "a long, b long, links long"), "links")
 
     totals = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     joined = components(links.select("a", "b")).withColumnRenamed("node", "id")

@@ -49,40 +49,39 @@ def rotation(rows: DataFrame, column: str) -> np.ndarray:
     return np.linalg.eigh(gram)[1][:, ::-1]
 
 
-def packed(rows: DataFrame, order: list[Column], size: int, count: int, group: str | None = None) -> DataFrame:
+def packed(rows: DataFrame, order: list[Column], size: int, count: int, kind: type = np.float64) -> DataFrame:
     """One row per block of at most ``size`` neighbours in ``order``.
 
-    Input columns: id, weight, place (double), vector (array) and the optional
-    group, which blocks don't mix.  Output: block, group, lowest and highest
-    place, and the ids, weights and double vectors as bytes.
+    Input columns: id, weight, place (double) and vector (array).  Output:
+    block, lowest and highest place, and the ids, weights and vectors
+    (components of ``kind``) as bytes.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def block(part: pd.DataFrame) -> tuple:
-            matrix = np.stack(part["vector"]).astype(float)
-            return (int(part["group"].iloc[0]), float(part["place"].min()), float(part["place"].max()), len(part),
+            matrix = np.stack(part["vector"]).astype(kind)
+            return (float(part["place"].min()), float(part["place"].max()), len(part),
                     part["id"].to_numpy(np.int64).tobytes(), part["weight"].to_numpy(np.int64).tobytes(),
                     matrix.tobytes())
 
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            while len(rest) > size or len(rest) and rest["group"].iloc[0] != rest["group"].iloc[-1]:
-                own = int((rest["group"].iloc[:size] == rest["group"].iloc[0]).sum())
-                yield pd.DataFrame([block(rest.iloc[:own])], columns=NAMES)
-                rest = rest.iloc[own:]
+            while len(rest) > size:
+                yield pd.DataFrame([block(rest.iloc[:size])], columns=NAMES)
+                rest = rest.iloc[size:]
         if rest is not None and len(rest):
             yield pd.DataFrame([block(rest)], columns=NAMES)
 
-    chosen = rows.select("id", "weight", "place", "vector", (F.col(group) if group else F.lit(0)).cast("int").alias("group"))
-    blocks = (chosen.repartitionByRange(max(1, -(-count // size)), *order).sortWithinPartitions(*order)
-              .mapInPandas(pack, "group int, low double, high double, n int, ids binary, weights binary, vectors binary"))
+    blocks = (rows.select("id", "weight", "place", "vector")
+              .repartitionByRange(max(1, -(-count // size)), *order).sortWithinPartitions(*order)
+              .mapInPandas(pack, "low double, high double, n int, ids binary, weights binary, vectors binary"))
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-NAMES = ["group", "low", "high", "n", "ids", "weights", "vectors"]
+NAMES = ["low", "high", "n", "ids", "weights", "vectors"]
 
 
-def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack(row, kind: type = np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, weights and vectors of a packed block."""
     return (np.frombuffer(row.ids, np.int64), np.frombuffer(row.weights, np.int64),
-            np.frombuffer(row.vectors, float).reshape(row.n, -1))
+            np.frombuffer(row.vectors, kind).reshape(row.n, -1))

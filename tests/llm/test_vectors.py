@@ -64,6 +64,16 @@ def test_near_vectors(spark, vectors, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_larger_tables_make_no_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "SLAB", 20)
+    made, packed = [], near.packed
+    monkeypatch.setattr(near, "packed", lambda *args, **options: made.append(packed(*args, **options)) or made[-1])
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in x], 1) for i, x in enumerate(rng.normal(size=(1200, 6)))]
+    near.near_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert sum(blocks.count() for blocks in made) <= 2 * 10
+
+
 def test_few_and_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert top.top_products(empty, F.lit(True)).count() == 0 and near.near_vectors(empty).count() == 0
