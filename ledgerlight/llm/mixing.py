@@ -50,22 +50,29 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mixing_plan(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most_epochs: float = 2.0, seed: int = 7) -> DataFrame:
+                most_epochs: float = 2.0, seed: int = 7, within: str | None = None) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
     Returns doc_id, size, source_size, target, taken and source, one row per
     input row.  The document at the cut is taken in part, so a source's taken
     words equal its target to within one word.  Null and empty texts have size
     0 and give nothing.  The order depends on doc_id and ``seed`` alone, so
-    reruns agree.  Other input columns are ignored.
+    reruns agree.  With ``within``, a column such as the language, a source is
+    cut at the same share of each of that column's values, to within one word
+    each.  Other input columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
-    placed = running_totals(sized.withColumn("_key", F.xxhash64("doc_id", F.lit(seed))), ["source"],
+    part = F.lit(None).cast("string") if within is None else F.col(within)
+    sized = cut_lineage(docs.select("doc_id", "source", part.alias("_part"), size.alias("size")))
+    placed = running_totals(sized.withColumn("_key", F.xxhash64("doc_id", F.lit(seed))), ["source", "_part"],
                             [F.col("_key"), F.col("doc_id"), F.col("size")], {"_before": "size"}, inclusive=False)
     targets = source_targets(sized, weights, share, most_epochs).withColumnRenamed("source", "_source")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     remainder = F.floor(F.col("target") - epochs * F.col("source_size"))
+    if within is not None:
+        parts = sized.groupBy(F.col("source").alias("_of"), F.col("_part").alias("_named")).agg(F.sum("size").alias("_part_size"))
+        placed = placed.join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("_of")) & F.col("_part").eqNullSafe(F.col("_named")))
+        remainder = F.when(F.col("source_size") > 0, F.round(remainder * (F.col("_part_size") / F.col("source_size")))).otherwise(0)
     cut = F.least(F.greatest(remainder - F.col("_before"), F.lit(0)), F.col("size"))
     return placed.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "size", "source_size", "target",
@@ -80,7 +87,8 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     columns are kept.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    copies = (mixing_plan(docs.select(key.alias("doc_id"), "source", "text"), **options).where("taken > 0")
+    within = [options["within"]] if options.get("within") else []
+    copies = (mixing_plan(docs.select(key.alias("doc_id"), "source", "text", *within), **options).where("taken > 0")
               .groupBy(F.col("doc_id").alias("_id"))
               .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")))
     return (docs.select(key.alias("_id"), F.struct("*").alias("document")).join(copies, "_id")
