@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,20 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            s = shingle_set(text)
-            key = (int(np.bitwise_xor.reduce(s * _ODD[0])), int(np.add.reduce(s * (s >> np.uint64(32))))) if len(s) else (0, 0)
-            rows.append((doc_id, len(s), *[k - 2 ** 64 if k >= 2 ** 63 else k for k in key],
-                         minwise(s).tobytes() if len(s) else None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "key1", "key2", "signature"])
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        # Only a few texts at a time become Python strings.
+        for start in range(0, whole.num_rows, 256):
+            batch = whole.slice(start, 256)
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                s = shingle_set(text)
+                key = (int(np.bitwise_xor.reduce(s * _ODD[0])), int(np.add.reduce(s * (s >> np.uint64(32))))) if len(s) else (0, 0)
+                rows.append((doc_id, len(s), *[k - 2 ** 64 if k >= 2 ** 63 else k for k in key],
+                             minwise(s).tobytes() if len(s) else None))
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                names=["doc_id", "n_shingles", "key1", "key2", "signature"])
 
 
 def tree_count(percent: int) -> int:
@@ -216,7 +222,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     Every row needs a doc_id; rows that share one are read as one document.
     Other columns are ignored.
     """
-    profiles = stored(docs.select("doc_id", "text").mapInPandas(
+    profiles = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _profiles, "doc_id long, n_shingles long, key1 long, key2 long, signature binary"), "profiles")
     keys = ["n_shingles", "key1", "key2"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(*keys)
