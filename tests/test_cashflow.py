@@ -35,3 +35,13 @@ def test_daily_totals_equal_line_totals(spark, folder):
         F.sum(F.when(F.col("direction") == "outflow", F.col("amount").cast("decimal(18,2)")).otherwise(0)).alias("o"))
     diff = by_day.join(by_line, "borrower_id", "full").where((by_day.i != by_line.i) | (by_day.o != by_line.o))
     assert diff.count() == 0
+
+
+def test_distinct_parties_need_no_sketch_per_group(spark):
+    rows = [(f"B{b}", ("inflow", "outflow")[c % 2], f"C{c}") for b in range(5) for c in range(20 * b + 2)] * 2
+    lines = spark.createDataFrame([*rows, ("B0", "inflow", None)], "borrower_id string, direction string, counterparty_id string")
+    found = cashflow.approx_distinct_counterparties(lines)
+    assert all(abs(r.approx_distinct - (10 * int(r.borrower_id[1]) + 1)) <= 2 for r in found.collect()) and found.count() == 10
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    sketches = [step for step in plan if "approx_count_distinct" in step]
+    assert sketches and all("SortAggregate" in step for step in sketches)
