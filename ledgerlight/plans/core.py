@@ -28,8 +28,9 @@ def loan_position(t: TableSet, as_of=None) -> DataFrame:
     return loans.loan_summary(t.borrowers, t.loans, t.repayments, as_of)
 
 
-def feature_rows(t: TableSet, as_of=None) -> DataFrame:
-    p = prepared(t, as_of)
+def feature_rows(t: TableSet, as_of=None, lines: DataFrame | None = None) -> DataFrame:
+    """The feature table; ``lines`` are the prepared lines up to ``as_of``, if at hand."""
+    p = prepared(t, as_of) if lines is None else lines
     return features.feature_table(t.borrowers, p, cashflow.monthly_cashflow(p), loan_position(t, as_of))
 
 

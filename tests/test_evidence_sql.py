@@ -8,6 +8,7 @@ from ledgerlight.operators import findings, matching
 from ledgerlight.plans import evidence
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
+from tests.conftest import data_folder
 
 CASES = [
     ("related_parties", findings.RELATED_PARTIES_SQL, ["borrower_id", "vendor_id"]),
@@ -87,3 +88,9 @@ def test_provenance_graph_is_consistent(spark):
     assert selected == shown
     assert graph.where("element = 'note'").count() == len(selected)
     assert graph.where("element = 'stage'").count() > 0
+
+
+def test_checks_share_the_stored_lines(spark):
+    found = evidence.Evidence(spark, data_folder("sf0.001"))
+    for table in (found.spikes, found.signals, found.round_trips):
+        assert not any("transactions.parquet" in file for file in table.inputFiles())
