@@ -20,6 +20,12 @@ def prepared(t: TableSet, as_of=None) -> DataFrame:
     return prepared_transactions(t.transactions, as_of)
 
 
+def feature_lines(t: TableSet, *extra: str) -> DataFrame:
+    """What the features need of the prepared lines, stored because they read it several times."""
+    return written(prepared_transactions(t.transactions, extra=extra).select(
+        "borrower_id", "txn_date", "amount", "direction", "category", "counterparty_id", *extra), "feature-lines")
+
+
 def monthly(t: TableSet, as_of=None) -> DataFrame:
     return cashflow.monthly_cashflow(prepared(t, as_of))
 

@@ -13,6 +13,7 @@ from ledgerlight import config as C
 from ledgerlight.functions.columns import risk_segment, segment_order
 from ledgerlight.operators import cashflow, features, forecast, loans, modeling, point_in_time, scoring
 from ledgerlight.operators.transactions import prepared_transactions
+from ledgerlight.plans.core import feature_lines
 from ledgerlight.plans.models import MODEL_NAMES, ModelBundle, SavedModel
 from ledgerlight.session import cut_lineage, scratch_path, written
 from ledgerlight.sources.tables import TableSet
@@ -21,11 +22,14 @@ RESCORED = tuple(dt.date(2024, month, day) for month, day in ((7, 31), (8, 31),
 BACKTESTED = tuple(dt.date(2024, month, day) for month, day in ((4, 30), (5, 31), (6, 30), (7, 31), (8, 31), (9, 30)))
 
 
-def application_rows(t: TableSet) -> DataFrame:
-    """Features of every borrower with a known outcome as they stood on its application date."""
+def application_rows(t: TableSet, lines: DataFrame | None = None) -> DataFrame:
+    """Features of every borrower with a known outcome as they stood on its application date.
+
+    ``lines`` are the stored ``feature_lines`` with ``ingested_at``, if at hand.
+    """
     modeling.assert_no_leakage(C.FEATURE_COLUMNS)
     judged = t.borrowers.where(F.col(modeling.LABEL).isNotNull())
-    lines = cut_lineage(point_in_time.known_lines(prepared_transactions(t.transactions, extra=("ingested_at",)), judged))
+    lines = written(point_in_time.known_lines(feature_lines(t, "ingested_at") if lines is None else lines, judged), "known-lines")
     book, due = point_in_time.known_loans(t.loans, t.repayments, judged)
     rows = features.feature_table(judged, lines, cashflow.monthly_cashflow(lines), loans.loan_summary(judged, book, due))
     return judged.select("borrower_id", "application_date", F.col(modeling.LABEL).cast("int")).join(rows, "borrower_id")
@@ -36,9 +40,9 @@ def run_application_training_set(spark: SparkSession, root: str, out_path: str |
     return written(application_rows(TableSet(spark, root)), "application-training-set", out_path)
 
 
-def rows_as_of(t: TableSet, month_ends: Sequence[dt.date]) -> DataFrame:
-    """The feature table of all borrowers as of each month end."""
-    return features.feature_history(t.borrowers, prepared_transactions(t.transactions),
+def rows_as_of(t: TableSet, month_ends: Sequence[dt.date], lines: DataFrame | None = None) -> DataFrame:
+    """The feature table of all borrowers as of each month end; ``lines`` are the stored ``feature_lines``, if at hand."""
+    return features.feature_history(t.borrowers, feature_lines(t) if lines is None else lines,
                                     loans.loan_history(t.borrowers, t.loans, t.repayments, month_ends), month_ends)
 
 
@@ -52,8 +56,9 @@ def run_monthly_rescoring(spark: SparkSession, root: str, month_ends: Sequence[d
     the whole history with each score's predecessor.
     """
     t = TableSet(spark, root)
-    saved = SavedModel.load(spark, model_path or ModelBundle(spark, root).save("logistic"))
-    rows = rows_as_of(t, month_ends).join(t.borrowers.select("borrower_id", *C.CATEGORICAL_INPUTS), "borrower_id")
+    bundle = ModelBundle(spark, root)
+    saved = SavedModel.load(spark, model_path or bundle.save("logistic"))
+    rows = rows_as_of(t, month_ends, bundle.lines).join(t.borrowers.select("borrower_id", *C.CATEGORICAL_INPUTS), "borrower_id")
     history = history or scratch_path(spark, "score-history")
     (saved.scores(rows, ["borrower_id", "as_of"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(history))
@@ -97,8 +102,9 @@ def run_input_drift(spark: SparkSession, root: str, month_ends: Sequence[dt.date
     t = TableSet(spark, root)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("pd")) for c in C.FEATURE_COLUMNS]))
     dates = F.explode(F.array(*[F.lit(d) for d in month_ends]))
-    baseline = application_rows(t).select(pairs.alias("p")).groupBy("p.feature", "p.pd").agg(F.count("*").alias("n"))
-    current = rows_as_of(t, month_ends).select("as_of", pairs.alias("p")).groupBy("as_of", "p.feature", "p.pd").agg(
+    lines = feature_lines(t, "ingested_at")
+    baseline = application_rows(t, lines).select(pairs.alias("p")).groupBy("p.feature", "p.pd").agg(F.count("*").alias("n"))
+    current = rows_as_of(t, month_ends, lines).select("as_of", pairs.alias("p")).groupBy("as_of", "p.feature", "p.pd").agg(
         F.count("*").alias("n"))
     none = F.lit(0).cast("long")
     both = cut_lineage(current.select("as_of", "feature", "pd", none.alias("before"), F.col("n").alias("now")).unionByName(

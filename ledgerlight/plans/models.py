@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight import config as C
 from ledgerlight.operators import modeling, scoring, stress
-from ledgerlight.plans.core import feature_rows
+from ledgerlight.plans.core import feature_lines, feature_rows
 from ledgerlight.session import cut_lineage, scratch_path, written
 from ledgerlight.sources.tables import TableSet
 
@@ -35,9 +35,13 @@ class ModelBundle:
         self.seed = seed
         self.fitted: dict = {}
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        return feature_lines(self.t)
+
     @cached_property
     def rows(self) -> DataFrame:
-        return cut_lineage(modeling.model_rows(feature_rows(self.t), self.t.borrowers))
+        return cut_lineage(modeling.model_rows(feature_rows(self.t, lines=self.lines), self.t.borrowers))
 
     @cached_property
     def split(self) -> DataFrame:
