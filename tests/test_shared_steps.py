@@ -27,6 +27,22 @@ def test_empty_periods_are_filled_without_a_join(spark):
     assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
 
 
+def test_close_values_share_one_of_at_most_two_bands(spark):
+    values = spark.range(1, 3000).select((F.col("id") * 0.37).alias("a"))
+    pairs = values.select("a", F.explode(F.array(*[F.col("a") * f for f in (0.98, 0.99, 1.0, 1.01, 1 / 0.98)])).alias("b"))
+    bands = ratio_band_neighbours("a", 0.02)
+    assert pairs.where(~F.array_contains(bands, ratio_band("b", 0.02))).isEmpty()
+    assert values.agg(F.avg(F.size(bands))).first()[0] < 1.6 and values.agg(F.max(F.size(bands))).first()[0] == 2
+
+
+def test_round_trips_at_the_edges_of_the_window(spark):
+    rows = [(str(dt.date(2024, 1, 1) + dt.timedelta(days=day)), 100.0 + day, "outflow", f"p{day}") for day in range(60)]
+    back = [(str(dt.date.fromisoformat(day) + dt.timedelta(days=after)), amount, "inflow", party)
+            for day, amount, _, party in rows for after in (-1, 0, 14, 15)]
+    found = findings.round_trip_transfers(lines_of(spark, rows + back))
+    assert {(r.days_apart, r["count"]) for r in found.groupBy("days_apart").count().collect()} == {(0, 60), (14, 60)}
+
+
 def test_history_repeats_sums_not_lines(spark):
     lines = lines_of(spark, [("2024-01-30", 5.0, "inflow", "p"), ("2024-01-31", 3.0, "inflow", None), ("2024-03-02", 2.0, "inflow", "q")])
     assert cashflow.month_sums(lines).select("month", "lines").orderBy("month").collect() == [
