@@ -54,3 +54,7 @@ def test_history_repeats_sums_not_lines(spark):
     got = features.feature_history(borrowers, lines, loans, ends).orderBy("as_of").collect()
     assert [(r.months_observed, r.active_counterparty_count, r.avg_monthly_inflow) for r in got] == [
         (1, 1, 8.0), (1, 1, 8.0), (3, 2, 10 / 3)]
+
+
+def test_matches_are_stored_as_tables(spark):
+    assert Evidence(spark, data_folder("sf0.001")).gst.inputFiles()
