@@ -104,8 +104,8 @@ def forecast_pivot(forecasts: DataFrame) -> DataFrame:
     return wide.select("borrower_id", *cols)
 
 
-def forecast_json(forecasts: DataFrame) -> DataFrame:
-    """One strict-JSON report per borrower keyed '30d', '60d', '90d'; non-finite numbers become null."""
+def forecasts_by_horizon(forecasts: DataFrame) -> DataFrame:
+    """One row per borrower with its forecasts in the columns '30d', '60d', '90d'; non-finite numbers become null."""
     fields = ("expected_inflow", "expected_outflow", "expected_net_cash_flow", "projected_cash_balance",
               "debt_service_capacity_dscr")
     per_h = forecasts.select("borrower_id", "horizon_days", F.struct(
@@ -113,8 +113,13 @@ def forecast_json(forecasts: DataFrame) -> DataFrame:
     grouped = per_h.groupBy("borrower_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat(F.col("horizon_days").cast("string"), F.lit("d")),
                                                    F.col("v")))).alias("h"))
-    doc = F.struct(F.col("borrower_id"), *[F.col("h")[f"{d}d"].alias(f"{d}d") for d in C.FORECAST_HORIZONS])
-    return grouped.select("borrower_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+    return grouped.select("borrower_id", *[F.col("h")[f"{d}d"].alias(f"{d}d") for d in C.FORECAST_HORIZONS])
+
+
+def forecast_json(forecasts: DataFrame) -> DataFrame:
+    """One strict-JSON report per borrower keyed '30d', '60d', '90d'."""
+    return forecasts_by_horizon(forecasts).select(
+        "borrower_id", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def damped_forecast(monthly: DataFrame, loans: DataFrame, window_months: int = 12, min_months: int = 6,
