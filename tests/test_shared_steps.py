@@ -6,7 +6,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ratio_band, ratio_band_neighbours
-from ledgerlight.operators import cashflow, features, findings
+from ledgerlight.functions.ordered import one_per_key
+from ledgerlight.operators import cashflow, features, findings, matching
+from ledgerlight.operators.transactions import first_arrivals, latest_versions
 from ledgerlight.plans.evidence import Evidence
 from tests.conftest import data_folder
 
@@ -58,3 +60,36 @@ def test_history_repeats_sums_not_lines(spark):
 
 def test_matches_are_stored_as_tables(spark):
     assert Evidence(spark, data_folder("sf0.001")).gst.inputFiles()
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_sorted(spark):
+    """Sorting whole input files to find repeated rows would spill to disk."""
+    lines = spark.createDataFrame([("t1", "b", 2), ("t1", "a", 1), ("t2", "c", 3), (None, "d", 4)],
+                                  "txn_id string, status string, ingested_at int")
+    first = first_arrivals(lines, ("txn_id", "status"))
+    assert {tuple(r) for r in first.collect()} == {("t1", "a"), ("t2", "c"), (None, "d")}
+    assert {tuple(r) for r in latest_versions(lines, ("txn_id", "status")).collect()} == {("t1", "b"), ("t2", "c"), (None, "d")}
+    for found in (first_arrivals(lines, ("txn_id", "status")), one_per_key(lines, "txn_id")):
+        steps = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+        assert len(steps) == 2 and "Sort" in steps[0] and "Sort" not in steps[1]
+
+
+def test_payments_without_reference(spark):
+    """Blank references quote an invoice only if its number is blank as well."""
+    day = dt.date(2024, 3, 1)
+    columns = ("invoice_id string, borrower_id string, invoice_type string, invoice_number string, counterparty_id string,"
+               "invoice_date date, total_amount double")
+    invoices = [("i1", "b", "sales", "N1", "p", day, 100.0), ("i2", "b", "sales", "N2", "p", day, 500.0)]
+    lines = spark.createDataFrame(
+        [("t1", "b", day + dt.timedelta(90), 100.0, "inflow", "p", "OK", ""), ("t2", "b", day, 500.0, "inflow", "q", "OK", "N2"),
+         ("t3", "b", day + dt.timedelta(91), 100.0, "inflow", "p", "OK", "")],
+        "txn_id string, borrower_id string, txn_date date, amount double, direction string, counterparty_id string,"
+        "status string, reference string")
+
+    def found(rows):
+        return {(r.invoice_id, r.evidence_id, r.match_method) for r in
+                matching.bank_match(spark.createDataFrame(rows, columns), lines, lines).collect()}
+
+    assert found(invoices) == {("i1", "t1", "rule_based"), ("i2", "t2", "direct_reference")}
+    blank = ("i3", "b", "sales", "", None, day, 100.0)
+    assert ("i3", "t1", "direct_reference") in found([*invoices, blank])
