@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.ordered import one_per_rare_key
 from ledgerlight.operators import cashflow, features, ledger, loans
 from ledgerlight.operators.transactions import prepared_transactions, prepared_transactions_table
 from ledgerlight.session import scratch_path, written
@@ -22,7 +23,7 @@ def prepared(t: TableSet, as_of=None) -> DataFrame:
 
 def feature_lines(t: TableSet, *extra: str) -> DataFrame:
     """What the features need of the prepared lines, stored because they read it several times."""
-    return written(prepared_transactions(t.transactions, extra=extra).select(
+    return written(prepared_transactions(t.transactions, extra=extra, single=one_per_rare_key).select(
         "borrower_id", "txn_date", "amount", "direction", "category", "counterparty_id", *extra), "feature-lines")
 
 

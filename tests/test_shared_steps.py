@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ratio_band, ratio_band_neighbours
-from ledgerlight.functions.ordered import one_per_key
+from ledgerlight.functions.ordered import one_per_key, one_per_rare_key
 from ledgerlight.operators import cashflow, features, findings, matching
 from ledgerlight.operators.transactions import first_arrivals, latest_versions
 from ledgerlight.plans.evidence import Evidence
@@ -74,6 +74,16 @@ def test_repeated_rows_are_dealt_out_before_they_are_sorted(spark):
         assert len(steps) == 2 and "Sort" in steps[0] and "Sort" not in steps[1]
 
 
+def test_only_repeated_rows_are_moved(spark):
+    """Ids of records seldom repeat, so most rows stay where they are; with many repeats all are dealt out."""
+    rows = [("t1", "b", 2), ("t1", "a", 1), ("t2", "c", 3), ("t3", "e", None), (None, "d", 4), (None, "f", 5)]
+    lines = spark.createDataFrame(rows, "txn_id string, status string, ingested_at int")
+    want = {("t1", "a", 1), ("t2", "c", 3), ("t3", "e", None), (None, "d", 4)}
+    few, many = (one_per_rare_key(lines, "txn_id", F.col("ingested_at"), most=most) for most in (2, 1))
+    assert {tuple(r) for r in few.collect()} == {tuple(r) for r in many.collect()} == want
+    assert [df._jdf.queryExecution().sparkPlan().toString().count("LeftAnti") for df in (few, many)] == [1, 0]
+
+
 def test_payments_without_reference(spark):
     """Blank references quote an invoice only if its number is blank as well."""
     day = dt.date(2024, 3, 1)
@@ -93,3 +103,25 @@ def test_payments_without_reference(spark):
     assert found(invoices) == {("i1", "t1", "rule_based"), ("i2", "t2", "direct_reference")}
     blank = ("i3", "b", "sales", "", None, day, 100.0)
     assert ("i3", "t1", "direct_reference") in found([*invoices, blank])
+
+
+def test_filings_are_matched_where_the_join_puts_them(spark):
+    """Beside the removal of repeated filings, invoices and filings are moved once each."""
+    day = dt.date(2024, 3, 1)
+    invoices = spark.createDataFrame(
+        [("i1", "b", "sales", "N1", day, 100.0), ("i2", "b", "sales", "N1", day, 103.0), ("i3", "b", "purchase", "N1", day, 9.0)],
+        "invoice_id string, borrower_id string, invoice_type string, invoice_number string, invoice_date date, amount double")
+    filings = spark.createDataFrame(
+        [(g, "b", "N1", value, "outward", "2024-04-01", "2024-03") for g, value in (("g1", 103.0), ("g2", 100.0), ("g3", 100.0))],
+        "gst_record_id string, borrower_id string, invoice_number string, taxable_value double, direction string,"
+        "filing_date string, filing_period string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = matching.gst_match(invoices, filings)
+        assert {(r.invoice_id, r.evidence_id, r.match_status) for r in found.collect()} == {
+            ("i1", "g2", "reconciled"), ("i2", "g1", "reconciled"), ("i3", None, "unmatched")}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
