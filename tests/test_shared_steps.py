@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.columns import ratio_band, ratio_band_neighbours
 from ledgerlight.functions.ordered import one_per_key, one_per_rare_key
-from ledgerlight.operators import cashflow, features, findings, matching
+from ledgerlight.operators import cashflow, features, findings, matching, provenance
 from ledgerlight.operators.transactions import first_arrivals, latest_versions
 from ledgerlight.plans.evidence import Evidence
 from tests.conftest import data_folder
@@ -125,3 +125,15 @@ def test_filings_are_matched_where_the_join_puts_them(spark):
         assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stage_totals_need_no_join(spark):
+    edges = spark.createDataFrame(
+        [("b", "reported_in_gst_record", s) for s in ("reconciled", "reconciled", "unmatched")]
+        + [("b", "issued_by_vendor", s) for s in ("no_relationship_flag", "not_evaluable")],
+        "borrower_id string, relationship_type string, match_status string")
+    found = provenance.stage_summary(edges)
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("gst_record", "reconciled", 2, 3, 2, 1, 0), ("gst_record", "unmatched", 1, 3, 2, 1, 0),
+        ("vendor_link", "no_relationship_flag", 1, 1, 1, 0, 1), ("vendor_link", "not_evaluable", 1, 1, 1, 0, 1)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
